@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,12 @@ from pricewright.features.exact_pca import MAX_EXACT_TERMS, term_covariance
 from pricewright.features.kernels import tfidf_rows, to_lists, to_matrix
 from pricewright.features.term_matrix import TermMatrix
 from pricewright.features.tfidf import corpus_of, count_documents, text_id, text_value, tfidf_fit
-from pricewright.features.wide_pca import NO_VARIANCE, leading_components, probe_width, total_variance
+from pricewright.features.wide_pca import (
+    NO_VARIANCE,
+    leading_components,
+    probe_width,
+    total_variance,
+)
 from pricewright.functions import words
 from pricewright.operators.joins import balanced_join
 from pricewright.sources.folders import Folder
@@ -27,7 +31,6 @@ MAX_BROADCAST_CELLS = 2**24
 # The search for enough components of a wide vocabulary starts here and doubles.
 _FIRST_WIDE_COMPONENTS = 128
 _MAX_WIDE_COMPONENTS = 2048
-_PROJECTION_STEP = 1024
 _TERMS_SCHEMA = "term string, idf double, term_mean double, loadings array<double>"
 
 
@@ -51,8 +54,10 @@ class TextOptions:
             raise ValueError(f"the variance to keep must lie between 0 and 1, not {self.variance}")
 
     def components_needed(self, eigenvalues: np.ndarray, total: float) -> int:
-        """How many of the falling ``eigenvalues`` to keep; one more than given if all fall short."""
-        needed = int(np.searchsorted(np.cumsum(eigenvalues), self.variance * total, side="right")) + 1
+        """How many of the falling ``eigenvalues`` to keep; more than all if they fall short."""
+        needed = int(
+            np.searchsorted(np.cumsum(eigenvalues), self.variance * total, side="right")
+        ) + 1
         return needed if self.max_components is None else min(needed, self.max_components)
 
 
@@ -85,17 +90,20 @@ class TextComponents:
 
         The text is read from ``source``, by default the fitted column. Unknown terms are ignored.
         """
-        source = source or self.column
+        joined, scores = self.scores_over(rows, source or self.column)
+        return joined.select(*rows.columns, scores.alias(output))
+
+    def scores_over(self, rows: DataFrame, source: str) -> tuple[DataFrame, Column]:
+        """The components of ``source`` as an expression, and ``rows`` with any columns it needs."""
         if not self.n_components:
-            return rows.withColumn(output, F.array().cast("array<double>"))
+            return rows, F.array().cast("array<double>")
         if isinstance(self.terms, pa.Table):
-            tokenized = rows.withColumn("_tokens", words(text_value(source)))
-            return tokenized.select(*rows.columns, self._project(rows.sparkSession, "_tokens").alias(output))
+            return rows, self._project(rows.sparkSession, words(text_value(source)))
         keyed = rows.withColumn("_text_id", text_id(text_value(source)))
-        scores = self._project_by_join(rows, source).toDF("_text_id", output)
-        return balanced_join(keyed, scores, ["_text_id"], "left").select(*rows.columns, output)
+        scores = self._project_by_join(rows, source).toDF("_text_id", f"_scores_of_{source}")
+        return balanced_join(keyed, scores, ["_text_id"], "left"), F.col(scores.columns[1])
 
-    def _project(self, spark: SparkSession, tokens: str) -> Column:
+    def _project(self, spark: SparkSession, tokens: Column) -> Column:
         spread = np.sqrt(self.eigenvalues)
         shared = spark.sparkContext.broadcast(
             (
@@ -107,12 +115,11 @@ class TextComponents:
         )
 
         @F.arrow_udf("array<double>")
-        def text_components(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def text_components(batch: pa.Array) -> pa.Array:
             terms, idf, projection, centre = shared.value
-            for batch in batches:
-                for first in range(0, len(batch), _PROJECTION_STEP):
-                    vectors = tfidf_rows(batch.slice(first, _PROJECTION_STEP), terms, idf)
-                    yield to_lists(vectors.times(projection) - centre)
+            scores = tfidf_rows(batch, terms, idf).times(projection)
+            scores -= centre
+            return to_lists(scores)
 
         return text_components(tokens)
 
@@ -120,9 +127,13 @@ class TextComponents:
         corpus = materialize(corpus_of(rows, [source]), "corpus")
         vocabulary = self.terms.select(F.lit(source).alias("text_column"), "term", "idf")
         matrix = TermMatrix.of(corpus, vocabulary, self.n_components)
-        projected = matrix.times(self.terms.withColumnRenamed("loadings", "vector"), self.n_components)
+        projected = matrix.times(
+            self.terms.withColumnRenamed("loadings", "vector"), self.n_components
+        )
         centred = F.zip_with("vector", F.lit(self.centre), lambda value, mean: value - mean)
-        scores = F.zip_with(centred, F.lit(np.sqrt(self.eigenvalues)), lambda value, spread: value / spread)
+        scores = F.zip_with(
+            centred, F.lit(np.sqrt(self.eigenvalues)), lambda value, spread: value / spread
+        )
         return materialize(projected.select("text_id", scores.alias("scores")), "text-scores")
 
     def variance_table(self, spark: SparkSession) -> DataFrame:
@@ -138,8 +149,12 @@ class TextComponents:
 
     def loadings_table(self, spark: SparkSession) -> DataFrame:
         """The weight of each term in each component."""
-        cells = self.terms_table(spark).select("*", F.posexplode("loadings").alias("component", "loading"))
-        return cells.select(F.lit(self.column).alias("text_column"), "component", "term", "term_mean", "loading")
+        cells = self.terms_table(spark).select(
+            "*", F.posexplode("loadings").alias("component", "loading")
+        )
+        return cells.select(
+            F.lit(self.column).alias("text_column"), "component", "term", "term_mean", "loading"
+        )
 
     def terms_table(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.terms, pa.Table):
@@ -163,7 +178,9 @@ class TextComponents:
         eigenvalues, centre = np.array(saved["eigenvalues"]), np.array(saved["centre"])
         terms = spark.read.schema(_TERMS_SCHEMA).parquet(f"{path}/terms")
         terms = _collect_if_small(terms, saved["n_terms"], len(eigenvalues))
-        return cls(saved["column"], saved["n_terms"], saved["total_variance"], eigenvalues, centre, terms)
+        return cls(
+            saved["column"], saved["n_terms"], saved["total_variance"], eigenvalues, centre, terms
+        )
 
 
 def pca_fit(rows: DataFrame, column: str, options: TextOptions = TextOptions()) -> TextComponents:
@@ -192,7 +209,9 @@ def _fit_exact(
     loadings = directions[:, kept]
     # A direction's sign is arbitrary; making its largest loading positive keeps refits comparable.
     loadings *= np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(len(kept))])
-    terms = terms.append_column("term_mean", pa.array(mean)).append_column("loadings", to_lists(loadings))
+    terms = terms.append_column("term_mean", pa.array(mean)).append_column(
+        "loadings", to_lists(loadings)
+    )
     return total, eigenvalues[kept], mean @ loadings, terms
 
 
@@ -222,7 +241,9 @@ def _fit_wide(
         F.col("vector").cast("array<double>").alias("loadings"),
     )
     terms = materialize(terms, "loadings")
-    return total, found.variances, found.centre, _collect_if_small(terms, terms.count(), len(found.variances))
+    return total, found.variances, found.centre, _collect_if_small(
+        terms, terms.count(), len(found.variances)
+    )
 
 
 def _without_components(column: str, vocabulary: DataFrame, n_terms: int) -> TextComponents:

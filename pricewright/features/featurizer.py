@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewright.features.components import TextComponents, TextOptions, pca_fit
 from pricewright.features.tabular import TabularState
+from pricewright.functions.columns import quoted
 from pricewright.session import run_together
 from pricewright.sources.folders import Folder
 from pricewright.spec import FEATURES, FeatureSpec, require_columns
@@ -35,12 +36,17 @@ class Featurizer:
     texts: tuple[TextComponents, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, spec: FeatureSpec, text: TextOptions = TextOptions()) -> Featurizer:
+    def fit(
+        cls, rows: DataFrame, spec: FeatureSpec, text: TextOptions = TextOptions()
+    ) -> Featurizer:
         """Fit on ``rows``, which are read several times and so should be a stored table."""
         require_columns(rows, spec.inputs, "the training table")
         jobs = [partial(pca_fit, rows, column, text) for column in spec.texts]
         tabular, *texts = run_together(
-            rows.sparkSession, [partial(TabularState.fit, rows, spec.numeric, spec.categories), *jobs]
+            rows.sparkSession, [
+                partial(TabularState.fit, rows, spec.numeric, spec.categories),
+                *jobs,
+            ]
         )
         return cls(spec, tabular, tuple(texts))
 
@@ -63,21 +69,24 @@ class Featurizer:
         rows = rows.select(F.struct(*keep).alias("_kept"), *self.spec.inputs)
         rows = self.tabular.label_encode(self.tabular.impute(rows))
         blocks = [F.array(*self.spec.numeric, *self.spec.categories).cast("array<double>")]
-        for number, text in enumerate(self.texts):
-            rows = text.whiten(rows, f"_components_{number}")
-            blocks.append(F.col(f"_components_{number}"))
+        for text in self.texts:
+            rows, scores = text.scores_over(rows, text.column)
+            blocks.append(scores)
         return rows.select("_kept.*", array_to_vector(F.concat(*blocks)).alias(FEATURES))
 
     def expand(self, featurized: DataFrame) -> DataFrame:
         """Replace the ``features`` vector with one named column for each of its positions."""
-        others = [name for name in featurized.columns if name != FEATURES]
-        positions = [f"{FEATURES}[{at}] AS `{feature.name}`" for at, feature in enumerate(self.layout)]
+        positions = [
+            f"{FEATURES}[{at}] AS {quoted(feature.name)}" for at, feature in enumerate(self.layout)
+        ]
         values = featurized.withColumn(FEATURES, vector_to_array(FEATURES))
-        return values.selectExpr(*(f"`{name}`" for name in others), *positions)
+        return values.selectExpr("*", *positions).drop(FEATURES)
 
     def save(self, path: str) -> None:
         spark = self.tabular.dictionary.sparkSession
-        jobs = [partial(text.save, spark, f"{path}/text_{at}") for at, text in enumerate(self.texts)]
+        jobs = [
+            partial(text.save, spark, f"{path}/text_{at}") for at, text in enumerate(self.texts)
+        ]
         run_together(spark, [partial(self.tabular.save, path), *jobs])
         Folder(spark, path).write_json("roles.json", asdict(self.spec))
 

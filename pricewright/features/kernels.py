@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GRAM_STEP = 128
+_GRAM_STEP_ROWS = 128
+_PRODUCT_STEP_CELLS = 2**19
 
 
 class SparseRows:
@@ -24,21 +25,37 @@ class SparseRows:
         order = np.argsort(self.columns, kind="stable")
         return SparseRows(self.columns[order], self.rows[order], self.values[order], n_columns)
 
+    def weighted_by(self, idf: np.ndarray) -> "SparseRows":
+        """Term counts as TF-IDF weights, each row scaled to unit length."""
+        raw = self.values * idf[self.columns]
+        lengths = np.sqrt(np.bincount(self.rows, raw * raw))
+        return SparseRows(self.rows, self.columns, raw / lengths[self.rows], self.n_rows)
+
+    def by_row(self, entries: pa.Array | np.ndarray) -> pa.ListArray:
+        """Cut one value for each entry into one list for each row."""
+        return pa.ListArray.from_arrays(self._starts, entries)
+
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """The matrix product. A row is summed in its own order, whatever else is in the batch."""
+        """The matrix product. A row's result does not depend on what else is in the batch."""
         product = np.zeros((self.n_rows, dense.shape[1]))
-        rows = np.flatnonzero(np.diff(self._starts))
-        entries = self._starts[rows]
-        while rows.size:
-            product[rows] += dense[self.columns[entries]] * self.values[entries, None]
-            unfinished = entries + 1 < self._starts[rows + 1]
-            rows, entries = rows[unfinished], entries[unfinished] + 1
+        lengths = np.diff(self._starts)
+        by_length = np.argsort(lengths)
+        # Rows of equal length form a rectangle of entries, which NumPy sums in one call.
+        for length, first, count in zip(
+            *np.unique(lengths[by_length], return_index=True, return_counts=True)
+        ):
+            n_steps = 1 + count * length * dense.shape[1] // _PRODUCT_STEP_CELLS
+            for rows in np.array_split(by_length[first : first + count], min(n_steps, count)):
+                entries = self._starts[rows, None] + np.arange(length)
+                product[rows] = np.einsum(
+                    "re,rew->rw", self.values[entries], dense[self.columns[entries]]
+                )
         return product
 
     def add_gram(self, gram: np.ndarray, row_weights: np.ndarray) -> None:
         """Add the weighted Gram matrix, a few rows at a time and over only the columns they use."""
-        for first in range(0, self.n_rows, _GRAM_STEP):
-            last = min(first + _GRAM_STEP, self.n_rows)
+        for first in range(0, self.n_rows, _GRAM_STEP_ROWS):
+            last = min(first + _GRAM_STEP_ROWS, self.n_rows)
             entries = slice(self._starts[first], self._starts[last])
             used, columns = np.unique(self.columns[entries], return_inverse=True)
             block = np.zeros((last - first, used.size))
@@ -52,16 +69,16 @@ def tfidf_rows(tokens: pa.Array, terms: pa.Array, idf: np.ndarray) -> SparseRows
     cells = (owning_rows(tokens) * len(terms) + columns)[columns >= 0]
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, len(terms))
-    raw = counts * idf[columns]
-    lengths = np.sqrt(np.bincount(rows, raw * raw))
-    return SparseRows(rows, columns, raw / lengths[rows], len(tokens))
+    return SparseRows(rows, columns, counts, len(tokens)).weighted_by(idf)
 
 
-def weighted_rows(texts: pa.Table, terms: pa.Array) -> SparseRows:
-    """The ``terms`` and ``weights`` lists of ``texts`` as rows over the given terms."""
-    columns = pc.index_in(pc.list_flatten(texts["terms"]), terms).to_numpy()
-    weights = pc.list_flatten(texts["weights"]).to_numpy()
-    return SparseRows(owning_rows(texts["terms"]), columns, weights, len(texts))
+def listed_rows(texts: pa.Table, terms: pa.Array) -> SparseRows:
+    """The ``terms`` and ``weights`` lists of ``texts`` as rows over ``terms``, ignoring others."""
+    columns = pc.index_in(pc.list_flatten(texts["terms"]), terms).fill_null(-1).to_numpy()
+    weights, known = pc.list_flatten(texts["weights"]).to_numpy(), columns >= 0
+    return SparseRows(
+        owning_rows(texts["terms"])[known], columns[known], weights[known], len(texts)
+    )
 
 
 def owning_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricewright.features.components import TextComponents
 from pricewright.features.featurizer import Featurizer
 from pricewright.features.tfidf import distinct_texts
+from pricewright.functions.columns import quoted
 from pricewright.operators.categories import column_modes
 from pricewright.sources.tables import small_table, union_all
 from pricewright.spec import FEATURES, short_name
@@ -41,15 +42,20 @@ def describe_state(featurizer: Featurizer) -> DataFrame:
     dictionary = featurizer.tabular.dictionary
     spark = dictionary.sparkSession
     return state_entries(
-        small_table(spark, featurizer.tabular.means.items(), "feature_name string, mean_value double"),
+        small_table(
+            spark, featurizer.tabular.means.items(), "feature_name string, mean_value double"
+        ),
         column_modes(dictionary.drop("code"), featurizer.spec.categories),
         dictionary,
-        [text.terms_table(spark).withColumn("text_column", F.lit(text.column)) for text in featurizer.texts],
+        [
+            text.terms_table(spark).withColumn("text_column", F.lit(text.column))
+            for text in featurizer.texts
+        ],
     )
 
 
 def describe_positions(featurized: DataFrame, featurizer: Featurizer) -> DataFrame:
-    """Each position of the feature vector, with its name, role and ``mean_square`` over all rows."""
+    """Each position of the vector, with its name, role and ``mean_square`` over all rows."""
     layout = featurizer.layout
     squares = [None] * len(layout)
     if not featurized.isEmpty():
@@ -69,24 +75,25 @@ def describe_vectors(featurized: DataFrame, featurizer: Featurizer) -> DataFrame
     Numbers and category codes get their names back. The vector's length is ``n_features``, and
     each text's components shrink to their sum of squares, as in ``activ_norm2``.
     """
-    spec, values = featurizer.spec, F.col(FEATURES)
-    numbers = [values[at].alias(name) for at, name in enumerate(spec.numeric)]
-    codes = [values[at].cast("int").alias(name) for at, name in enumerate(spec.categories, len(numbers))]
-    norms, start = [], len(numbers) + len(codes) + 1
+    spec = featurizer.spec
+    types = dict.fromkeys(spec.numeric, "DOUBLE") | dict.fromkeys(spec.categories, "INT")
+    columns = [
+        f"CAST({FEATURES}[{at}] AS {kind}) AS {quoted(name)}"
+        for at, (name, kind) in enumerate(types.items())
+    ]
+    columns.append(f"size({FEATURES}) AS n_features")
+    start = len(types) + 1
     for text in featurizer.texts:
-        block = F.slice(values, start, text.n_components)
-        squares = F.aggregate(block, F.lit(0.0), lambda total, value: total + value * value)
-        norms.append(squares.alias(f"{short_name(text.column)}_norm2"))
+        block = f"slice({FEATURES}, {start}, {text.n_components})"
+        name = quoted(f"{short_name(text.column)}_norm2")
+        columns.append(f"aggregate({block}, 0D, (total, value) -> total + value * value) AS {name}")
         start += text.n_components
-    return (
-        featurized.withColumn(FEATURES, vector_to_array(values))
-        .select("*", *numbers, *codes, F.size(values).alias("n_features"), *norms)
-        .drop(FEATURES)
-    )
+    values = featurized.withColumn(FEATURES, vector_to_array(F.col(FEATURES)))
+    return values.selectExpr("*", *columns).drop(FEATURES)
 
 
 def text_scores(rows: DataFrame, text: TextComponents) -> DataFrame:
-    """The ``score`` of each distinct text of ``rows`` on each ``component``, with its ``n_rows``."""
+    """The ``score`` of each distinct text on each ``component``, with its ``n_rows``."""
     scored = text.whiten(distinct_texts(rows, [text.column]), "scores", source="text_value")
     cells = scored.select("*", F.posexplode_outer("scores").alias("component", "score"))
     return cells.where(F.isnotnull("component")).drop("scores")
@@ -97,9 +104,15 @@ def feature_shapes(
 ) -> DataFrame:
     """The rows, terms and components of each text block, and of their ``total``, at each stage."""
     blocks = [(text.column, text.n_terms, text.n_components) for text in texts]
-    blocks.append(("total", sum(text.n_terms for text in texts), sum(text.n_components for text in texts)))
+    blocks.append(
+        ("total", sum(text.n_terms for text in texts), sum(text.n_components for text in texts))
+    )
     return small_table(
         spark,
-        ((stage, name, n_rows, *widths) for stage, n_rows in rows_by_stage.items() for name, *widths in blocks),
+        (
+            (stage, name, n_rows, *widths)
+            for stage, n_rows in rows_by_stage.items()
+            for name, *widths in blocks
+        ),
         "stage string, block_name string, n_rows bigint, n_terms bigint, n_components int",
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions import nan_to_null
+from pricewright.functions.columns import constant
 from pricewright.operators.categories import (
     UNKNOWN,
     category_counts,
@@ -16,12 +16,13 @@ from pricewright.operators.categories import (
     column_modes,
 )
 from pricewright.operators.joins import balanced_join
-from pricewright.operators.statistics import column_means
+from pricewright.operators.statistics import as_numbers, cast_columns, column_means
 from pricewright.session import run_together
 from pricewright.sources.folders import Folder
 from pricewright.workspace import materialize
 
-MAX_BROADCAST_BYTES = 2**25
+# A column whose entries take no more room than this is looked up without a join.
+MAX_INLINE_BYTES = 2**16
 _BYTES_PER_ENTRY = 64
 _DICTIONARY_SCHEMA = "column_name string, category string, code int, n_rows bigint"
 
@@ -30,18 +31,20 @@ _DICTIONARY_SCHEMA = "column_name string, category string, code int, n_rows bigi
 class TabularState:
     """What training taught about the numeric and categorical columns.
 
-    The three mappings hold one value for each column. ``dictionary`` has a row for every value
-    of every category, so it stays a table, and is broadcast only if its measured size allows.
+    ``dictionary`` has a row for every value of every category, so it stays a table and is joined.
+    Columns that were measured to be small also have their entries in ``inline_codes``.
     """
 
     means: dict[str, float]
     modes: dict[str, str]
     unknown_codes: dict[str, int]
-    dictionary_bytes: int
+    inline_codes: dict[str, dict[str, int]]
     dictionary: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str]) -> TabularState:
+    def fit(
+        cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str]
+    ) -> TabularState:
         counts = materialize(category_counts(rows, categories), "category-counts")
 
         def fit_means() -> dict[str, float]:
@@ -53,63 +56,81 @@ class TabularState:
             found = column_modes(counts, categories).select("column_name", "mode_value")
             return dict(sorted(found.collect()))
 
-        def fit_dictionary() -> DataFrame:
-            return materialize(category_dictionary(counts, categories), "dictionary")
-
-        means, modes, dictionary = run_together(rows.sparkSession, [fit_means, fit_modes, fit_dictionary])
-        unknown_code = F.max(F.when(F.col("category") == UNKNOWN, F.col("code")))
-        size = F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
-        columns = dictionary.groupBy("column_name").agg(unknown_code, size).collect()
-        unknown_codes = {name: code for name, code, _ in columns}
-        return cls(means, modes, unknown_codes, sum(n_bytes for *_, n_bytes in columns), dictionary)
+        means, modes, codes = run_together(
+            rows.sparkSession, [fit_means, fit_modes, lambda: _fit_codes(counts, categories)]
+        )
+        return cls(means, modes, *codes)
 
     def impute(self, rows: DataFrame) -> DataFrame:
         """Fill missing numbers with their training mean and missing categories with their mode."""
-        numbers = {name: F.coalesce(nan_to_null(name), F.lit(mean)) for name, mean in self.means.items()}
-        texts = {name: F.coalesce(F.col(name).cast("string"), F.lit(mode)) for name, mode in self.modes.items()}
-        return rows.withColumns(numbers | texts)
+        numbers = cast_columns(rows, list(self.means), "double")
+        typed = cast_columns(numbers, list(self.modes), "string")
+        fills = self.means | self.modes
+        return typed.fillna(fills) if fills else typed
 
     def mask_unseen(self, filled: DataFrame) -> DataFrame:
         """Replace each category value that training did not see with ``UNKNOWN``."""
-        return self._look_up(
-            filled, lambda name, code: F.when(code.isNull(), UNKNOWN).otherwise(F.col(name))
-        )
+        rows, codes = self._look_up(filled)
+        masked = {
+            name: F.when(code.isNull(), UNKNOWN).otherwise(F.col(name))
+            for name, code in codes.items()
+        }
+        return rows.withColumns(masked).select(filled.columns)
 
     def label_encode(self, filled: DataFrame) -> DataFrame:
         """Replace each category value with its code, or with that of ``UNKNOWN``."""
-        return self._look_up(
-            filled, lambda name, code: F.coalesce(code, F.lit(self.unknown_codes[name]))
-        )
+        rows, codes = self._look_up(filled)
+        encoded = {
+            name: F.coalesce(code, F.lit(self.unknown_codes[name])) for name, code in codes.items()
+        }
+        return rows.withColumns(encoded).select(filled.columns)
 
     def fill_and_count(self, rows: DataFrame) -> DataFrame:
-        """Fill, then mask, counting in ``n_filled`` and ``n_masked`` how much of a row is a guess."""
-        gaps = [nan_to_null(name).isNull() for name in self.means] + list(map(F.isnull, self.modes))
-        filled = self.impute(rows.withColumn("n_filled", _count_true(gaps)))
-        masked = self.mask_unseen(filled.withColumn("_filled", F.struct(*self.modes)))
+        """Fill, then mask, counting each row's guesses in ``n_filled`` and ``n_masked``."""
+        gaps = [F.isnull(name) for name in (*self.means, *self.modes)]
+        counted = as_numbers(rows, list(self.means)).withColumn("n_filled", _count_true(gaps))
+        masked = self.mask_unseen(self.impute(counted).withColumn("_filled", F.struct(*self.modes)))
         changes = [F.col(name) != F.col("_filled")[name] for name in self.modes]
         return masked.withColumn("n_masked", _count_true(changes)).drop("_filled")
 
-    def _look_up(self, rows: DataFrame, replace: Callable[[str, Column], Column]) -> DataFrame:
-        result = rows
-        for name in self.modes:
-            entries = self.dictionary.where(F.col("column_name") == name)
-            codes = entries.select(F.col("category").alias(name), F.col("code").alias("_code"))
-            if self.dictionary_bytes <= MAX_BROADCAST_BYTES:
-                result = result.join(F.broadcast(codes), name, "left")
+    def _look_up(self, filled: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """Each category's code, null if unseen, as an expression over the returned rows."""
+        rows, codes = filled, {}
+        for number, name in enumerate(self.modes):
+            if name in self.inline_codes:
+                entries = constant(self.inline_codes[name], "map<string,int>")
+                codes[name] = F.try_element_at(entries, F.col(name))
             else:
-                result = balanced_join(result, codes, [name], "left", left_like=rows)
-            result = result.withColumn(name, replace(name, F.col("_code"))).drop("_code")
-        return result.select(rows.columns)
+                entries = self.dictionary.where(F.col("column_name") == name)
+                entries = entries.select("category", "code").toDF(name, f"_code_{number}")
+                rows = balanced_join(rows, entries, [name], "left", left_like=filled)
+                codes[name] = F.col(f"_code_{number}")
+        return rows, codes
 
     def save(self, path: str) -> None:
         self.dictionary.write.parquet(f"{path}/dictionary")
         values = {name: value for name, value in vars(self).items() if name != "dictionary"}
-        Folder(self.dictionary.sparkSession, path).write_json("fill_values.json", values)
+        Folder(self.dictionary.sparkSession, path).write_json("tabular.json", values)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TabularState:
         dictionary = spark.read.schema(_DICTIONARY_SCHEMA).parquet(f"{path}/dictionary")
-        return cls(**Folder(spark, path).read_json("fill_values.json"), dictionary=dictionary)
+        return cls(**Folder(spark, path).read_json("tabular.json"), dictionary=dictionary)
+
+
+def _fit_codes(
+    counts: DataFrame, categories: Sequence[str]
+) -> tuple[dict[str, int], dict[str, dict[str, int]], DataFrame]:
+    dictionary = category_dictionary(counts, categories)
+    unknown_code = F.max(F.when(F.col("category") == UNKNOWN, F.col("code")))
+    size = F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
+    columns = dictionary.groupBy("column_name").agg(unknown_code, size).collect()
+    inline = {name: {} for name, _, n_bytes in columns if n_bytes <= MAX_INLINE_BYTES}
+    entries = dictionary.where(F.col("column_name").isin(list(inline))).collect()
+    # Spark searches a map from the front, so the commonest values go first.
+    for entry in sorted(entries, key=lambda entry: (-entry.n_rows, entry.code)):
+        inline[entry.column_name][entry.category] = entry.code
+    return {name: code for name, code, _ in columns}, inline, dictionary
 
 
 def _count_true(conditions: Sequence[Column]) -> Column:

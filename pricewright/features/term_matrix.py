@@ -7,6 +7,7 @@ that uses the term, so a term found in every text costs one message per block, n
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,15 +16,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricewright.features.kernels import to_lists, to_matrix, weighted_rows
-from pricewright.features.tfidf import TEXT_KEY, tfidf_transform
+from pricewright.features.kernels import listed_rows, to_lists, to_matrix
 from pricewright.workspace import materialize
 
 # A block's term vectors hold at most about this many numbers (256 MB).
 _BLOCK_CELLS = 2**25
 # Above this width, one sum for each element no longer fits whole-stage code generation.
 _MAX_GENERATED_SUMS = 64
+_TEXT_COLUMNS = ["block", "text_id", "n_rows"]
 
 
 def sum_vectors(column: str, width: int) -> Column:
@@ -43,29 +45,37 @@ class TermMatrix:
 
     texts: DataFrame
     routes: DataFrame
+    n_blocks: int
 
     @classmethod
     def of(cls, corpus: DataFrame, vocabulary: DataFrame, width: int) -> TermMatrix:
         """Weight the corpus, in blocks sized for products with vectors of up to ``width``."""
+
+        def weigh(texts: pa.Table, known: pa.Table) -> pa.Table:
+            terms = known["term"].combine_chunks()
+            rows = listed_rows(texts, terms).weighted_by(known["idf"].to_numpy())
+            listed = texts.select(_TEXT_COLUMNS).append_column(
+                "terms", rows.by_row(terms.take(rows.columns))
+            )
+            return listed.append_column("weights", rows.by_row(rows.values))
+
         n_entries = corpus.agg(F.sum(F.size("terms.term_count") + 1)).first()[0] or 0
         cores = corpus.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(cores, math.ceil(n_entries * width / _BLOCK_CELLS))
-        # Each list holds the terms of a single text, so it is no larger than the text was.
-        entries = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries")
-        vectors = tfidf_transform(corpus, vocabulary).groupBy(*TEXT_KEY).agg(entries)
-        texts = corpus.join(vectors, list(TEXT_KEY), "left").select(
-            F.pmod(F.xxhash64("text_id"), F.lit(n_blocks)).alias("block"),
+        counts = corpus.select(
+            F.pmod(F.hash("text_id"), F.lit(n_blocks)).alias("block"),
             "text_id",
             "n_rows",
-            F.coalesce("entries.term", F.array()).alias("terms"),
-            F.coalesce("entries.weight", F.array()).alias("weights"),
+            F.col("terms.term").cast("array<string>").alias("terms"),
+            F.col("terms.term_count").cast("array<double>").alias("weights"),
         )
-        texts = materialize(texts, "term-matrix")
-        routes = texts.select("block", F.explode("terms").alias("term")).distinct()
-        return cls(texts, materialize(routes, "term-routes"))
+        used = counts.select("block", F.explode("terms").alias("term")).distinct()
+        routes = materialize(used.join(vocabulary.select("term", "idf"), "term"), "term-routes")
+        texts = cls(counts, routes, n_blocks)._per_block(routes, weigh, counts.schema)
+        return cls(materialize(texts, "term-matrix"), routes.drop("idf"), n_blocks)
 
     def term_moments(self) -> DataFrame:
-        """For each ``term``, the ``total`` and the ``total_square`` of its weights over all rows."""
+        """For each ``term``, the ``total`` and ``total_square`` of its weights over all rows."""
         entries = self.texts.select("n_rows", F.inline(F.arrays_zip("terms", "weights")))
         weighted = F.col("n_rows") * F.col("weights")
         return entries.groupBy(F.col("terms").alias("term")).agg(
@@ -76,14 +86,15 @@ class TermMatrix:
         """From a ``vector`` for each ``term``, the weighted sum of them for each text."""
 
         def multiply(texts: pa.Table, inbox: pa.Table) -> pa.Table:
-            rows = weighted_rows(texts, inbox["term"].combine_chunks())
+            rows = listed_rows(texts, inbox["term"].combine_chunks())
             product = rows.times(to_matrix(inbox["vector"], width))
-            return texts.drop_columns(["terms", "weights"]).append_column("vector", to_lists(product))
+            return texts.select(_TEXT_COLUMNS).append_column("vector", to_lists(product))
 
-        inboxes = self.routes.join(term_vectors.select("term", "vector"), "term")
-        id_type = self.texts.schema["text_id"].dataType.simpleString()
-        schema = f"block bigint, text_id {id_type}, n_rows bigint, vector array<double>"
-        return self.texts.groupBy("block").cogroup(inboxes.groupBy("block")).applyInArrow(multiply, schema)
+        inboxes = self.routes.hint("shuffle_hash").join(
+            term_vectors.select("term", "vector"), "term"
+        )
+        schema = self.texts.select(*_TEXT_COLUMNS, F.col("weights").alias("vector")).schema
+        return self._per_block(inboxes, multiply, schema)
 
     def transposed_times(self, text_vectors: DataFrame, width: int) -> DataFrame:
         """From a ``vector`` for each text, the weighted sum of them over each ``term``'s rows."""
@@ -92,9 +103,21 @@ class TermMatrix:
             order = pc.index_in(texts["text_id"], given["text_id"].combine_chunks()).to_numpy()
             vectors = to_matrix(given["vector"], width)[order] * texts["n_rows"].to_numpy()[:, None]
             terms = pc.unique(pc.list_flatten(texts["terms"]))
-            product = weighted_rows(texts, terms).transposed(len(terms)).times(vectors)
+            product = listed_rows(texts, terms).transposed(len(terms)).times(vectors)
             return pa.table({"term": terms, "vector": to_lists(product)})
 
-        given = text_vectors.select("block", "text_id", "vector").groupBy("block")
-        shares = self.texts.groupBy("block").cogroup(given).applyInArrow(multiply, "term string, vector array<double>")
+        given = text_vectors.select("block", "text_id", "vector")
+        shares = self._per_block(given, multiply, "term string, vector array<double>")
         return shares.groupBy("term").agg(sum_vectors("vector", width).alias("vector"))
+
+    def _per_block(
+        self, other: DataFrame, compute: Callable[
+            [pa.Table, pa.Table], pa.Table
+        ], schema: StructType | str
+    ) -> DataFrame:
+        """Give each block's texts and its rows of ``other`` to a task of their own."""
+        ours, theirs = (
+            side.repartitionById(self.n_blocks, "block").groupBy("block")
+            for side in (self.texts, other)
+        )
+        return ours.cogroup(theirs).applyInArrow(compute, schema)

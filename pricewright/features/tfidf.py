@@ -62,7 +62,9 @@ def corpus_of_documents(documents: DataFrame, id_column: str, column: str) -> Da
 def _with_terms(texts: DataFrame) -> DataFrame:
     """Add ``terms``, an array of (term, term_count), by measuring runs in the sorted words."""
     tokens, ends = F.col("_tokens"), F.col("_ends")
-    run_ends = F.transform(tokens, lambda word, at: F.when(~word.eqNullSafe(F.get(tokens, at + 1)), at))
+    run_ends = F.transform(
+        tokens, lambda word, at: F.when(~word.eqNullSafe(F.get(tokens, at + 1)), at)
+    )
     terms = F.transform(
         ends,
         lambda end, run: F.struct(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricewright.features.kernels import to_lists, to_matrix
 from pricewright.features.term_matrix import TermMatrix, sum_vectors
-from pricewright.workspace import materialize
+from pricewright.workspace import RollingCheckpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,9 @@ class LeadingComponents:
     state: DataFrame
 
     def first(self, count: int) -> LeadingComponents:
-        return LeadingComponents(self.variances[:count], self.rotation[:, :count], self.image_mean, self.state)
+        return LeadingComponents(
+            self.variances[:count], self.rotation[:, :count], self.image_mean, self.state
+        )
 
     @property
     def centre(self) -> np.ndarray:
@@ -70,12 +72,17 @@ class LeadingComponents:
         return _affine(self.state, np.vstack([of_probes, of_images]), -self.image_mean @ of_images)
 
 
-def leading_components(matrix: TermMatrix, n_documents: int, n_components: int) -> LeadingComponents:
+def leading_components(
+    matrix: TermMatrix, n_documents: int, n_components: int
+) -> LeadingComponents:
     """Up to ``n_components`` components of two or more documents; fewer if the rank is lower."""
     width = probe_width(n_components)
     probes, previous = _random_probes(matrix, width, n_documents), np.empty(0)
+    checkpoint = RollingCheckpoint("probes")
     for _ in range(_MAX_PASSES):
-        found = _best_within(matrix, probes, width, n_documents)
+        found = _best_within(
+            checkpoint.cut(_with_images(matrix, probes, width)), width, n_documents
+        )
         wanted = found.variances[:n_components]
         # Probes that lose a dimension already span all the variance there is.
         if len(found.variances) < width or _has_settled(previous, wanted):
@@ -100,21 +107,32 @@ def _has_settled(previous: np.ndarray, current: np.ndarray) -> bool:
 
 def _random_probes(matrix: TermMatrix, width: int, n_documents: int) -> DataFrame:
     """Centred vectors that follow from the text ids, so a retried task draws the same ones."""
-    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda at: F.xxhash64("text_id", at) / 2.0**63)
-    probes = materialize(matrix.texts.select("block", "text_id", "n_rows", noise.alias("vector")), "probes")
+    noise = F.transform(
+        F.sequence(F.lit(1), F.lit(width)), lambda at: F.xxhash64("text_id", at) / 2.0**63
+    )
+    probes = materialize(
+        matrix.texts.select("block", "text_id", "n_rows", noise.alias("vector")), "probes"
+    )
     total, _ = _moments(probes, width)
     return _affine(probes, np.eye(width), -total / n_documents)
 
 
-def _best_within(matrix: TermMatrix, probes: DataFrame, width: int, n_documents: int) -> LeadingComponents:
-    """The principal components within the span of the probes' term vectors (Rayleigh-Ritz)."""
+def _with_images(matrix: TermMatrix, probes: DataFrame, width: int) -> DataFrame:
+    """Follow each text's probe with its image: the probes taken to term space and back."""
     images = matrix.times(matrix.transposed_times(probes, width), width)
-    paired = images.join(probes.select("text_id", F.col("vector").alias("probe")), "text_id")
-    state = paired.select("block", "text_id", "n_rows", F.concat("probe", "vector").alias("vector"))
-    state = materialize(state, "probes")
+    paired = images.join(
+        probes.select("text_id", F.col("vector").alias("probe")).hint("merge"), "text_id"
+    )
+    return paired.select("block", "text_id", "n_rows", F.concat("probe", "vector").alias("vector"))
+
+
+def _best_within(state: DataFrame, width: int, n_documents: int) -> LeadingComponents:
+    """The principal components within the span of the probes' term vectors (Rayleigh-Ritz)."""
     total, products = _moments(state, 2 * width)
     image_mean = total[width:] / n_documents
-    covariance = (products[width:, width:] - np.outer(total[width:], image_mean)) / (n_documents - 1)
+    covariance = (products[width:, width:] - np.outer(total[width:], image_mean)) / (
+        n_documents - 1
+    )
 
     # The products of probes with images are the inner products of the probes' term vectors.
     lengths, axes = np.linalg.eigh(products[:width, width:])
@@ -136,7 +154,9 @@ def _moments(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
             sums += np.vstack([weighted.sum(axis=0), weighted.T @ vectors])
         yield pa.record_batch({"line": np.arange(width + 1), "vector": to_lists(sums)})
 
-    shares = texts.select("n_rows", "vector").mapInArrow(summarize, "line bigint, vector array<double>")
+    shares = texts.select("n_rows", "vector").mapInArrow(
+        summarize, "line bigint, vector array<double>"
+    )
     lines = shares.groupBy("line").agg(sum_vectors("vector", width).alias("vector")).toArrow()
     sums = to_matrix(lines.sort_by("line")["vector"], width)
     return sums[0], sums[1:]

@@ -1,4 +1,10 @@
-"""Lets functions take a column either by name or as an expression, as Spark's own do."""
+"""Naming columns, in the Python API and in SQL text.
+
+Steps that repeat over dozens of columns are written as SQL text: every ``Column`` operation is a
+call into the JVM, and for a wide table those calls take longer than a small job.
+"""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +14,13 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A list or mapping of any length as one literal of the SQL type ``kind``."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.spec import FEATURES, LABEL, PREDICTION
-from pricewright.workspace import checkpoint_root
+from pricewright.workspace import RollingCheckpoint, checkpoint_root
 
 WEIGHT = "_weight"
 # The squared-log loss takes ln(1 + label), so labels must lie above this.
@@ -33,6 +34,7 @@ _MIN_SHIFTED_PREDICTION = 1e-3
 _MIN_RELATIVE_CURVATURE = 0.1
 # MLlib accepts leaf shares below one half only.
 _MAX_LEAF_SHARE = math.nextafter(0.5, 0)
+_TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class BoostingParams:
     n_estimators: int = 100
     base_score: float = 0.5
     min_child_weight: float = 1.0
-    min_leaf_share: float = 0.001
+    min_leaf_share: float = 0.005
     max_bins: int = 32
     seed: int = DEFAULT_SEED
 
@@ -66,10 +68,11 @@ class Booster:
     def n_trees(self) -> int:
         return self.ensemble.getNumTrees
 
-    def predict(self, featurized: DataFrame, output: str = PREDICTION) -> DataFrame:
+    def predict(self, featurized: DataFrame) -> DataFrame:
         """Add each row's predicted log price."""
-        summed = self.ensemble.transform(featurized, {self.ensemble.predictionCol: output})
-        return summed.withColumn(output, F.col(output) + self.offset)
+        return self.ensemble.transform(featurized).withColumn(
+            PREDICTION, F.col(PREDICTION) + self.offset
+        )
 
     def first(self, n_trees: int) -> Booster:
         """The model as it was after ``n_trees`` trees."""
@@ -119,13 +122,20 @@ def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams())
         raise ValueError("there are no rows with a log price above -1 to fit on")
     random = np.random.default_rng(params.seed)
     trees, predicted = [], rows.withColumn(PREDICTION, F.lit(float(params.base_score)))
-    while True:
-        shown = _random_features(len(example[FEATURES]), params.subsample, random)
-        trees.append(_newton_tree(shown.transform(predicted), shown.getOutputCol(), params))
-        booster = Booster(_ensemble_of(trees, [params.learning_rate] * len(trees)), params.base_score)
-        if len(trees) >= params.n_estimators:
-            return booster
-        predicted = booster.predict(rows)
+    with closing(RollingCheckpoint("boosting")) as checkpoint:
+        for number in range(params.n_estimators):
+            if trees:
+                predicted = _add_tree(predicted, trees[-1], params.learning_rate)
+                if number % _TREES_PER_CHECKPOINT == 0:
+                    predicted = checkpoint.cut(predicted)
+            shown = _random_features(len(example[FEATURES]), params.subsample, random)
+            trees.append(_newton_tree(shown.transform(predicted), shown.getOutputCol(), params))
+    return Booster(_ensemble_of(trees, [params.learning_rate] * len(trees)), params.base_score)
+
+
+def _add_tree(predicted: DataFrame, tree: DecisionTreeRegressionModel, weight: float) -> DataFrame:
+    improved = F.col(PREDICTION) + weight * F.col(tree.getPredictionCol())
+    return tree.transform(predicted).select(FEATURES, LABEL, improved.alias(PREDICTION))
 
 
 def _random_features(width: int, share: float, random: np.random.Generator) -> ElementwiseProduct:
@@ -134,17 +144,21 @@ def _random_features(width: int, share: float, random: np.random.Generator) -> E
     return ElementwiseProduct(scalingVec=Vectors.dense(mask), inputCol=FEATURES, outputCol="_shown")
 
 
-def _newton_tree(predicted: DataFrame, features: str, params: BoostingParams) -> DecisionTreeRegressionModel:
+def _newton_tree(
+    predicted: DataFrame, features: str, params: BoostingParams
+) -> DecisionTreeRegressionModel:
     shifted = F.greatest(1 + F.col(PREDICTION), F.lit(_MIN_SHIFTED_PREDICTION))
     gap = F.log1p(LABEL) - F.log(shifted)
     bend = F.greatest(1 + gap, F.lit(_MIN_RELATIVE_CURVATURE))
     steps = predicted.select(
-        features, (gap * shifted / bend).alias("_step"), (bend / (shifted * shifted)).alias(WEIGHT)
+        F.col(features).alias(FEATURES),
+        (gap * shifted / bend).alias("_step"),
+        (bend / (shifted * shifted)).alias(WEIGHT),
     )
     least_share = params.min_child_weight / steps.agg(F.sum(WEIGHT)).first()[0]
     return DecisionTreeRegressor(
-        featuresCol=features,
         labelCol="_step",
+        predictionCol="_fitted_step",
         weightCol=WEIGHT,
         maxDepth=params.max_depth,
         minWeightFractionPerNode=min(max(least_share, params.min_leaf_share), _MAX_LEAF_SHARE),
@@ -153,7 +167,9 @@ def _newton_tree(predicted: DataFrame, features: str, params: BoostingParams) ->
     ).fit(steps)
 
 
-def _ensemble_of(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
+def _ensemble_of(
+    trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+) -> GBTRegressionModel:
     """Calls the model's public constructor from trees and weights, which PySpark does not wrap."""
     jvm = SparkSession.active()._jvm
     regression = jvm.org.apache.spark.ml.regression

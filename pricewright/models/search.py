@@ -61,9 +61,13 @@ class SearchOptions:
         """The same search with other bounds on the number of trees."""
         return replace(self, bounds={**self.bounds, "n_estimators": (fewest, most)})
 
-    def params_at(self, point: Mapping[str, float], whole: Callable[[float], int] = round) -> BoostingParams:
+    def params_at(
+        self, point: Mapping[str, float], whole: Callable[[float], int] = round
+    ) -> BoostingParams:
         """The settings for a point. By default depth and tree count are rounded half to even."""
-        values = {name: whole(value) if name in _WHOLE_NUMBERS else value for name, value in point.items()}
+        values = {
+            name: whole(value) if name in _WHOLE_NUMBERS else value for name, value in point.items()
+        }
         return replace(self.fixed, seed=self.seed, **values)
 
 
@@ -112,31 +116,42 @@ def bayes_search(
     _claim(folder, options)
     stored = stored_trials(spark, trials_dir)
     run_no = 1 + max((trial.run_no for trial in stored), default=0)
-    lows, highs = np.array(list(options.bounds.values()), dtype=float).T
 
     def run(trial_no: int, earlier: Sequence[Trial] = ()) -> None:
-        random = np.random.default_rng([options.seed, trial_no])
-        if earlier:
-            points = np.array([[trial.point[name] for name in options.bounds] for trial in earlier])
-            scaled = (points - lows) / np.where(highs > lows, highs - lows, 1)
-            unit = Surrogate(scaled, np.array([trial.score for trial in earlier])).most_promising(random)
-        else:
-            unit = random.random(len(lows))
-        values = np.clip(lows + unit * (highs - lows), lows, highs)
-        point = dict(zip(options.bounds, values.tolist(), strict=True))
+        point = _next_point(trial_no, earlier, options)
         _, score = trial_score(train, validation, point, options)
         trial = Trial(trial_no, run_no, "guided" if earlier else "random", point, score)
         folder.write_json(f"trial-{trial_no:06d}.json", asdict(trial))
 
     planned = range(1, options.random_trials + options.guided_trials + 1)[:stop_after]
     missing = sorted(set(planned) - {trial.trial_no for trial in stored})
-    run_together(spark, [partial(run, number) for number in missing if number <= options.random_trials])
+    run_together(
+        spark, [partial(run, number) for number in missing if number <= options.random_trials]
+    )
     for number in missing:
         if number > options.random_trials:
             run(number, stored_trials(spark, trials_dir))
     return stored_trials(spark, trials_dir)
 
 
+def _next_point(
+    trial_no: int, earlier: Sequence[Trial], options: SearchOptions
+) -> dict[str, float]:
+    """The most promising point given ``earlier`` trials, or a uniform one if there are none."""
+    random = np.random.default_rng([options.seed, trial_no])
+    values, highs = np.array(list(options.bounds.values()), dtype=float).T
+    free = highs > values
+    lows, spans = values[free], (highs - values)[free]
+    if earlier:
+        points = np.array([[trial.point[name] for name in options.bounds] for trial in earlier])
+        scores = np.array([trial.score for trial in earlier])
+        shares = Surrogate((points[:, free] - lows) / spans, scores).most_promising(random)
+    else:
+        shares = random.random(len(lows))
+    values[free] = np.minimum(lows + shares * spans, highs[free])
+    return dict(zip(options.bounds, values.tolist(), strict=True))
+
+
 def stored_trials(spark: SparkSession, trials_dir: str) -> list[Trial]:
     """The finished trials of a search, in order."""
     folder = Folder(spark, trials_dir)
@@ -162,7 +177,11 @@ def trials_table(spark: SparkSession, trials: Sequence[Trial], options: SearchOp
                 trial.phase,
                 *(trial.point[name] for name in options.bounds),
                 trial.score,
-                *((True, kept.max_depth, kept.n_estimators) if trial is best else (False, None, None)),
+                *(
+                    (True, kept.max_depth, kept.n_estimators)
+                    if trial is best
+                    else (False, None, None)
+                ),
                 *map(int, tree_bounds),
             )
             for trial in trials
@@ -183,4 +202,6 @@ def _claim(folder: Folder, options: SearchOptions) -> None:
     stored = folder.read_json(_SETTINGS_FILE)
     changed = [name for name, value in settings.items() if stored.get(name) != value]
     if changed:
-        raise ValueError(f"cannot resume the search in {folder.path} with other {', '.join(changed)}")
+        raise ValueError(
+            f"cannot resume the search in {folder.path} with other {', '.join(changed)}"
+        )

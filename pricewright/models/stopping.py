@@ -50,7 +50,7 @@ def early_stop(
 
 
 def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
-    """The number of trees to keep, and the number seen before ``patience`` of them gained nothing."""
+    """How many trees to keep, and how many were seen until ``patience`` ran out."""
     best = 0
     for at, error in enumerate(errors):
         if error < errors[best]:
@@ -61,9 +61,11 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
 
 
 def _mape_curve(grown: Booster, rows: DataFrame) -> list[float]:
-    """MAPE is absolute error weighted by 1 / |label|, which MLlib finds for all trees in one pass."""
+    """MAPE is absolute error weighted by 1 / |label|, which MLlib tracks in one pass."""
     weighted = rows.select(FEATURES, LABEL, (1 / mape_divisor(LABEL)).alias(WEIGHT))
     mean_weight = weighted.agg(F.avg(WEIGHT)).first()[0]
     if mean_weight is None:
         raise ValueError("there are no rows to validate on")
-    return [error * mean_weight for error in grown.ensemble.evaluateEachIteration(weighted, "absolute")]
+    return [
+        error * mean_weight for error in grown.ensemble.evaluateEachIteration(weighted, "absolute")
+    ]

@@ -21,7 +21,9 @@ _MAX_PARTITION_CELLS = 2**26
 
 
 @contextmanager
-def training_set(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+def training_set(
+    rows: DataFrame, featurizer: Featurizer, keep: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """The id, label, ``keep`` columns and features of ``rows``, cached until the block ends.
 
     Rows are placed and ordered by their content before they are widened into vectors. Seeded
@@ -32,7 +34,11 @@ def training_set(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str] =
     profile = KeyProfile.of(rows, [spec.id_column])
     cells = profile.n_rows * len(featurizer.layout)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, math.ceil(cells / _MIN_PARTITION_CELLS)), math.ceil(cells / _MAX_PARTITION_CELLS))
+    partitions = max(
+        2,
+        min(cores, math.ceil(cells / _MIN_PARTITION_CELLS)),
+        math.ceil(cells / _MAX_PARTITION_CELLS),
+    )
     pieces = profile.pieces(partitions)
     placed = (
         rows.withColumn("_piece", F.lit(0) if pieces is None else salt(pieces))

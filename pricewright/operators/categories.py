@@ -19,7 +19,9 @@ UNKNOWN = "<unknown>"
 CATEGORY_KEY = ("column_name", "category")
 
 
-def stack_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def stack_categories(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row for each cell of ``columns``: the ``keep`` columns, ``column_name``, ``category``."""
     cells = F.map_from_arrays(
         F.lit(list(columns)).cast("array<string>"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import normalize_text
-from pricewright.operators.skew import KeyProfile, salt, shuffle_partitions
+from pricewright.operators.skew import KeyProfile, planned_bytes, salt, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -16,7 +16,7 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return planned_bytes(rows) <= limit
 
 
 def balanced_join(
@@ -28,7 +28,7 @@ def balanced_join(
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, without sending a hot key to a single task.
 
-    Spark broadcasts a right side that is small enough, and skew then does not matter. Otherwise
+    A right side that is small enough is broadcast, and skew then does not matter. Otherwise
     the rows of each hot key are cut into pieces, and its partners are copied to every piece. An
     inner join does this for both sides. Where ``left`` is costly to compute twice, ``left_like``
     names a cheaper table whose keys are distributed alike.
@@ -36,7 +36,7 @@ def balanced_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"the join type must be one of {_JOIN_TYPES}, not {how!r}")
     if fits_broadcast(right):
-        return left.join(right, list(keys), how)
+        return left.join(F.broadcast(right), list(keys), how)
 
     partitions = shuffle_partitions(left)
     left_pieces = KeyProfile.of(left if left_like is None else left_like, keys).pieces(partitions)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.sources.tables import small_table
+from pricewright.functions.columns import constant
 from pricewright.workspace import materialize
 
 
@@ -15,23 +13,28 @@ def number_rows(rows: DataFrame, group: str, order: str, name: str) -> DataFrame
     """Number the rows of each of a few text-named groups from 0, by their unique ``order`` values.
 
     A window would sort a whole group in one task. Here a range shuffle sorts slices side by
-    side, and only one offset for each slice and group is collected and sent back.
+    side, and only the size of each slice is collected.
     """
     placed = materialize(
         rows.repartitionByRange(group, order)
         .sortWithinPartitions(group, order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
+        .withColumns({"_slice": F.spark_partition_id(), "_place": _place_in_partition()}),
         "sorted",
     )
-    slices = placed.groupBy(group, "_slice").agg(F.min("_place"), F.count("*")).collect()
-    numbered, shifts = Counter(), []
-    for group_name, slice_no, first_place, n_rows in sorted(slices):
-        shifts.append((group_name, slice_no, numbered[group_name] - first_place))
-        numbered[group_name] += n_rows
-    offsets = small_table(rows.sparkSession, shifts, f"{group} string, _slice int, _shift bigint")
-    return placed.join(F.broadcast(offsets), [group, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
-    )
+    slices = placed.groupBy("_slice", group).count().collect()
+    n_before, slice_starts, group_starts = 0, [], {}
+    for slice_no, group_name, n_rows in sorted(slices):
+        slice_starts += [n_before] * (slice_no + 1 - len(slice_starts))
+        group_starts.setdefault(group_name, n_before)
+        n_before += n_rows
+    overall = constant(slice_starts, "array<bigint>")[F.col("_slice")] + F.col("_place")
+    number = overall - constant(group_starts, "map<string,bigint>")[F.col(group)]
+    return placed.select(*rows.columns, number.alias(name))
+
+
+def _place_in_partition() -> Column:
+    """The lower 33 bits of Spark's increasing id count the rows of a partition."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 def _is_first(*order: Column | str) -> Column:

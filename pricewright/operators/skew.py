@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _MAX_HOT_KEYS = 64
 # A hot key is cut into pieces of at most this share of an average partition.
 _PIECE_SHARE = 0.25
+# Less compressed input than this does not repay the cost of a task.
+_MIN_TASK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -34,10 +36,14 @@ class KeyProfile:
     def pieces(self, partitions: int) -> Column | None:
         """Into how many pieces to cut a row's key, or ``None`` if no key needs cutting."""
         piece_rows = max(1.0, _PIECE_SHARE * self.n_rows / partitions)
-        hot = {key: math.ceil(n / piece_rows) for key, n in self.commonest.items() if n > piece_rows}
+        hot = {
+            key: math.ceil(n / piece_rows) for key, n in self.commonest.items() if n > piece_rows
+        }
         if not hot:
             return None
-        lookup = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        lookup = F.map_from_arrays(
+            F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values()))
+        )
         return F.coalesce(F.try_element_at(lookup, F.xxhash64(*self.keys)), F.lit(1))
 
 
@@ -54,9 +60,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``. For a scan, that follows the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fill_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few, small files over all cores, ahead of costly work on each row."""
+    """Spread a scan that would leave cores idle, ahead of costly work on each row.
+
+    Only a scan of a few small files is shuffled; a large table is returned as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    tasks = min(cores, planned_bytes(scan) // _MIN_TASK_BYTES)
+    if tasks <= max(1, len(scan.inputFiles())) or scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(tasks)

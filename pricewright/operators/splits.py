@@ -40,7 +40,9 @@ def validation_split(
     """As ``holdout_split``, with the same share of the train keys set aside as ``validation``."""
     order = _ShuffledKeys(rows, key, seed)
     n_test = _share(order.n_keys, test_size)
-    return order.parts([TEST, VALIDATION, TRAIN], [n_test, _share(order.n_keys - n_test, test_size)])
+    return order.parts(
+        [TEST, VALIDATION, TRAIN], [n_test, _share(order.n_keys - n_test, test_size)]
+    )
 
 
 def fold_number(rows: DataFrame, key: str, folds: int = 5, repeat_no: int = 0) -> Column:

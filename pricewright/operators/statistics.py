@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions import nan_to_null
+from pricewright.functions.columns import quoted
 
 # The rank error of a quantile is at most the inverse of this number.
 _QUANTILE_ACCURACY = 10_000
@@ -16,25 +17,33 @@ _SKETCH_BITS = 14
 
 
 def describe_columns(
-    rows: DataFrame,
-    columns: Sequence[str],
-    aggregates: Callable[[Column], Mapping[str, Column]],
-    label: str = "feature_name",
+    rows: DataFrame, columns: Sequence[str], label: str = "feature_name", **aggregates: str
 ) -> DataFrame:
-    """One row for each of ``columns``, with its name under ``label`` and its named aggregates."""
-    described = [
-        F.struct(
-            F.lit(name).alias(label),
-            *(value.alias(statistic) for statistic, value in aggregates(F.col(name)).items()),
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline_outer("columns"))
+    """One row for each of ``columns``: its name under ``label``, and the named ``aggregates``.
+
+    Each aggregate is SQL text in which ``{0}`` stands for the column.
+    """
+
+    def described(column: str) -> str:
+        fields = (f"{sql.format(quoted(column))} AS {name}" for name, sql in aggregates.items())
+        return f"struct({', '.join(fields)})"
+
+    figures = F.expr(f"array({', '.join(map(described, columns))})")
+    by_column = rows.agg(F.map_from_arrays(F.lit(list(columns)), figures).alias("figures"))
+    return by_column.select(F.explode_outer("figures").alias(label, "of")).select(label, "of.*")
+
+
+def cast_columns(rows: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """Give ``columns`` the SQL type ``kind``."""
+    types = dict(rows.dtypes)
+    return rows.withColumns(
+        {name: F.col(name).cast(kind) for name in columns if types[name] != kind}
+    )
 
 
 def as_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Just ``columns``, as doubles with null for NaN."""
-    return rows.select(*(nan_to_null(name).alias(name) for name in columns))
+    """Turn ``columns`` into doubles, with null as the only way to be missing."""
+    return cast_columns(rows, columns, "double").replace(math.nan, None, list(columns))
 
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,11 +51,9 @@ def column_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return describe_columns(
         as_numbers(rows, columns),
         columns,
-        lambda value: {
-            "n_present": F.count(value),
-            "n_missing": F.count("*") - F.count(value),
-            "mean_value": F.coalesce(F.avg(value), F.lit(0.0)),
-        },
+        n_present="count({0})",
+        n_missing="count(*) - count({0})",
+        mean_value="coalesce(avg({0}), 0)",
     )
 
 
@@ -55,24 +62,20 @@ def column_spreads(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return describe_columns(
         as_numbers(rows, columns),
         columns,
-        lambda value: {
-            "mean": F.avg(value),
-            "stddev": F.stddev_pop(value),
-            "missing_share": F.try_divide(F.count("*") - F.count(value), F.count("*")),
-        },
+        mean="avg({0})",
+        stddev="stddev_pop({0})",
+        missing_share="try_divide(count(*) - count({0}), count(*))",
     )
 
 
 def approx_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row for each column and ``pct``: a value of the column near that percentile."""
-    shares = F.lit([percent / 100 for percent in percents])
+    shares = ", ".join(str(percent / 100) for percent in percents)
     sketched = describe_columns(
         as_numbers(rows, columns),
         columns,
-        lambda value: {
-            "n_present": F.count(value),
-            "values": F.percentile_approx(value, shares, _QUANTILE_ACCURACY),
-        },
+        n_present="count({0})",
+        values=f"percentile_approx({{0}}, array({shares}), {_QUANTILE_ACCURACY})",
     )
     return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct")).select(
         "feature_name", "pct", "n_present", F.get("values", "at").alias("approx_value")
@@ -84,7 +87,10 @@ def approx_distinct(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
 
     ``values`` gives for each name the array of texts that a row contributes. Nulls do not count.
     """
-    arrays = rows.select(*(array.alias(name) for name, array in values.items()))
+    # Without the cast, `unpivot` would take from the first array whether any may hold nulls.
+    arrays = rows.select(
+        *(array.cast("array<string>").alias(name) for name, array in values.items())
+    )
     stacked = arrays.unpivot([], list(values), "column_name", "values").select(
         "column_name", F.explode_outer("values").alias("value")
     )

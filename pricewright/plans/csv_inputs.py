@@ -24,7 +24,9 @@ class CsvInputs:
     ingredients: str
     multiline: bool = True
 
-    def read(self, spark: SparkSession, drug_columns: Mapping[str, str]) -> tuple[DataFrame, Lookups, DataFrame]:
+    def read(
+        self, spark: SparkSession, drug_columns: Mapping[str, str]
+    ) -> tuple[DataFrame, Lookups, DataFrame]:
         """The drugs, the tables to join them to, and the rejected records of all three inputs."""
         inputs = [
             (self.drugs, drug_columns),
@@ -34,4 +36,6 @@ class CsvInputs:
         jobs = [partial(csv_scan, spark, path, types, self.multiline) for path, types in inputs]
         scans = run_together(spark, jobs)
         drugs, packaging, ingredients = (scan.rows for scan in scans)
-        return drugs, Lookups.from_raw(packaging, ingredients), union_all(scan.rejected for scan in scans)
+        return drugs, Lookups.from_raw(packaging, ingredients), union_all(
+            scan.rejected for scan in scans
+        )

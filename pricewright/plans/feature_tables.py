@@ -9,7 +9,6 @@ from pricewright.features.components import TextOptions
 from pricewright.features.featurizer import Featurizer
 from pricewright.functions import DateOptions
 from pricewright.models.price_model import DEFAULT_VERSION, features_load, features_save
-from pricewright.operators.skew import fill_cores
 from pricewright.plans.prepare import Lookups, scoring_rows, training_rows
 from pricewright.sources.folders import version_path
 from pricewright.sources.stored_table import StoredTable
@@ -32,7 +31,7 @@ def write_training_features(
     featurizer = Featurizer.fit(rows, DRUG_SPEC, text)
     features_save(spark, featurizer, dates, root, version)
     table = StoredTable(spark, version_path(root, "training_vectors", version))
-    table.replace(featurizer.transform(fill_cores(rows), [DRUG_ID, LABEL]))
+    table.replace(featurizer.transform(rows, [DRUG_ID, LABEL]))
     return table.read(), featurizer
 
 

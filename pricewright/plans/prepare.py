@@ -27,7 +27,13 @@ from pricewright.functions import (
     weeks_from,
 )
 from pricewright.operators.dedup import dedup_subset
-from pricewright.operators.joins import balanced_join, join_text_inner, join_text_left, with_text_key
+from pricewright.operators.joins import (
+    balanced_join,
+    join_text_inner,
+    join_text_left,
+    with_text_key,
+)
+from pricewright.operators.statistics import as_numbers
 from pricewright.spec import LABEL, require_columns
 from pricewright.workspace import materialize
 
@@ -79,13 +85,17 @@ def with_cycles(drugs: DataFrame, dates: DateOptions) -> DataFrame:
     )
 
 
-def training_rows(drugs: DataFrame, lookups: Lookups, dates: DateOptions = DateOptions()) -> DataFrame:
+def training_rows(
+    drugs: DataFrame, lookups: Lookups, dates: DateOptions = DateOptions()
+) -> DataFrame:
     """The drugs with a usable price, a known pack and an ingredient, with their log price."""
     require_columns(drugs, schema.PRICED_COLUMNS, "drugs")
     priced = drugs.select(*schema.PRICED_COLUMNS).where(is_usable_price(PRICE))
     packed = join_text_inner(_derive(priced, dates), lookups.packs, DESCRIPTION, PACK_KEY)
     joined = balanced_join(packed, lookups.ingredients, [DRUG_ID], left_like=drugs)
-    return joined.select(DRUG_ID, PACK_KEY, *DRUG_SPEC.inputs, PRICE, log_target(PRICE).alias(LABEL))
+    return joined.select(
+        DRUG_ID, PACK_KEY, *DRUG_SPEC.inputs, PRICE, log_target(PRICE).alias(LABEL)
+    )
 
 
 def scoring_rows(
@@ -123,5 +133,5 @@ def _derive(drugs: DataFrame, dates: DateOptions) -> DataFrame:
 
 
 def _distinct_packs(keyed: DataFrame) -> DataFrame:
-    features = [nan_to_null(name).alias(name) for name in PACK_FEATURES]
-    return dedup_subset(keyed.select(PACK_KEY, *features), [PACK_KEY, *PACK_FEATURES])
+    packs = as_numbers(keyed.select(PACK_KEY, *PACK_FEATURES), PACK_FEATURES)
+    return dedup_subset(packs, packs.columns)

@@ -7,8 +7,10 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricewright.drugs import DRUG_ID, UNPRICED_COLUMNS
+from pricewright.drugs import DRUG_ID, PRICE, UNPRICED_COLUMNS
+from pricewright.functions import exp_prediction
 from pricewright.models.price_model import DEFAULT_VERSION, PriceModel, model_load
 from pricewright.plans.csv_inputs import CsvInputs
 from pricewright.plans.prepare import Lookups, scoring_rows
@@ -16,7 +18,9 @@ from pricewright.sources.run_reports import RunReports
 from pricewright.sources.submissions import csv_sink
 
 
-def price_drugs(drugs: DataFrame, lookups: Lookups, model: PriceModel, keep: Sequence[str] = ()) -> DataFrame:
+def price_drugs(
+    drugs: DataFrame, lookups: Lookups, model: PriceModel, keep: Sequence[str] = ()
+) -> DataFrame:
     """The ``drug_id``, ``keep`` columns and predicted ``price`` of each of the drugs' joined rows.
 
     A drug whose pack is unknown is priced with training means. One without ingredients is absent.
@@ -24,6 +28,16 @@ def price_drugs(drugs: DataFrame, lookups: Lookups, model: PriceModel, keep: Seq
     return model.price(scoring_rows(drugs, lookups, model.dates, keep), [DRUG_ID, *keep])
 
 
+def price_per_drug(priced: DataFrame) -> DataFrame:
+    """One price for each drug: the geometric mean of its rows' prices, with their range."""
+    return priced.groupBy(DRUG_ID).agg(
+        F.count("*").alias("n_rows"),
+        exp_prediction(F.avg(F.log(PRICE))).alias(PRICE),
+        F.min(PRICE).alias("lowest_price"),
+        F.max(PRICE).alias("highest_price"),
+    )
+
+
 def run_scoring(
     spark: SparkSession,
     inputs: CsvInputs,

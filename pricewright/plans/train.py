@@ -140,7 +140,12 @@ def train_model(
         params = options.search.params_at(best_trial(trials).point)
         log.info("best of %d trials: %s", len(trials), params)
         folds = kfold_train(
-            data.outside_holdout, spec.id_column, params, options.folds, options.repeats, options.patience
+            data.outside_holdout,
+            spec.id_column,
+            params,
+            options.folds,
+            options.repeats,
+            options.patience,
         )
         booster = folds.best.booster
         holdout = materialize(booster.predict(data.part(TEST)).drop(FEATURES, SPLIT), "holdout")
@@ -157,7 +162,9 @@ def train_model(
     }
     log.info("holdout on log price: MAPE %(mape)s, MSE %(mse)s, R2 %(r2)s", summary)
     model = PriceModel(data.featurizer, booster, options.dates, summary)
-    return TrainingResult(model, holdout, trials_table(spark, trials, options.search), folds.scores(spark))
+    return TrainingResult(
+        model, holdout, trials_table(spark, trials, options.search), folds.scores(spark)
+    )
 
 
 def run_training(
@@ -180,7 +187,9 @@ def run_training(
         unusable_prices=unusable_prices(drugs),
         findings=validate_inputs({"drugs_train": drugs}, options.dates),
     )
-    result = train_model(training_rows(drugs, lookups, options.dates), DRUG_SPEC, options, trials_dir)
+    result = train_model(
+        training_rows(drugs, lookups, options.dates), DRUG_SPEC, options, trials_dir
+    )
     model_save(spark, result.model, output_dir, version)
     reports.write(trials=result.trials, folds=result.folds)
     return result

@@ -28,14 +28,16 @@ class DeliveredDrugs:
         return self._table.read()
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Apply a batch of files. Newer means a later ``sent_at``, then a higher ``delivery_id``."""
+        """Apply a batch of files. Newer is a later ``sent_at``, then a higher ``delivery_id``."""
         records = scan_deliveries(deliveries, UNPRICED_COLUMNS).rows
         records = materialize(records, "delivered").where(F.isnotnull(DRUG_ID))
         winners = _newest_delivery(records, "offered")
         if self._table.exists():
             affected = balanced_join(self.read(), winners.select(DRUG_ID), [DRUG_ID], "left_semi")
             is_newer = F.isnull("held") | (F.col("offered") > F.col("held"))
-            winners = winners.join(_newest_delivery(affected, "held"), DRUG_ID, "left").where(is_newer)
+            winners = winners.join(
+                _newest_delivery(affected, "held"), DRUG_ID, "left"
+            ).where(is_newer)
         winners = materialize(winners.select(DRUG_ID, "offered.*"), "winners")
         changed = balanced_join(records, winners, winners.columns, "left_semi")
         self._table.add(changed.select(records.columns))

@@ -9,7 +9,7 @@ from pricewright.models.search import SearchOptions
 from pricewright.plans.train import TrainingOptions
 
 QUICK_FIT = BoostingParams(max_depth=4, learning_rate=0.5, n_estimators=10)
-QUICK_SEARCH = SearchOptions(random_trials=3, guided_trials=1).with_trees(2, 4)
+QUICK_SEARCH = SearchOptions(random_trials=3, guided_trials=1).with_trees(3, 5)
 QUICK_TRAINING = TrainingOptions(search=QUICK_SEARCH, folds=3)
 
 # A point of the search space, for looking at a single trial.

@@ -48,13 +48,15 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, role and typical size of every position of the feature vector."""
     rows = DataFolder(spark, data_dir).stored_training([DRUG_ID, *DRUG_SPEC.inputs])
     featurizer = Featurizer.fit(rows, DRUG_SPEC)
-    return describe_positions(featurizer.transform(fill_cores(rows), [DRUG_ID]), featurizer)
+    return describe_positions(featurizer.transform(rows, [DRUG_ID]), featurizer)
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save all feature state, write the labelled vectors, and show them in named columns."""
+    """Fit and save all feature state, write the labelled vectors, and show them by column."""
     data, root = DataFolder(spark, data_dir), scratch_dir(spark, "features")
-    return describe_vectors(*write_training_features(data["drugs_train"], data.lookups, root))
+    return describe_vectors(
+        *write_training_features(fill_cores(data["drugs_train"]), data.lookups, root)
+    )
 
 
 def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,16 @@ def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data, root = DataFolder(spark, data_dir), scratch_dir(spark, "features")
     featurizer = Featurizer.fit(data.stored_training(DRUG_SPEC.inputs), DRUG_SPEC)
     features_save(spark, featurizer, DateOptions(), root)
-    return describe_vectors(*write_scoring_features(fill_cores(data["drugs_test"]), data.lookups, root))
+    return describe_vectors(
+        *write_scoring_features(fill_cores(data["drugs_test"]), data.lookups, root)
+    )
+
+
+def expand_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input of the drugs to price as plain columns, for tools without vectors."""
+    data = DataFolder(spark, data_dir)
+    featurizer = Featurizer.fit(data.stored_training(DRUG_SPEC.inputs), DRUG_SPEC)
+    return featurizer.expand(featurizer.transform(data.scoring, [DRUG_ID]))
 
 
 def fitted_state_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +81,9 @@ def fitted_state_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "features")
     rows = DataFolder(spark, data_dir).stored_training([DRUG_ID, *DRUG_SPEC.inputs])
     versions = {"latest": rows.where(holdout_split(rows, DRUG_ID) == TRAIN), "v2": rows}
-    fitted = run_together(spark, [partial(Featurizer.fit, part, DRUG_SPEC) for part in versions.values()])
+    fitted = run_together(
+        spark, [partial(Featurizer.fit, part, DRUG_SPEC) for part in versions.values()]
+    )
     for version, featurizer in zip(versions, fitted, strict=True):
         features_save(spark, featurizer, DateOptions(), root, version)
 

@@ -12,6 +12,7 @@ from pricewright.drugs import CATEGORIES, DRUG_SPEC
 from pricewright.features.components import TextComponents, pca_fit
 from pricewright.features.tfidf import corpus_of, count_documents, tfidf_fit
 from pricewright.operators.categories import category_counts, category_dictionary
+from pricewright.operators.skew import fill_cores
 from pricewright.plans.csv_inputs import CsvInputs
 from pricewright.plans.prepare import Lookups, scoring_rows, training_rows
 from pricewright.session import run_together
@@ -38,11 +39,11 @@ class DataFolder:
 
     @cached_property
     def training(self) -> DataFrame:
-        return training_rows(self["drugs_train"], self.lookups)
+        return training_rows(fill_cores(self["drugs_train"]), self.lookups)
 
     @cached_property
     def scoring(self) -> DataFrame:
-        return scoring_rows(self["drugs_test"], self.lookups)
+        return scoring_rows(fill_cores(self["drugs_test"]), self.lookups)
 
     @cached_property
     def training_texts(self) -> DataFrame:
@@ -70,7 +71,7 @@ class DataFolder:
     def export_csv(self, name: str) -> str:
         """Copy a table to headed CSV files and return their folder."""
         path = f"{scratch_dir(self.spark, 'export')}/{name}.csv"
-        write_csv(self[name], path)
+        write_csv(fill_cores(self[name]), path)
         return path
 
     def csv_inputs(self, drugs: str) -> CsvInputs:

@@ -44,9 +44,13 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's reimbursement rate as a fraction, or the reason that it has none."""
-    status = F.when(F.isnull("raw_rate"), "missing").when(F.isnull("rate"), "unparsable").otherwise("ok")
+    status = (
+        F.when(F.isnull("raw_rate"), "missing").when(F.isnull("rate"), "unparsable").otherwise("ok")
+    )
     drugs = DataFolder(spark, data_dir)["drugs_train"]
-    rates = drugs.select(DRUG_ID, F.col(RATE).alias("raw_rate"), functions.parse_percent(RATE).alias("rate"))
+    rates = drugs.select(
+        DRUG_ID, F.col(RATE).alias("raw_rate"), functions.parse_percent(RATE).alias("rate")
+    )
     return rates.withColumn("status", status)
 
 
@@ -54,7 +58,9 @@ def marketing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's two dates and its ages in weeks, with both forms of the marketing cycle."""
     dated = prepare.with_cycles(DataFolder(spark, data_dir)["drugs_train"], DateOptions())
     elapsed = functions.marketing_cycle("declared_on", "authorized_on", CycleMode.ELAPSED)
-    return dated.select(DRUG_ID, "declared_on", "authorized_on", *CYCLES, elapsed.alias("elapsed_cycle"))
+    return dated.select(
+        DRUG_ID, "declared_on", "authorized_on", *CYCLES, elapsed.alias("elapsed_cycle")
+    )
 
 
 def dedup_packaging(spark: SparkSession, data_dir: str) -> DataFrame:

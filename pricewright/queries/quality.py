@@ -34,6 +34,11 @@ def packaging_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.packaging_conflicts(data["drugs_train"], data["drugs_test"], packs)
 
 
+def conflicting_drug_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced drugs that were corrected without removing the old row, and what changed."""
+    return audit.conflicting_drug_rows(DataFolder(spark, data_dir)["drugs_train"])
+
+
 def unmatched_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptions that training drops and scoring guesses for, with any near miss."""
     data = DataFolder(spark, data_dir)
@@ -61,12 +66,16 @@ def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values that scoring masks. Many of them call for retraining."""
     data = DataFolder(spark, data_dir)
-    scoring, dictionary = run_together(spark, [lambda: data.stored_scoring([DRUG_ID, *CATEGORIES]), data.fit_dictionary])
+    scoring, dictionary = run_together(
+        spark, [lambda: data.stored_scoring([DRUG_ID, *CATEGORIES]), data.fit_dictionary]
+    )
     return monitor.unseen_categories(scoring, dictionary, DRUG_SPEC)
 
 
 def unseen_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredient and company words that scoring ignores because training never saw them."""
     data = DataFolder(spark, data_dir)
-    scoring, vocabulary = run_together(spark, [lambda: data.stored_scoring([DRUG_ID, *DRUG_SPEC.texts]), data.fit_vocabulary])
+    scoring, vocabulary = run_together(
+        spark, [lambda: data.stored_scoring([DRUG_ID, *DRUG_SPEC.texts]), data.fit_vocabulary]
+    )
     return monitor.unseen_terms(scoring, vocabulary, DRUG_SPEC)

@@ -9,9 +9,8 @@ from pricewright.drugs import DRUG_ID, DRUG_SPEC
 from pricewright.models.boosting import gbt_fit
 from pricewright.models.price_model import DEFAULT_VERSION, PriceModel, model_load, model_save
 from pricewright.operators.joins import balanced_join
-from pricewright.operators.skew import fill_cores
+from pricewright.plans import score
 from pricewright.plans.evaluate import evaluate_model
-from pricewright.plans.score import run_scoring
 from pricewright.plans.train import Experiment, experiment
 from pricewright.plans.upsert import DeliveredDrugs, PriceList
 from pricewright.queries.budgets import QUICK_FIT
@@ -24,19 +23,30 @@ from pricewright.workspace import materialize, scratch_dir
 def score_price_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scoring job on CSV files: the rows of the submission that it writes."""
     data, output_dir = DataFolder(spark, data_dir), scratch_dir(spark, "submissions")
-    model_dir, inputs = run_together(spark, [partial(save_quick_model, data), partial(data.csv_inputs, "drugs_test")])
-    run_scoring(spark, inputs, model_dir, output_dir)
+    model_dir, inputs = run_together(
+        spark, [partial(save_quick_model, data), partial(data.csv_inputs, "drugs_test")]
+    )
+    score.run_scoring(spark, inputs, model_dir, output_dir)
     return read_submission(spark, DRUG_SPEC, output_dir, DEFAULT_VERSION)
 
 
+def price_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A single price for each drug, where a submission has one for each pack and ingredient."""
+    data = DataFolder(spark, data_dir)
+    model = model_load(spark, save_quick_model(data))
+    return score.price_per_drug(score.price_drugs(data["drugs_test"], data.lookups, model))
+
+
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a model before saving, after loading, and of another version saved later."""
     data, root = DataFolder(spark, data_dir), scratch_dir(spark, "models")
     settings = {"latest": QUICK_FIT, "v2": replace(QUICK_FIT, max_depth=3, n_estimators=5)}
     with experiment(data.training, DRUG_SPEC) as trained:
-        boosters = run_together(spark, [partial(gbt_fit, trained.vectors, params) for params in settings.values()])
+        boosters = run_together(
+            spark, [partial(gbt_fit, trained.vectors, params) for params in settings.values()]
+        )
     models = [PriceModel(trained.featurizer, booster) for booster in boosters]
-    rows = fill_cores(data.stored_scoring([DRUG_ID, *DRUG_SPEC.inputs]))
+    rows = data.stored_scoring([DRUG_ID, *DRUG_SPEC.inputs])
     rows = materialize(models[0].predict(rows, rows.columns, "before_save"), "predictions")
     for version, model in zip(settings, models, strict=True):
         model_save(spark, model, root, version)
@@ -59,8 +69,15 @@ def upsert_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored price list after only the newly delivered drugs were priced and merged into it."""
     data = DataFolder(spark, data_dir)
     delivered = DeliveredDrugs(spark, scratch_dir(spark, "delivered-drugs"))
-    root, _ = run_together(spark, [partial(save_quick_model, data), partial(delivered.merge, data["drug_deliveries"])])
-    prices = PriceList(spark, scratch_dir(spark, "price-list"), model_load(spark, root), data.lookups.materialized())
+    root, _ = run_together(
+        spark, [partial(save_quick_model, data), partial(delivered.merge, data["drug_deliveries"])]
+    )
+    prices = PriceList(
+        spark,
+        scratch_dir(spark, "price-list"),
+        model_load(spark, root),
+        data.lookups.materialized(),
+    )
     prices.start(data["drugs_test"])
     prices.merge(delivered.read())
     return prices.read()

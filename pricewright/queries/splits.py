@@ -45,7 +45,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mape_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's unguarded percentage error, on log price and in price units."""
-    scales = {"log_price": (LABEL, PREDICTION), "price": (PRICE, functions.exp_prediction(PREDICTION))}
+    scales = {
+        "log_price": (LABEL, PREDICTION),
+        "price": (PRICE, functions.exp_prediction(PREDICTION)),
+    }
     errors = [
         F.struct(
             F.lit(scale).alias("metric_scale"),
@@ -55,7 +58,11 @@ def mape_percent(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for scale, (actual, predicted) in scales.items()
     ]
-    return _baseline_holdout(spark, data_dir).agg(F.array(*errors).alias("scales")).select(F.inline("scales"))
+    return (
+        _baseline_holdout(spark, data_dir)
+        .agg(F.array(*errors).alias("scales"))
+        .select(F.inline("scales"))
+    )
 
 
 def best_fold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ SELECT *, count(*) AS n_copies
 FROM (
   SELECT
     normalized AS lower_description,
-    if(isnan(COLUMNS('^(?:label|count)_.*')), NULL, COLUMNS('^(?:label|count)_.*')) AS "\0"
+    -- NaN is matched as text: DuckDB's numeric tests can miss it in a Parquet column.
+    nullif(COLUMNS('^(?:label|count)_.*')::VARCHAR, 'nan')::DOUBLE AS "\0"
   FROM packaging
   LEFT JOIN normal_forms ON raw_text = description
 )

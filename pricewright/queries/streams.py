@@ -30,7 +30,9 @@ def stream_score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every delivered record, from a saved model, as the files arrive."""
     data, prices = DataFolder(spark, data_dir), _new_table(spark, "prices")
     model = model_load(spark, save_quick_model(data))
-    job = ScoreDeliveries(model, data.lookups.materialized(), prices, _new_table(spark, "quarantine"))
+    job = ScoreDeliveries(
+        model, data.lookups.materialized(), prices, _new_table(spark, "quarantine")
+    )
     backfill(data["drug_deliveries"], job)
     return prices.read()
 

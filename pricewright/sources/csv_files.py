@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import quoted
 from pricewright.operators.statistics import describe_columns
 from pricewright.sources.csv_syntax import is_number, null_if_missing, split_fields
 from pricewright.spec import require_columns
@@ -53,8 +54,10 @@ def csv_scan(
             found.column_name: "double" if found.inferred_type == "number" else "string"
             for found in infer_types(texts).collect()
         }
-    typed = texts.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in types.items()))
-    return CsvScan(typed, rejected)
+    casts = (
+        f"try_cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()
+    )
+    return CsvScan(texts.selectExpr(*casts), rejected)
 
 
 def scan_texts(
@@ -77,7 +80,9 @@ def scan_texts(
     records = materialize(records, "csv")
     too_long = F.isnotnull(_MISFIT) & (F.size(split_fields(_MISFIT)) > len(header.columns))
     return CsvScan(
-        records.where(~too_long).select(*(null_if_missing(name).alias(name) for name in names)),
+        records.where(~too_long).selectExpr(
+            *(f"{null_if_missing(name)} AS {name}" for name in map(quoted, names))
+        ),
         records.where(too_long).select(
             F.lit(path).alias("source"),
             F.lit("too_many_fields").alias("reason"),
@@ -91,14 +96,11 @@ def infer_types(texts: DataFrame) -> DataFrame:
     return describe_columns(
         texts,
         texts.columns,
-        lambda text: {
-            "inferred_type": F.when(F.count(text) == 0, "empty")
-            .when(F.bool_and(is_number(text)), "number")
-            .otherwise("text"),
-            "n_rows": F.count("*"),
-            "n_missing": F.count("*") - F.count(text),
-        },
         label="column_name",
+        inferred_type=f"CASE bool_and({is_number('{0}')}) "
+        "WHEN true THEN 'number' WHEN false THEN 'text' ELSE 'empty' END",
+        n_rows="count(*)",
+        n_missing="count(*) - count({0})",
     )
 
 

@@ -7,7 +7,7 @@ hold commas, line breaks and doubled quotes. Backslashes are ordinary characters
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import ColumnOrName, as_column
+from pricewright.functions.columns import ColumnOrName
 
 # The spellings of a missing value that spreadsheets, databases and C runtimes export.
 MISSING_MARKERS = (
@@ -36,7 +36,7 @@ MISSING_MARKERS = (
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\x{feff}"
 _NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))\z"
 
 
@@ -57,12 +57,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def null_if_missing(text: ColumnOrName) -> Column:
-    """Null for a missing marker; any other text stays as it is, untrimmed."""
-    text = as_column(text)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def null_if_missing(text_sql: str) -> str:
+    """SQL that gives null for a missing marker; any other text stays as it is, untrimmed."""
+    return f"if({text_sql} IN {MISSING_MARKERS}, NULL, {text_sql})"
 
 
-def is_number(text: ColumnOrName) -> Column:
-    """Whether the text is a decimal number or an infinity."""
-    return as_column(text).rlike(_NUMBER)
+def is_number(text_sql: str) -> str:
+    """SQL that tests whether the text is a decimal number or an infinity."""
+    return f"{text_sql} RLIKE r'{_NUMBER}'"

@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import quoted
 from pricewright.sources.csv_files import CsvScan
 from pricewright.sources.csv_syntax import null_if_missing, split_fields, split_records, unquote
 
@@ -33,20 +34,30 @@ def scan_deliveries(deliveries: DataFrame, columns: Collection[str]) -> CsvScan:
     pieces = F.when(usable, F.col("records")).otherwise(F.array(CSV_TEXT))
     records = (
         files.withColumns({"width": F.size("header"), "positions": positions.cast("array<int>")})
-        .select(DELIVERY_ID, SENT_AT, "status", "width", "positions", F.explode(pieces).alias("record"))
+        .select(
+            DELIVERY_ID, SENT_AT, "status", "width", "positions", F.explode(pieces).alias("record")
+        )
+        # Behind a generator, later filters reuse the fields instead of splitting the record again.
         .withColumn("fields", F.explode(F.array(F.when(usable, split_fields("record")))))
         .withColumn(
             "reason",
-            F.when(~usable, F.col("status")).when(F.size("fields") > F.col("width"), "too_many_fields"),
+            F.when(~usable, F.col("status")).when(
+                F.size("fields") > F.col("width"), "too_many_fields"
+            ),
         )
     )
-    values = F.transform("positions", lambda position: F.get("fields", position))
+    values = F.transform("positions", lambda position: unquote(F.get("fields", position)))
+    bound = (
+        f"{null_if_missing(f'values[{at}]')} AS {quoted(name)}" for at, name in enumerate(columns)
+    )
     accepted = (
         records.where(F.isnull("reason"))
-        .withColumn("values", F.transform(F.transform(values, unquote), null_if_missing))
-        .select(DELIVERY_ID, SENT_AT, *(F.get("values", at).alias(name) for at, name in enumerate(columns)))
+        .withColumn("values", values)
+        .selectExpr(DELIVERY_ID, SENT_AT, *bound)
+    )
+    return CsvScan(
+        accepted, records.where(F.isnotnull("reason")).select(DELIVERY_ID, "reason", "record")
     )
-    return CsvScan(accepted, records.where(F.isnotnull("reason")).select(DELIVERY_ID, "reason", "record"))
 
 
 def check_deliveries(deliveries: DataFrame, columns: Collection[str]) -> DataFrame:

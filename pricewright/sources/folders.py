@@ -51,13 +51,6 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._file_system.deleteOnExit(self._location)
-
     def move_to(self, target: Folder) -> None:
         """Give this entry a new path that nothing else holds."""
         if target.exists():
@@ -81,3 +74,18 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``, removed at the latest when the application ends.
+
+    These are the only folders that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)

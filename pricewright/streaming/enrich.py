@@ -31,7 +31,7 @@ class PrepareDrugs:
 
 @dataclass(frozen=True)
 class ScoreDeliveries:
-    """Appends the prices of delivered drugs to ``prices``, and what is rejected to ``quarantine``."""
+    """Appends the prices of delivered drugs to ``prices``, and rejects to ``quarantine``."""
 
     model: PriceModel
     lookups: Lookups
@@ -56,4 +56,7 @@ class CollectPacks:
     def __call__(self, packaging: DataFrame, batch_id: int) -> None:
         if not self.packs.has_batch(batch_id):
             arrived = dedup_packaging(packaging).drop("n_copies")
-            self.packs.add(rows_not_in(arrived, self.packs.read()) if self.packs.exists() else arrived, batch_id)
+            self.packs.add(
+                rows_not_in(arrived, self.packs.read()) if self.packs.exists() else arrived,
+                batch_id,
+            )

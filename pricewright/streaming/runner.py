@@ -25,7 +25,9 @@ def read_inbox(
     return reader.parquet(path)
 
 
-def start(stream: DataFrame, handler: BatchHandler, progress_dir: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, handler: BatchHandler, progress_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Go on from the progress saved in ``progress_dir``, which belongs with the handler's tables.
 
     The query looks for new rows at the interval ``every``, such as ``"5 minutes"``. Without one
@@ -37,7 +39,7 @@ def start(stream: DataFrame, handler: BatchHandler, progress_dir: str, every: st
 
 
 def backfill(table: DataFrame, handler: BatchHandler, batches: int = 3) -> None:
-    """Stream all rows of ``table`` through ``handler``, stopping and restarting after each batch."""
+    """Stream all of ``table`` through ``handler``, stopping and restarting after each batch."""
     spark = table.sparkSession
     work = Folder(spark, scratch_dir(spark, "backfill"))
     waiting, inbox = work / "waiting", work / "inbox"

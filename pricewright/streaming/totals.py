@@ -43,18 +43,20 @@ class RunningState:
         if self.totals.has_batch(batch_id):
             return
         rows = materialize(training_rows(drugs, self.lookups, self.dates).select(*DRUG_SPEC.inputs))
-        numbers = describe_columns(
-            rows, DRUG_SPEC.numeric, lambda value: {"n": F.count(value), "total": F.sum(value)}
-        )
+        numbers = describe_columns(rows, DRUG_SPEC.numeric, n="count({0})", total="sum({0})")
         terms = term_frequencies(corpus_of(rows, DRUG_SPEC.texts))
         blank, zero = F.lit(""), F.lit(0.0)
         parts = [
             rows.select(F.lit("rows"), blank, blank, F.count("*"), zero),
             numbers.select(F.lit("number"), "feature_name", blank, "n", "total"),
-            category_counts(rows, CATEGORIES).select(F.lit("category"), *CATEGORY_KEY, "n_rows", zero),
+            category_counts(rows, CATEGORIES).select(
+                F.lit("category"), *CATEGORY_KEY, "n_rows", zero
+            ),
             terms.select(F.lit("term"), "text_column", "term", "doc_freq", zero),
         ]
-        arrived = union_all(part.toDF("kind", "column_name", "entry", "n", "total") for part in parts)
+        arrived = union_all(
+            part.toDF("kind", "column_name", "entry", "n", "total") for part in parts
+        )
         _accumulate(self.totals, arrived, ["kind", "column_name", "entry"], batch_id)
 
     def read(self) -> DataFrame:
@@ -71,7 +73,11 @@ class RunningState:
             of_kind("number", "feature_name", "entry", "n").withColumn("mean_value", mean),
             column_modes(counts, CATEGORIES),
             category_dictionary(counts, CATEGORIES),
-            [of_kind("term", "text_column", "term", "doc_freq").withColumn("idf", idf(n_documents))],
+            [
+                of_kind("term", "text_column", "term", "doc_freq").withColumn(
+                    "idf", idf(n_documents)
+                )
+            ],
         )
 
 

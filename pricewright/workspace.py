@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.sources.folders import Folder
+from pricewright.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,9 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder on shared storage that lasts until the application ends."""
-    folder = Folder(spark, checkpoint_root(spark)) / f"pricewright-{label}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -48,3 +45,28 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     columns, and tells the planner its real size.
     """
     return write_table(rows, f"{scratch_dir(rows.sparkSession, label)}/table")
+
+
+class RollingCheckpoint:
+    """Cuts the lineage of an iterative job, keeping only its newest table on storage."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._newest: TemporaryFolder | None = None
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return a scan of them. The table of the previous cut is removed."""
+        folder = _new_folder(rows.sparkSession, self._label)
+        written = write_table(rows, f"{folder.path}/table")
+        self.close()
+        self._newest = folder
+        return written
+
+    def close(self) -> None:
+        if self._newest is not None:
+            self._newest.remove()
+            self._newest = None
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, checkpoint_root(spark), f"pricewright-{label}")

@@ -7,9 +7,11 @@ import os
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.queries.sql import statements
 from pricewright.session import build_session
 
 
@@ -41,6 +43,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def expected_rows(query: str, folder: str) -> pd.DataFrame:
+    """What the SQL statement of a query returns."""
+    return run_sql(statements()[query], folder).to_pandas()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that tiny floating-point differences do not change."""
     if isinstance(table, DataFrame):
@@ -48,13 +55,17 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
-    """Both hold the same rows equally often, in any order. Doubles may differ in the ninth digit."""
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]
+) -> None:
+    """Both hold the same rows equally often, in any order. Doubles agree to nine digits."""
     found = rows_of(actual)
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]}"
     for left, right in zip(found, wanted):
-        assert left == right or all(_close(*pair) for pair in zip(left, right, strict=True)), (left, right)
+        assert left == right or all(
+            _close(*pair) for pair in zip(left, right, strict=True)
+        ), (left, right)
 
 
 def final_plan(table: DataFrame) -> str:
@@ -65,10 +76,14 @@ def final_plan(table: DataFrame) -> str:
 
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [
+        f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value) for value in row
+    ]
 
 
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(left) and math.isnan(right)
+        return math.isclose(
+            left, right, rel_tol=1e-9, abs_tol=1e-12
+        ) or math.isnan(left) and math.isnan(right)
     return left == right
