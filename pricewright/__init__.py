@@ -11,6 +11,7 @@ from pricewright.plans.csv_inputs import CsvInputs
 from pricewright.plans.score import run_scoring
 from pricewright.plans.train import TrainingOptions, labelled_rows, run_training, train_model
 from pricewright.session import build_session
+from pricewright.sources.run_reports import RunReports
 from pricewright.spec import FeatureSpec
 
 __all__ = [
@@ -22,6 +23,7 @@ __all__ = [
     "FeatureSpec",
     "Featurizer",
     "PriceModel",
+    "RunReports",
     "SearchOptions",
     "TextOptions",
     "TrainingOptions",

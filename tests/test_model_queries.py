@@ -75,7 +75,7 @@ def test_train_without_leakage(run, training_rows, holdout):
     rows = run(training.train_without_leakage)
     assert ids(rows) == ids(holdout)
     assert set(rows.n_fit_rows) == {len(training_rows) - len(holdout)}
-    elapsed = training_rows.marketing_declaration_cycle - training_rows.marketing_authorization_cycle
+    elapsed = training_rows.eval("marketing_declaration_cycle - marketing_authorization_cycle")
     filled = elapsed[holdout.index].fillna(elapsed.drop(holdout.index).mean())
     np.testing.assert_allclose(sorted(rows.marketing_cycle), sorted(filled))
     assert 0.3 < rows.r2[0] == pytest.approx(errors_of(rows)["r2"])
