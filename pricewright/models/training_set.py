@@ -41,7 +41,7 @@ def training_set(
     )
     pieces = profile.pieces(partitions)
     placed = (
-        rows.withColumn("_piece", F.lit(0) if pieces is None else salt(pieces))
+        rows.withColumn("_piece", F.lit(0) if pieces is None else salt(rows, pieces))
         .repartition(partitions, spec.id_column, "_piece")
         .sortWithinPartitions(F.xxhash64(spec.id_column, *spec.inputs, LABEL))
     )

@@ -24,10 +24,18 @@ def dedup_subset(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
 
 
 def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of the distinct ``rows`` that the much larger, also distinct ``stored`` lacks.
+    """The distinct ``rows`` that the much larger table ``stored`` lacks.
 
-    ``stored`` is first narrowed to its matches, so it is scanned but not shuffled as long as
-    ``rows`` is small enough for Spark to broadcast.
+    ``stored`` is first narrowed by row hash, so it is scanned but not shuffled as long as Spark
+    can broadcast eight bytes for each of ``rows``. Whole rows then decide.
     """
-    fresh, known = (side.select(F.struct(*rows.columns).alias("row")) for side in (rows, stored))
-    return fresh.join(known.join(fresh, "row", "left_semi"), "row", "left_anti").select("row.*")
+    fingerprint = F.xxhash64(*rows.columns).alias("_fingerprint")
+    wanted = rows.select(fingerprint).distinct()
+    candidates = stored.select("*", fingerprint).join(wanted, "_fingerprint", "left_semi")
+    return (
+        rows.unionByName(candidates, allowMissingColumns=True)
+        .groupBy(*rows.columns)
+        .agg(F.count("_fingerprint").alias("_n_stored"))
+        .where(F.col("_n_stored") == 0)
+        .drop("_n_stored")
+    )

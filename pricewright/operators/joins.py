@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import normalize_text
@@ -25,37 +25,34 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     left_like: DataFrame | None = None,
+    many_partners: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, without sending a hot key to a single task.
 
-    A right side that is small enough is broadcast, and skew then does not matter. Otherwise
-    the rows of each hot key are cut into pieces, and its partners are copied to every piece. An
-    inner join does this for both sides. Where ``left`` is costly to compute twice, ``left_like``
-    names a cheaper table whose keys are distributed alike.
+    A right side that is small enough is broadcast, and skew then does not matter. Otherwise the
+    left rows of each hot key are cut into pieces, and their partners are copied to every piece.
+    With ``many_partners``, an inner join does the same for keys that are hot on the right. Where
+    ``left`` is costly to compute twice, ``left_like`` is a cheaper table with similar keys.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"the join type must be one of {_JOIN_TYPES}, not {how!r}")
+    if how not in _JOIN_TYPES or (many_partners and how != "inner"):
+        raise ValueError(f"a {how} join cannot be balanced in this way")
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
 
     partitions = shuffle_partitions(left)
     left_pieces = KeyProfile.of(left if left_like is None else left_like, keys).pieces(partitions)
-    right_pieces = KeyProfile.of(right, keys).pieces(partitions) if how == "inner" else None
-    salts = []
-    if left_pieces is not None:
-        salts.append("_left_piece")
-        left, right = _cut(left, right, left_pieces, salts[-1])
-    if right_pieces is not None:
-        salts.append("_right_piece")
-        right, left = _cut(right, left, right_pieces, salts[-1])
-    return left.join(right, [*keys, *salts], how).drop(*salts)
-
-
-def _cut(
-    skewed: DataFrame, partners: DataFrame, pieces: Column, name: str
-) -> tuple[DataFrame, DataFrame]:
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return skewed.withColumn(name, salt(pieces)), partners.withColumn(name, every_piece)
+    right_pieces = KeyProfile.of(right, keys).pieces(partitions) if many_partners else None
+    sides = [left, right]
+    cuts = {
+        at: pieces for at, pieces in enumerate([left_pieces, right_pieces]) if pieces is not None
+    }
+    salts = {at: f"_piece_{at}" for at in cuts}
+    for at, pieces in cuts.items():
+        sides[at] = sides[at].withColumn(salts[at], salt(sides[at], pieces))
+    for at, pieces in cuts.items():
+        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+        sides[1 - at] = sides[1 - at].withColumn(salts[at], every_piece)
+    return sides[0].join(sides[1], [*keys, *salts.values()], how).drop(*salts.values())
 
 
 def with_text_key(rows: DataFrame, text_column: str, key: str) -> DataFrame:
@@ -73,3 +70,10 @@ def join_text_inner(left: DataFrame, right: DataFrame, text_column: str, key: st
 def join_text_left(left: DataFrame, right: DataFrame, text_column: str, key: str) -> DataFrame:
     """As ``join_text_inner``, keeping rows whose text is null or has no partner."""
     return balanced_join(left.withColumn(key, normalize_text(text_column)), right, [key], "left")
+
+
+def join_key_inner(
+    left: DataFrame, right: DataFrame, key: str, left_like: DataFrame | None = None
+) -> DataFrame:
+    """Match an exact key that may repeat, and be hot, on either side."""
+    return balanced_join(left, right, [key], left_like=left_like, many_partners=True)

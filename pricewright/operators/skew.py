@@ -47,13 +47,26 @@ class KeyProfile:
         return F.coalesce(F.try_element_at(lookup, F.xxhash64(*self.keys)), F.lit(1))
 
 
-def salt(pieces: Column) -> Column:
-    """The piece of its key that a row goes to.
+def salt(rows: DataFrame, pieces: Column) -> Column:
+    """The piece of its key that each of ``rows`` goes to.
 
-    It follows the row's input partition. Unlike a hash of the row, that separates identical
-    copies; unlike a random number, it comes out the same when a lost task is run again.
+    It follows where a row is, not what it holds, and so separates identical copies. It must also
+    come out the same when a lost task is run again. A file scan repeats its rows in order, so
+    they are dealt out in turn; after a shuffle only a row's partition is repeatable.
     """
-    return F.pmod(F.spark_partition_id(), pieces)
+    place = F.monotonically_increasing_id() if _is_file_scan(rows) else F.spark_partition_id()
+    return F.pmod(place, pieces).cast("int")
+
+
+def _is_file_scan(rows: DataFrame) -> bool:
+    step = _plan(rows)
+    while step.nodeName() in ("Project", "Filter", "Generate"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and bool(rows.inputFiles())
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -62,7 +75,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's size for ``rows``. For a scan, that follows the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(_plan(rows).stats().sizeInBytes()))
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:

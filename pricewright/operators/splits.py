@@ -81,12 +81,9 @@ class _ShuffledKeys:
         """Name consecutive runs of ``sizes`` keys; the last name goes to the remaining keys."""
         ends = list(accumulate(sizes))
         last_places = self._places_at({end - 1 for end in ends if end > 0})
-        within = [
-            F.when(self._place <= last_places[end - 1], name)
-            for name, end in zip(names, ends)
-            if end > 0
-        ]
-        return F.coalesce(*within, F.lit(names[-1]))
+        # Unlike branches of a CASE, the terms of a sum share one computation of the digest.
+        cuts_passed = sum((self._place > last_places.get(end - 1, "")).cast("int") for end in ends)
+        return F.lit(list(names))[cuts_passed]
 
     def _places_at(self, ranks: set[int]) -> dict[int, str]:
         """Select by radix: each pass splits only the buckets that hold a wanted rank."""

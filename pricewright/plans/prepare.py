@@ -28,7 +28,7 @@ from pricewright.functions import (
 )
 from pricewright.operators.dedup import dedup_subset
 from pricewright.operators.joins import (
-    balanced_join,
+    join_key_inner,
     join_text_inner,
     join_text_left,
     with_text_key,
@@ -92,7 +92,7 @@ def training_rows(
     require_columns(drugs, schema.PRICED_COLUMNS, "drugs")
     priced = drugs.select(*schema.PRICED_COLUMNS).where(is_usable_price(PRICE))
     packed = join_text_inner(_derive(priced, dates), lookups.packs, DESCRIPTION, PACK_KEY)
-    joined = balanced_join(packed, lookups.ingredients, [DRUG_ID], left_like=drugs)
+    joined = join_key_inner(packed, lookups.ingredients, DRUG_ID, left_like=drugs)
     return joined.select(
         DRUG_ID, PACK_KEY, *DRUG_SPEC.inputs, PRICE, log_target(PRICE).alias(LABEL)
     )
@@ -109,7 +109,7 @@ def scoring_rows(
     unpriced = drugs.select(*schema.UNPRICED_COLUMNS, *keep)
     packs = lookups.packs.withColumn(HAS_PACKAGING, F.lit(True))
     packed = join_text_left(_derive(unpriced, dates), packs, DESCRIPTION, PACK_KEY)
-    joined = balanced_join(packed, lookups.ingredients, [DRUG_ID], left_like=drugs)
+    joined = join_key_inner(packed, lookups.ingredients, DRUG_ID, left_like=drugs)
     has_packaging = F.isnotnull(HAS_PACKAGING).alias(HAS_PACKAGING)
     return joined.select(DRUG_ID, PACK_KEY, has_packaging, *DRUG_SPEC.inputs, *keep)
 

@@ -34,27 +34,28 @@ MISSING_MARKERS = (
 
 # Every repetition is possessive, so long fields neither backtrack nor exhaust the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
-_BYTE_ORDER_MARK = r"\A\x{feff}"
+_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+# Ordinary text, a quoted part at the start of a field, a stray quote, or a CR that ends no line.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _NUMBER = r"\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))\z"
 
 
 def split_records(file_text: ColumnOrName) -> Column:
     """The lines of a whole file, header first, without empty lines or a byte-order mark."""
-    text = F.regexp_replace(F.coalesce(file_text, F.lit("")), _BYTE_ORDER_MARK, "")
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    text = F.ltrim(F.coalesce(file_text, F.lit("")), F.lit("\N{BYTE ORDER MARK}"))
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def unquote(field_sql: str) -> str:
+    """SQL that gives the text a field stands for."""
+    inner = f"substr({field_sql}, 2, length({field_sql}) - 2)"
+    is_quoted = f"""startswith({field_sql}, '"') AND endswith({field_sql}, '"')"""
+    return f"""if({is_quoted}, replace({inner}, '""', '"'), {field_sql})"""
 
 
 def null_if_missing(text_sql: str) -> str:

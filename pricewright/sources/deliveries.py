@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import quoted
+from pricewright.functions.columns import constant, quoted
 from pricewright.sources.csv_files import CsvScan
 from pricewright.sources.csv_syntax import null_if_missing, split_fields, split_records, unquote
 
@@ -27,37 +27,17 @@ def scan_deliveries(deliveries: DataFrame, columns: Collection[str]) -> CsvScan:
     records end in nulls. Empty files, files that lack a column and records that are longer than
     their header are rejected.
     """
-    files = _read_headers(deliveries, columns)
-    usable = F.col("status") == "ok"
-    positions = F.transform(_names(columns), lambda name: F.array_position("header", name) - 1)
-    # A rejected file passes through as a single record, so that one scan finds all rejects.
-    pieces = F.when(usable, F.col("records")).otherwise(F.array(CSV_TEXT))
-    records = (
-        files.withColumns({"width": F.size("header"), "positions": positions.cast("array<int>")})
-        .select(
-            DELIVERY_ID, SENT_AT, "status", "width", "positions", F.explode(pieces).alias("record")
-        )
-        # Behind a generator, later filters reuse the fields instead of splitting the record again.
-        .withColumn("fields", F.explode(F.array(F.when(usable, split_fields("record")))))
-        .withColumn(
-            "reason",
-            F.when(~usable, F.col("status")).when(
-                F.size("fields") > F.col("width"), "too_many_fields"
-            ),
-        )
-    )
-    values = F.transform("positions", lambda position: unquote(F.get("fields", position)))
-    bound = (
-        f"{null_if_missing(f'values[{at}]')} AS {quoted(name)}" for at, name in enumerate(columns)
-    )
-    accepted = (
-        records.where(F.isnull("reason"))
-        .withColumn("values", values)
-        .selectExpr(DELIVERY_ID, SENT_AT, *bound)
-    )
-    return CsvScan(
-        accepted, records.where(F.isnotnull("reason")).select(DELIVERY_ID, "reason", "record")
+    records = _read_records(_read_headers(deliveries, columns), columns)
+    names = list(map(quoted, columns))
+    rows = records.where(F.isnull("reason")).selectExpr(
+        DELIVERY_ID,
+        SENT_AT,
+        *(f"try_element_at(fields, positions[{at}]) AS {name}" for at, name in enumerate(names)),
     )
+    for step in (unquote, null_if_missing):
+        rows = rows.selectExpr(DELIVERY_ID, SENT_AT, *(f"{step(name)} AS {name}" for name in names))
+    rejected = records.where(F.isnotnull("reason")).select(DELIVERY_ID, "reason", "record")
+    return CsvScan(rows, rejected)
 
 
 def check_deliveries(deliveries: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -84,12 +64,12 @@ def check_deliveries(deliveries: DataFrame, columns: Collection[str]) -> DataFra
 
 
 def _names(columns: Collection[str]) -> Column:
-    return F.lit(list(columns))
+    return constant(list(columns), "array<string>")
 
 
 def _read_headers(deliveries: DataFrame, columns: Collection[str]) -> DataFrame:
     """Add each file's ``header`` names, its unsplit ``records`` and its ``status``."""
-    header = F.transform(split_fields(F.get("lines", 0)), unquote)
+    header = F.expr(f"coalesce(transform(titles, title -> {unquote('title')}), array())")
     status = (
         F.when(F.size("header") == 0, "empty")
         .when(F.size(F.array_except(_names(columns), "header")) > 0, "missing_columns")
@@ -97,7 +77,24 @@ def _read_headers(deliveries: DataFrame, columns: Collection[str]) -> DataFrame:
     )
     return (
         deliveries.withColumn("lines", split_records(CSV_TEXT))
-        .withColumn("header", F.coalesce(header, F.array().cast("array<string>")))
-        .withColumn("records", F.slice("lines", 2, F.size("lines")))
+        .withColumn("titles", split_fields(F.get("lines", 0)))
+        .withColumns({"header": header, "records": F.slice("lines", 2, F.size("lines"))})
         .withColumn("status", status)
     )
+
+
+def _read_records(files: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Each ``record`` with its ``fields``, the columns' ``positions`` and any ``reason`` to reject.
+
+    An unusable file passes through whole, as a single record, so that one scan finds all rejects.
+    """
+    usable = F.col("status") == "ok"
+    positions = F.transform(_names(columns), lambda name: F.array_position("header", name))
+    too_long = F.size("fields") > F.col("width")
+    return (
+        files.withColumns({"width": F.size("header"), "positions": positions.cast("array<int>")})
+        .withColumn("record", F.explode(F.coalesce(F.when(~usable, F.array(CSV_TEXT)), "records")))
+        # Behind a generator, later filters reuse the fields instead of splitting the record again.
+        .withColumn("fields", F.explode(F.array(F.when(usable, split_fields("record")))))
+        .withColumn("reason", F.when(~usable, F.col("status")).when(too_long, "too_many_fields"))
+    )

@@ -1,9 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators.joins import balanced_join, join_text_inner, join_text_left
+from pricewright.operators.joins import (
+    balanced_join,
+    join_key_inner,
+    join_text_inner,
+    join_text_left,
+)
 from pricewright.operators.skew import KeyProfile
 from pricewright.sources.tables import small_table
+from pricewright.workspace import materialize
 from tests.support import assert_same_rows, final_plan
 
 
@@ -31,7 +37,8 @@ def fixed_partitions(spark, no_broadcast):
 @pytest.mark.parametrize(("left_hot", "right_hot"), [(1, 1), (1, 2), (None, None)])
 def test_salting_changes_no_row(spark, no_broadcast, how, left_hot, right_hot):
     left, right = skewed(spark, 300, left_hot, "a"), skewed(spark, 120, right_hot, "b")
-    assert_same_rows(balanced_join(left, right, ["key"], how), left.join(right, "key", how))
+    salted = balanced_join(left, right, ["key"], how, many_partners=how == "inner")
+    assert_same_rows(salted, left.join(right, "key", how))
 
 
 @pytest.mark.parametrize(("how", "hot_key"), [("inner", 1), ("left", 1), ("left", None)])
@@ -43,7 +50,12 @@ def test_a_hot_left_key_is_spread_over_tasks(spark, fixed_partitions, how, hot_k
 
 def test_a_hot_right_key_is_spread_over_tasks(spark, fixed_partitions):
     left, right = spark.range(30_000).toDF("key"), skewed(spark, 30_000, 1, "b")
-    assert largest_share(balanced_join(left, right, ["key"])) < 0.22
+    assert largest_share(join_key_inner(left, right, "key")) < 0.22
+
+
+def test_copies_within_one_file_are_spread_over_tasks(spark, fixed_partitions):
+    copies = materialize(skewed(spark, 30_000, 1, "a").select("key").coalesce(1))
+    assert largest_share(balanced_join(copies, spark.range(30_000).toDF("key"), ["key"])) < 0.22
 
 
 def test_even_keys_are_not_salted(spark):
