@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,16 @@ from pricewright.features.wide_pca import (
     total_variance,
 )
 from pricewright.functions import words
+from pricewright.functions.columns import constant
 from pricewright.operators.joins import balanced_join
 from pricewright.sources.folders import Folder
 from pricewright.sources.tables import small_table
 from pricewright.spec import component_prefix
 from pricewright.workspace import materialize
 
-# Loadings of up to this many numbers (128 MB) are broadcast; larger ones are joined.
-MAX_BROADCAST_CELLS = 2**24
+# Terms and loadings that measure up to this size are broadcast; larger ones are joined.
+MAX_BROADCAST_BYTES = 160 * 2**20
+_MAX_EXACT_TERM_BYTES = 16 * 2**20
 # The search for enough components of a wide vocabulary starts here and doubles.
 _FIRST_WIDE_COMPONENTS = 128
 _MAX_WIDE_COMPONENTS = 2048
@@ -55,9 +59,8 @@ class TextOptions:
 
     def components_needed(self, eigenvalues: np.ndarray, total: float) -> int:
         """How many of the falling ``eigenvalues`` to keep; more than all if they fall short."""
-        needed = int(
-            np.searchsorted(np.cumsum(eigenvalues), self.variance * total, side="right")
-        ) + 1
+        n_too_few = np.count_nonzero(np.cumsum(eigenvalues) <= self.variance * total)
+        needed = int(n_too_few) + 1
         return needed if self.max_components is None else min(needed, self.max_components)
 
 
@@ -98,14 +101,16 @@ class TextComponents:
         if not self.n_components:
             return rows, F.array().cast("array<double>")
         if isinstance(self.terms, pa.Table):
-            return rows, self._project(rows.sparkSession, words(text_value(source)))
+            return rows, self._project(words(text_value(source)))
         keyed = rows.withColumn("_text_id", text_id(text_value(source)))
         scores = self._project_by_join(rows, source).toDF("_text_id", f"_scores_of_{source}")
         return balanced_join(keyed, scores, ["_text_id"], "left"), F.col(scores.columns[1])
 
-    def _project(self, spark: SparkSession, tokens: Column) -> Column:
+    @cached_property
+    def _project(self) -> Callable[[Column], Column]:
+        """A function from words to components. The loadings are broadcast once for all its uses."""
         spread = np.sqrt(self.eigenvalues)
-        shared = spark.sparkContext.broadcast(
+        shared = SparkSession.active().sparkContext.broadcast(
             (
                 self.terms["term"].combine_chunks(),
                 self.terms["idf"].to_numpy(),
@@ -121,19 +126,16 @@ class TextComponents:
             scores -= centre
             return to_lists(scores)
 
-        return text_components(tokens)
+        return text_components
 
     def _project_by_join(self, rows: DataFrame, source: str) -> DataFrame:
         corpus = materialize(corpus_of(rows, [source]), "corpus")
-        vocabulary = self.terms.select(F.lit(source).alias("text_column"), "term", "idf")
-        matrix = TermMatrix.of(corpus, vocabulary, self.n_components)
-        projected = matrix.times(
-            self.terms.withColumnRenamed("loadings", "vector"), self.n_components
-        )
-        centred = F.zip_with("vector", F.lit(self.centre), lambda value, mean: value - mean)
-        scores = F.zip_with(
-            centred, F.lit(np.sqrt(self.eigenvalues)), lambda value, spread: value / spread
-        )
+        matrix = TermMatrix.of(corpus, self.terms, self.n_components)
+        loadings = self.terms.withColumnRenamed("loadings", "vector")
+        projected = matrix.times(loadings, self.n_components)
+        centre = constant(self.centre.tolist(), "array<double>")
+        spreads = constant(np.sqrt(self.eigenvalues).tolist(), "array<double>")
+        scores = F.transform("vector", lambda value, at: (value - centre[at]) / spreads[at])
         return materialize(projected.select("text_id", scores.alias("scores")), "text-scores")
 
     def variance_table(self, spark: SparkSession) -> DataFrame:
@@ -175,12 +177,9 @@ class TextComponents:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextComponents:
         saved = Folder(spark, path).read_json("components.json")
-        eigenvalues, centre = np.array(saved["eigenvalues"]), np.array(saved["centre"])
+        arrays = {name: np.array(saved[name]) for name in ("eigenvalues", "centre")}
         terms = spark.read.schema(_TERMS_SCHEMA).parquet(f"{path}/terms")
-        terms = _collect_if_small(terms, saved["n_terms"], len(eigenvalues))
-        return cls(
-            saved["column"], saved["n_terms"], saved["total_variance"], eigenvalues, centre, terms
-        )
+        return cls(**(saved | arrays), terms=_collect_if_small(terms))
 
 
 def pca_fit(rows: DataFrame, column: str, options: TextOptions = TextOptions()) -> TextComponents:
@@ -188,10 +187,11 @@ def pca_fit(rows: DataFrame, column: str, options: TextOptions = TextOptions())
     corpus = materialize(corpus_of(rows, [column]), "corpus")
     n_documents = count_documents(corpus)
     vocabulary = tfidf_fit(corpus, n_documents, options.min_df, options.max_features)
-    n_terms = vocabulary.count()
+    n_terms, term_bytes = vocabulary.agg(F.count("*"), F.sum(F.octet_length("term"))).first()
     if n_documents < 2 or n_terms == 0:
         return _without_components(column, vocabulary, n_terms)
-    fit = _fit_exact if n_terms <= options.max_exact_terms else _fit_wide
+    is_narrow = n_terms <= options.max_exact_terms and term_bytes <= _MAX_EXACT_TERM_BYTES
+    fit = _fit_exact if is_narrow else _fit_wide
     return TextComponents(column, n_terms, *fit(corpus, vocabulary, n_documents, options))
 
 
@@ -209,9 +209,8 @@ def _fit_exact(
     loadings = directions[:, kept]
     # A direction's sign is arbitrary; making its largest loading positive keeps refits comparable.
     loadings *= np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(len(kept))])
-    terms = terms.append_column("term_mean", pa.array(mean)).append_column(
-        "loadings", to_lists(loadings)
-    )
+    terms = terms.append_column("term_mean", pa.array(mean))
+    terms = terms.append_column("loadings", to_lists(loadings))
     return total, eigenvalues[kept], mean @ loadings, terms
 
 
@@ -234,16 +233,14 @@ def _fit_wide(
                 "of the text's variance: keep less of it, or prune the vocabulary (see TextOptions)"
             )
     found = found.first(needed)
-    terms = vocabulary.join(moments, "term").join(found.loadings(matrix), "term").select(
+    joined = vocabulary.join(moments, "term").join(found.loadings(matrix), "term")
+    terms = joined.select(
         "term",
         "idf",
         (F.col("total") / n_documents).alias("term_mean"),
         F.col("vector").cast("array<double>").alias("loadings"),
     )
-    terms = materialize(terms, "loadings")
-    return total, found.variances, found.centre, _collect_if_small(
-        terms, terms.count(), len(found.variances)
-    )
+    return total, found.variances, found.centre, _collect_if_small(materialize(terms, "loadings"))
 
 
 def _without_components(column: str, vocabulary: DataFrame, n_terms: int) -> TextComponents:
@@ -256,6 +253,6 @@ def _without_components(column: str, vocabulary: DataFrame, n_terms: int) -> Tex
     return TextComponents(column, n_terms, 0.0, np.empty(0), np.empty(0), terms)
 
 
-def _collect_if_small(terms: DataFrame, n_terms: int, n_components: int) -> pa.Table | DataFrame:
-    # A term's text, idf and mean take about as much room as eight of its loadings.
-    return terms.toArrow() if n_terms * (n_components + 8) <= MAX_BROADCAST_CELLS else terms
+def _collect_if_small(terms: DataFrame) -> pa.Table | DataFrame:
+    n_bytes = terms.agg(F.sum(F.octet_length("term") + 8 * (2 + F.size("loadings")))).first()[0]
+    return terms.toArrow() if (n_bytes or 0) <= MAX_BROADCAST_BYTES else terms

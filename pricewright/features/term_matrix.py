@@ -90,9 +90,8 @@ class TermMatrix:
             product = rows.times(to_matrix(inbox["vector"], width))
             return texts.select(_TEXT_COLUMNS).append_column("vector", to_lists(product))
 
-        inboxes = self.routes.hint("shuffle_hash").join(
-            term_vectors.select("term", "vector"), "term"
-        )
+        # Neither side has a size bound, so neither may be broadcast.
+        inboxes = self.routes.join(term_vectors.select("term", "vector").hint("merge"), "term")
         schema = self.texts.select(*_TEXT_COLUMNS, F.col("weights").alias("vector")).schema
         return self._per_block(inboxes, multiply, schema)
 
@@ -111,9 +110,10 @@ class TermMatrix:
         return shares.groupBy("term").agg(sum_vectors("vector", width).alias("vector"))
 
     def _per_block(
-        self, other: DataFrame, compute: Callable[
-            [pa.Table, pa.Table], pa.Table
-        ], schema: StructType | str
+        self,
+        other: DataFrame,
+        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType | str,
     ) -> DataFrame:
         """Give each block's texts and its rows of ``other`` to a task of their own."""
         ours, theirs = (

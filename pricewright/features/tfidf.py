@@ -33,8 +33,8 @@ def text_id(value: Column | str) -> Column:
 
 def stack_texts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row for each cell of ``columns``: ``keep``, ``text_column`` and ``text_value``."""
-    cells = F.map_from_arrays(F.lit(list(columns)), F.array(*map(text_value, columns)))
-    return rows.select(*keep, F.explode(cells).alias("text_column", "text_value"))
+    texts = rows.select(*keep, *(text_value(name).alias(name) for name in columns))
+    return texts.unpivot(list(keep), list(columns), "text_column", "text_value")
 
 
 def distinct_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

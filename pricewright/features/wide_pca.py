@@ -80,9 +80,8 @@ def leading_components(
     probes, previous = _random_probes(matrix, width, n_documents), np.empty(0)
     checkpoint = RollingCheckpoint("probes")
     for _ in range(_MAX_PASSES):
-        found = _best_within(
-            checkpoint.cut(_with_images(matrix, probes, width)), width, n_documents
-        )
+        state = checkpoint.cut(_with_images(matrix, probes, width))
+        found = _best_within(state, width, n_documents)
         wanted = found.variances[:n_components]
         # Probes that lose a dimension already span all the variance there is.
         if len(found.variances) < width or _has_settled(previous, wanted):
@@ -120,9 +119,9 @@ def _random_probes(matrix: TermMatrix, width: int, n_documents: int) -> DataFram
 def _with_images(matrix: TermMatrix, probes: DataFrame, width: int) -> DataFrame:
     """Follow each text's probe with its image: the probes taken to term space and back."""
     images = matrix.times(matrix.transposed_times(probes, width), width)
-    paired = images.join(
-        probes.select("text_id", F.col("vector").alias("probe")).hint("merge"), "text_id"
-    )
+    before = probes.select("text_id", F.col("vector").alias("probe"))
+    # The planner counts an array as one element, and might broadcast far too many probes.
+    paired = images.join(before.hint("merge"), "text_id")
     return paired.select("block", "text_id", "n_rows", F.concat("probe", "vector").alias("vector"))
 
 
@@ -130,15 +129,13 @@ def _best_within(state: DataFrame, width: int, n_documents: int) -> LeadingCompo
     """The principal components within the span of the probes' term vectors (Rayleigh-Ritz)."""
     total, products = _moments(state, 2 * width)
     image_mean = total[width:] / n_documents
-    covariance = (products[width:, width:] - np.outer(total[width:], image_mean)) / (
-        n_documents - 1
-    )
+    scatter = products[width:, width:] - np.outer(total[width:], image_mean)
 
     # The products of probes with images are the inner products of the probes' term vectors.
     lengths, axes = np.linalg.eigh(products[:width, width:])
     real = lengths > NO_VARIANCE * n_documents * products[:width, :width].diagonal().mean()
     basis = axes[:, real] / np.sqrt(lengths[real])
-    variances, directions = np.linalg.eigh(basis.T @ covariance @ basis)
+    variances, directions = np.linalg.eigh(basis.T @ scatter @ basis / (n_documents - 1))
     order = np.flatnonzero(variances > NO_VARIANCE)[::-1]
     return LeadingComponents(variances[order], basis @ directions[:, order], image_mean, state)
 

@@ -17,16 +17,15 @@ from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import ColumnOrName, as_column
 from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.spec import FEATURES, LABEL, PREDICTION
 from pricewright.workspace import RollingCheckpoint, checkpoint_root
 
 WEIGHT = "_weight"
-# The squared-log loss takes ln(1 + label), so labels must lie above this.
-LOWEST_LOG_LOSS_LABEL = -1.0
 # However small `subsample` is, a tree is given about this many rows, or all if there are fewer.
 _MIN_ROWS_PER_TREE = 1000
 # Floors that keep a Newton step finite where the squared-log loss is undefined or concave.
@@ -70,9 +69,8 @@ class Booster:
 
     def predict(self, featurized: DataFrame) -> DataFrame:
         """Add each row's predicted log price."""
-        return self.ensemble.transform(featurized).withColumn(
-            PREDICTION, F.col(PREDICTION) + self.offset
-        )
+        summed = self.ensemble.transform(featurized)
+        return summed.withColumn(PREDICTION, F.col(PREDICTION) + self.offset)
 
     def first(self, n_trees: int) -> Booster:
         """The model as it was after ``n_trees`` trees."""
@@ -91,6 +89,7 @@ def gbt_fit(train: DataFrame, params: BoostingParams = BoostingParams()) -> Boos
     n_rows = train.count()
     if not n_rows:
         raise ValueError("there are no rows to fit on")
+    # MLlib cuts its lineage every few trees, but only once Spark has a checkpoint folder.
     checkpoint_root(train.sparkSession)
     regressor = GBTRegressor(
         labelCol=LABEL,
@@ -108,6 +107,11 @@ def gbt_fit(train: DataFrame, params: BoostingParams = BoostingParams()) -> Boos
     return Booster(regressor.fit(train.select(FEATURES, LABEL, F.lit(1.0).alias(WEIGHT))))
 
 
+def has_log_loss(label: ColumnOrName = LABEL) -> Column:
+    """The squared-log loss takes ln(1 + label), so it needs a label above -1."""
+    return as_column(label) > -1
+
+
 def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams()) -> Booster:
     """Fit with the loss (ln(1 + prediction) - ln(1 + label))² / 2, starting from ``base_score``.
 
@@ -116,7 +120,7 @@ def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams())
     features, and ``min_child_weight`` a leaf's least total curvature. Rows with a label of -1
     or less have no loss and are left out.
     """
-    rows = train.where(F.col(LABEL) > LOWEST_LOG_LOSS_LABEL).select(FEATURES, LABEL)
+    rows = train.where(has_log_loss()).select(FEATURES, LABEL)
     example = rows.first()
     if example is None:
         raise ValueError("there are no rows with a log price above -1 to fit on")

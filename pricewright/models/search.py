@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.functions import mape
 from pricewright.models.boosting import Booster, BoostingParams, fit_squared_log, gbt_fit
@@ -81,6 +82,9 @@ class Trial:
     point: dict[str, float]
     score: float
 
+    def values(self, names: Iterable[str]) -> list[float]:
+        return [self.point[name] for name in names]
+
 
 def trial_score(
     train: DataFrame,
@@ -143,7 +147,7 @@ def _next_point(
     free = highs > values
     lows, spans = values[free], (highs - values)[free]
     if earlier:
-        points = np.array([[trial.point[name] for name in options.bounds] for trial in earlier])
+        points = np.array([trial.values(options.bounds) for trial in earlier])
         scores = np.array([trial.score for trial in earlier])
         shares = Surrogate((points[:, free] - lows) / spans, scores).most_promising(random)
     else:
@@ -167,29 +171,25 @@ def trials_table(spark: SparkSession, trials: Sequence[Trial], options: SearchOp
     """One row for each trial. The best also shows the depth and tree count that are kept."""
     best = best_trial(trials)
     kept = options.params_at(best.point)
-    tree_bounds = options.bounds.get("n_estimators", [options.fixed.n_estimators] * 2)
-    return small_table(
+    fewest, most = options.bounds.get("n_estimators", [options.fixed.n_estimators] * 2)
+    parameters = "".join(f"{name} double, " for name in options.bounds)
+    table = small_table(
         spark,
         (
-            (
-                trial.trial_no,
-                trial.run_no,
-                trial.phase,
-                *(trial.point[name] for name in options.bounds),
-                trial.score,
-                *(
-                    (True, kept.max_depth, kept.n_estimators)
-                    if trial is best
-                    else (False, None, None)
-                ),
-                *map(int, tree_bounds),
-            )
+            (trial.trial_no, trial.run_no, trial.phase, *trial.values(options.bounds), trial.score)
             for trial in trials
         ),
-        "trial_no int, run_no int, phase string, "
-        + "".join(f"{name} double, " for name in options.bounds)
-        + "score double, is_best boolean, best_max_depth int, best_n_estimators int, "
-        + "trees_min int, trees_max int",
+        f"trial_no int, run_no int, phase string, {parameters}score double",
+    )
+    is_best = F.col("trial_no") == best.trial_no
+    return table.withColumns(
+        {
+            "is_best": is_best,
+            "best_max_depth": F.when(is_best, kept.max_depth),
+            "best_n_estimators": F.when(is_best, kept.n_estimators),
+            "trees_min": F.lit(fewest),
+            "trees_max": F.lit(most),
+        }
     )
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.metrics import mape_divisor
+from pricewright.functions.metrics import mape, mape_divisor
 from pricewright.models.boosting import WEIGHT, Booster, BoostingParams, gbt_fit
+from pricewright.sources.tables import small_table
 from pricewright.spec import FEATURES, LABEL
 
 DEFAULT_PATIENCE = 250
@@ -27,9 +29,21 @@ class StoppedFit:
     def validation_mape(self) -> float:
         return self.validation_curve[self.kept.n_trees - 1]
 
-    def curve(self, rows: DataFrame) -> list[float]:
-        """The MAPE of other rows over the same trees as ``validation_curve``."""
-        return _mape_curve(self.grown, rows)[: len(self.validation_curve)]
+    def learning_curves(self, train: DataFrame, validation: DataFrame) -> DataFrame:
+        """The MAPE of both sets after each tree, and the ``kept_mape`` of the kept model."""
+        curves = zip(count(1), _mape_curve(self.grown, train), self.validation_curve)
+        schema = "round_no int, train_mape double, validation_mape double"
+        n_validation, kept_mape = self.kept.predict(validation).agg(F.count("*"), mape()).first()
+        return small_table(train.sparkSession, curves, schema).select(
+            "round_no",
+            F.lit(train.count()).cast("bigint").alias("n_fit_rows"),
+            F.lit(n_validation).cast("bigint").alias("n_validation_rows"),
+            "train_mape",
+            "validation_mape",
+            (F.col("round_no") == self.kept.n_trees).alias("is_best"),
+            F.lit(kept_mape).alias("kept_mape"),
+            F.lit(self.grown.n_trees).alias("max_rounds"),
+        )
 
 
 def early_stop(

@@ -18,6 +18,8 @@ from pricewright.spec import LABEL
 # and large. These bounds are on the feature values in one partition.
 _MIN_PARTITION_CELLS = 2**20
 _MAX_PARTITION_CELLS = 2**26
+# MLlib fits on finite features only. Trees just compare values, so these act like infinities.
+_FINITE_STAND_INS = {math.inf: 1e300, -math.inf: -1e300}
 
 
 @contextmanager
@@ -28,7 +30,7 @@ def training_set(
 
     Rows are placed and ordered by their content before they are widened into vectors. Seeded
     sampling thus draws the same rows however the input files were cut. A partition that is lost
-    with its executor is rebuilt from ``rows``.
+    with its executor is rebuilt from ``rows``. Kept feature columns have their gaps filled.
     """
     spec = featurizer.spec
     profile = KeyProfile.of(rows, [spec.id_column])
@@ -45,7 +47,8 @@ def training_set(
         .repartition(partitions, spec.id_column, "_piece")
         .sortWithinPartitions(F.xxhash64(spec.id_column, *spec.inputs, LABEL))
     )
-    vectors = featurizer.transform(placed, [spec.id_column, LABEL, *keep])
+    finite = featurizer.tabular.impute(placed).replace(_FINITE_STAND_INS)
+    vectors = featurizer.transform(finite, [spec.id_column, LABEL, *keep])
     vectors.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         vectors.count()

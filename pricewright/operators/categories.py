@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.operators.ranking import number_rows
+from pricewright.operators.statistics import cast_columns
 from pricewright.sources.tables import small_table
 
 # Stands for every value that training did not see.
@@ -23,11 +24,10 @@ def stack_categories(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row for each cell of ``columns``: the ``keep`` columns, ``column_name``, ``category``."""
-    cells = F.map_from_arrays(
-        F.lit(list(columns)).cast("array<string>"),
-        F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>"),
-    )
-    return rows.select(*keep, F.explode(cells).alias(*CATEGORY_KEY))
+    if not columns:
+        nothing = (F.lit(None).cast("string").alias(name) for name in CATEGORY_KEY)
+        return rows.select(*keep, *nothing).where(F.lit(False))
+    return cast_columns(rows, columns, "string").unpivot(list(keep), list(columns), *CATEGORY_KEY)
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

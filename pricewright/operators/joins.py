@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import normalize_text
@@ -42,17 +42,21 @@ def balanced_join(
     partitions = shuffle_partitions(left)
     left_pieces = KeyProfile.of(left if left_like is None else left_like, keys).pieces(partitions)
     right_pieces = KeyProfile.of(right, keys).pieces(partitions) if many_partners else None
-    sides = [left, right]
-    cuts = {
-        at: pieces for at, pieces in enumerate([left_pieces, right_pieces]) if pieces is not None
-    }
-    salts = {at: f"_piece_{at}" for at in cuts}
-    for at, pieces in cuts.items():
-        sides[at] = sides[at].withColumn(salts[at], salt(sides[at], pieces))
-    for at, pieces in cuts.items():
-        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        sides[1 - at] = sides[1 - at].withColumn(salts[at], every_piece)
-    return sides[0].join(sides[1], [*keys, *salts.values()], how).drop(*salts.values())
+    salts = []
+    if left_pieces is not None:
+        salts.append("_left_piece")
+        left, right = _cut(left, right, left_pieces, salts[-1])
+    if right_pieces is not None:
+        salts.append("_right_piece")
+        right, left = _cut(right, left, right_pieces, salts[-1])
+    return left.join(right, [*keys, *salts], how).drop(*salts)
+
+
+def _cut(
+    skewed: DataFrame, partners: DataFrame, pieces: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return skewed.withColumn(name, salt(skewed, pieces)), partners.withColumn(name, every_piece)
 
 
 def with_text_key(rows: DataFrame, text_column: str, key: str) -> DataFrame:

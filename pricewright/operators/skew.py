@@ -9,12 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import constant
+
 # Any further key holds under 1/64 of the rows; adaptive execution splits what skew is left.
 _MAX_HOT_KEYS = 64
 # A hot key is cut into pieces of at most this share of an average partition.
 _PIECE_SHARE = 0.25
 # Less compressed input than this does not repay the cost of a task.
 _MIN_TASK_BYTES = 2**19
+# Larger Parquet input has several row groups, which Spark reads side by side by itself.
+_MAX_SPREAD_BYTES = 2**28
 
 
 @dataclass(frozen=True)
@@ -41,9 +45,8 @@ class KeyProfile:
         }
         if not hot:
             return None
-        lookup = F.map_from_arrays(
-            F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values()))
-        )
+        hashes = constant(list(hot), "array<bigint>")
+        lookup = F.map_from_arrays(hashes, constant(list(hot.values()), "array<int>"))
         return F.coalesce(F.try_element_at(lookup, F.xxhash64(*self.keys)), F.lit(1))
 
 
@@ -83,8 +86,8 @@ def fill_cores(scan: DataFrame) -> DataFrame:
 
     Only a scan of a few small files is shuffled; a large table is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, planned_bytes(scan) // _MIN_TASK_BYTES)
-    if tasks <= max(1, len(scan.inputFiles())) or scan.rdd.getNumPartitions() > cores:
+    n_bytes = planned_bytes(scan)
+    if n_bytes > _MAX_SPREAD_BYTES:
         return scan
-    return scan.repartition(tasks)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > max(1, len(scan.inputFiles())) else scan

@@ -27,9 +27,12 @@ class DeliveredDrugs:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merge(self, deliveries: DataFrame) -> None:
-        """Apply a batch of files. Newer is a later ``sent_at``, then a higher ``delivery_id``."""
-        records = scan_deliveries(deliveries, UNPRICED_COLUMNS).rows
+    def merge(self, deliveries: DataFrame) -> DataFrame:
+        """Apply a batch of files, and return the files and records that had to be rejected.
+
+        A delivery is newer if it has a later ``sent_at``, and then a higher ``delivery_id``.
+        """
+        records, rejected = scan_deliveries(deliveries, UNPRICED_COLUMNS)
         records = materialize(records, "delivered").where(F.isnotnull(DRUG_ID))
         winners = _newest_delivery(records, "offered")
         if self._table.exists():
@@ -41,6 +44,7 @@ class DeliveredDrugs:
         winners = materialize(winners.select(DRUG_ID, "offered.*"), "winners")
         changed = balanced_join(records, winners, winners.columns, "left_semi")
         self._table.add(changed.select(records.columns))
+        return rejected
 
 
 class PriceList:

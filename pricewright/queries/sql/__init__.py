@@ -13,13 +13,14 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for each query that has one, by the query's name."""
-    bodies = {file.stem: file.read_text(encoding="utf-8") for file in _FOLDER.rglob("*.sql")}
-    return {file.stem: _with_inputs(file.stem, bodies) for file in sorted(_FOLDER.glob("*.sql"))}
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return sorted(file.stem for file in _FOLDER.glob("*.sql"))
 
 
-def _with_inputs(name: str, bodies: dict[str, str]) -> str:
+def statement(name: str) -> str:
+    """A query's SQL, made self-contained by putting the files that it reads before it."""
+    bodies = {file.stem: file.read_text(encoding="utf-8") for file in _FOLDER.rglob("*.sql")}
     reads, pending = {}, [name]
     while pending:
         reader = pending.pop()

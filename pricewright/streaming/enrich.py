@@ -56,7 +56,6 @@ class CollectPacks:
     def __call__(self, packaging: DataFrame, batch_id: int) -> None:
         if not self.packs.has_batch(batch_id):
             arrived = dedup_packaging(packaging).drop("n_copies")
-            self.packs.add(
-                rows_not_in(arrived, self.packs.read()) if self.packs.exists() else arrived,
-                batch_id,
-            )
+            if self.packs.exists():
+                arrived = rows_not_in(arrived, self.packs.read())
+            self.packs.add(arrived, batch_id)

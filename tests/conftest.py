@@ -1,7 +1,7 @@
 import pytest
 
 from tests import catalogue
-from tests.support import expected_rows, start_session
+from tests.support import expected_rows, queries_named, running, start_session
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,16 @@ def catalogue_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def result(request, spark, catalogue_dir):
+    """The result on the catalogue of each query for which the module has a ``test_<query>``."""
+    tested = [
+        name.removeprefix("test_") for name in vars(request.module) if name.startswith("test_")
+    ]
+    with running(spark, queries_named(tested), catalogue_dir) as result_of:
+        yield result_of
+
+
 @pytest.fixture(scope="session")
 def training_rows(catalogue_dir):
     """The catalogue's training rows according to DuckDB, each with the ``part`` it falls in."""

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import pkgutil
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -11,16 +16,19 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.queries.sql import statements
+import pricewright.queries
+from pricewright.queries.sql import statement
 from pricewright.session import build_session
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def start_session(scratch: Path) -> SparkSession:
     spark = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -30,6 +38,29 @@ def start_session(scratch: Path) -> SparkSession:
     return spark
 
 
+def queries_named(names: Iterable[str]) -> list[Query]:
+    """Those of ``names`` that are ready-made queries."""
+    defined = {}
+    for found in pkgutil.iter_modules(pricewright.queries.__path__, "pricewright.queries."):
+        for name, member in vars(import_module(found.name)).items():
+            if getattr(member, "__module__", None) == found.name:
+                defined[name] = member
+    return [defined[name] for name in names if name in defined]
+
+
+@contextmanager
+def running(
+    spark: SparkSession, queries: Iterable[Query], folder: str
+) -> Iterator[Callable[[Query], pa.Table]]:
+    """Start ``queries`` side by side, as each barely uses a core, and give a way to await each."""
+    with ThreadPoolExecutor(4) as pool:
+        results = {
+            query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries
+        }
+        yield lambda query: results[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def data_dir(name: str) -> str:
     """One of the data sets in the folder that ``TEST_DATA_DIR`` names."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -45,7 +76,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def expected_rows(query: str, folder: str) -> pd.DataFrame:
     """What the SQL statement of a query returns."""
-    return run_sql(statements()[query], folder).to_pandas()
+    return run_sql(statement(query), folder).to_pandas()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:

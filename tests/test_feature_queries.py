@@ -8,7 +8,7 @@ from pricewright.drugs import CATEGORIES, DRUG_SPEC
 from pricewright.queries import features, quality, text
 from tests import brute_force
 from tests.brute_force import DensePca, assert_same_up_to_rotation
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 NUMERIC = list(DRUG_SPEC.numeric)
 
@@ -48,32 +48,32 @@ def tuples(*frames):
     return list(pd.concat(frames, axis=1).itertuples(index=False, name=None))
 
 
-def test_training_feature_table(spark, catalogue_dir, training_rows, dense):
+def test_training_feature_table(result, training_rows, dense):
     expected = summarised(model_input(training_rows, training_rows, dense))
-    found = features.training_feature_table(spark, catalogue_dir)
+    found = result(features.training_feature_table)
     assert_same_rows(found, tuples(training_rows[["drug_id", "logprice"]], expected))
 
 
-def test_scoring_feature_table(spark, catalogue_dir, training_rows, scoring_rows, dense):
+def test_scoring_feature_table(result, training_rows, scoring_rows, dense):
     expected = summarised(model_input(scoring_rows, training_rows, dense))
-    found = features.scoring_feature_table(spark, catalogue_dir)
+    found = result(features.scoring_feature_table)
     assert_same_rows(found, tuples(scoring_rows.drug_id, expected))
 
 
-def test_expand_components(spark, catalogue_dir, training_rows, scoring_rows, dense):
+def test_expand_components(result, training_rows, scoring_rows, dense):
     expected = model_input(scoring_rows, training_rows, dense).groupby(scoring_rows.drug_id).sum()
-    found = features.expand_components(spark, catalogue_dir).toPandas().groupby("drug_id").sum()
+    found = result(features.expand_components).to_pandas().groupby("drug_id").sum()
     pd.testing.assert_frame_equal(found.abs(), expected.abs(), check_dtype=False)
 
 
-def test_assemble_features(spark, catalogue_dir, training_rows, dense):
+def test_assemble_features(result, training_rows, dense):
     squares = (model_input(training_rows, training_rows, dense) ** 2).mean()
     roles = ["numeric"] * 31 + ["category"] * 6 + ["text"] * (len(squares) - 37)
     expected = list(zip(range(len(squares)), squares.index, roles, squares.tolist()))
-    assert_same_rows(features.assemble_features(spark, catalogue_dir), expected)
+    assert_same_rows(result(features.assemble_features), expected)
 
 
-def test_fitted_state_versions(spark, catalogue_dir, training_rows):
+def test_fitted_state_versions(result, training_rows):
     expected = []
     for version, rows in [("latest", training_rows.query("part != 'test'")), ("v2", training_rows)]:
         expected += [(version, "mean", name, "", float(rows[name].mean())) for name in NUMERIC]
@@ -87,20 +87,20 @@ def test_fitted_state_versions(spark, catalogue_dir, training_rows):
         for name in DRUG_SPEC.texts:
             pca = DensePca(rows[name].tolist())
             expected += [(version, "idf", name, *term) for term in zip(pca.terms, pca.idf.tolist())]
-    assert_same_rows(features.fitted_state_versions(spark, catalogue_dir), expected)
+    assert_same_rows(result(features.fitted_state_versions), expected)
 
 
-def test_pca_fit(spark, catalogue_dir, dense):
+def test_pca_fit(result, dense):
     expected = []
     for name, pca in dense.items():
         shares = pca.eigenvalues / pca.spectrum.sum()
         figures = np.column_stack([pca.eigenvalues, shares, shares.cumsum()]).tolist()
         expected += [(name, number, *row) for number, row in enumerate(figures)]
-    assert_same_rows(text.pca_fit(spark, catalogue_dir), expected)
+    assert_same_rows(result(text.pca_fit), expected)
 
 
-def test_pca_loadings(spark, catalogue_dir, dense):
-    found = text.pca_loadings(spark, catalogue_dir).toPandas().groupby("text_column")
+def test_pca_loadings(result, dense):
+    found = result(text.pca_loadings).to_pandas().groupby("text_column")
     for name, pca in dense.items():
         cells = found.get_group(name)
         loadings = cells.pivot(index="term", columns="component", values="loading").to_numpy()
@@ -111,25 +111,24 @@ def test_pca_loadings(spark, catalogue_dir, dense):
         np.testing.assert_allclose(loadings.T @ loadings, np.eye(len(pca.eigenvalues)), atol=1e-12)
 
 
-@pytest.mark.parametrize(
-    ("query", "rows", "label"),
-    [
-        (text.pca_whiten, "training_rows", "component"),
-        (text.text_features, "scoring_rows", "feature_name"),
-    ],
-)
-def test_scores_of_distinct_texts(spark, catalogue_dir, dense, request, query, rows, label):
-    found = query(spark, catalogue_dir).toPandas().groupby("text_column")
+def assert_scores_of_distinct_texts(found, label, rows, dense):
+    by_column = found.to_pandas().groupby("text_column")
     for name, pca in dense.items():
-        cells, texts = found.get_group(name), request.getfixturevalue(rows)[name].fillna("")
-        assert cells.groupby(
-            "text_value"
-        ).n_rows.first().to_dict() == texts.value_counts().to_dict()
+        cells, counts = by_column.get_group(name), rows[name].fillna("").value_counts()
+        assert cells.groupby("text_value").n_rows.first().to_dict() == counts.to_dict()
         scores = cells.pivot(index="text_value", columns=label, values="score")
         assert_same_up_to_rotation(scores.to_numpy(), pca.scores(scores.index))
 
 
-def test_feature_shapes(spark, catalogue_dir, training_rows, scoring_rows, dense):
+def test_pca_whiten(result, training_rows, dense):
+    assert_scores_of_distinct_texts(result(text.pca_whiten), "component", training_rows, dense)
+
+
+def test_text_features(result, scoring_rows, dense):
+    assert_scores_of_distinct_texts(result(text.text_features), "feature_name", scoring_rows, dense)
+
+
+def test_feature_shapes(result, training_rows, scoring_rows, dense):
     widths = {name: (len(pca.terms), len(pca.eigenvalues)) for name, pca in dense.items()}
     widths["total"] = tuple(map(sum, zip(*widths.values())))
     expected = [
@@ -137,20 +136,20 @@ def test_feature_shapes(spark, catalogue_dir, training_rows, scoring_rows, dense
         for stage, rows in [("training", training_rows), ("scoring", scoring_rows)]
         for block, width in widths.items()
     ]
-    assert_same_rows(text.feature_shapes(spark, catalogue_dir), expected)
+    assert_same_rows(result(text.feature_shapes), expected)
 
 
-def test_pca_wide_vocabulary(spark, catalogue_dir):
+def test_pca_wide_vocabulary(result, catalogue_dir):
     exact = DensePca(pd.read_parquet(f"{catalogue_dir}/documents.parquet").text.tolist())
-    found = text.pca_wide_vocabulary(spark, catalogue_dir).toPandas()
+    found = result(text.pca_wide_vocabulary).to_pandas()
     assert found.component.tolist() == list(range(20))
     assert set(found.n_terms) == {len(exact.terms)}
     np.testing.assert_allclose(found.total_variance, exact.spectrum.sum())
     np.testing.assert_allclose(found.component_variance, exact.spectrum[:20], rtol=0.02)
 
 
-def test_approx_feature_quantiles(spark, catalogue_dir, training_rows):
-    found = quality.approx_feature_quantiles(spark, catalogue_dir).collect()
+def test_approx_feature_quantiles(result, training_rows):
+    found = rows_of(result(quality.approx_feature_quantiles))
     assert len(found) == 33 * 7
     for name, percent, n_present, value in found:
         values, rank = training_rows[name].dropna(), percent / 100 * n_present
@@ -158,8 +157,8 @@ def test_approx_feature_quantiles(spark, catalogue_dir, training_rows):
         assert (values < value).sum() - 1 <= rank <= (values <= value).sum() + 1
 
 
-def test_approx_distinct_profile(spark, catalogue_dir):
-    found = quality.approx_distinct_profile(spark, catalogue_dir).collect()
+def test_approx_distinct_profile(result, catalogue_dir):
+    found = rows_of(result(quality.approx_distinct_profile))
     assert len(found) == 12
     for table, column, n_values, estimate in found:
         values = pd.read_parquet(f"{catalogue_dir}/{table}.parquet")[column].dropna().tolist()

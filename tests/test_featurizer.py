@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pricewright.features import tabular
 from pricewright.features.featurizer import Featurizer
 from pricewright.features.tabular import TabularState
+from pricewright.models.boosting import BoostingParams, gbt_fit
+from pricewright.models.price_model import PriceModel
 from pricewright.models.training_set import training_set
 from pricewright.sources.tables import small_table
 from pricewright.spec import FeatureSpec, MissingColumnError
@@ -84,6 +86,15 @@ def test_copies_of_one_row_do_not_pile_up_in_the_training_set(spark, featurizer)
     assert sum(sizes) == 3000 and len(sizes) > 1
 
 
+def test_an_infinite_feature_sorts_above_all_others(spark):
+    values = [(1, 1.0, 1.0), (2, 2.0, 1.0), (3, math.inf, 5.0), (4, None, 5.0)]
+    rows = small_table(spark, values, "id int, size double, logprice double")
+    sizes = Featurizer.fit(rows, FeatureSpec("id", "price", numeric=["size"]))
+    with training_set(rows, sizes) as vectors:
+        model = PriceModel(sizes, gbt_fit(vectors, BoostingParams(n_estimators=1)))
+    assert_same_rows(model.predict(rows, ["id"]), rows.drop("size"))
+
+
 def test_unusable_roles_are_refused(training):
     with pytest.raises(ValueError, match="same component names"):
         replace(SPEC, texts=["maker_name", "maker_town"])

@@ -28,8 +28,8 @@ def assert_same_prices(found, expected):
 
 
 @pytest.fixture(scope="module")
-def run(spark, catalogue_dir):
-    return lambda query: query(spark, catalogue_dir).toPandas()
+def run(result):
+    return lambda query: result(query).to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -106,10 +106,14 @@ def test_early_stop(run, training_rows, holdout):
     assert curve.train_mape.iloc[-1] < curve.train_mape.iloc[0]
 
 
-def test_bayes_search_and_its_resumption_agree(run):
+def test_bayes_search_resume(run):
     unbroken, resumed = run(training.bayes_search), run(training.bayes_search_resume)
     assert resumed.pop("run_no").tolist() == [1, 1, 2, 2]
     pd.testing.assert_frame_equal(resumed, unbroken[resumed.columns])
+
+
+def test_bayes_search(run):
+    unbroken = run(training.bayes_search)
     assert all(
         unbroken[name].between(*bounds).all() for name, bounds in QUICK_SEARCH.bounds.items()
     )

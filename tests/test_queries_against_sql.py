@@ -1,49 +1,40 @@
 """Every query that SQL can state returns exactly what DuckDB returns for that statement."""
 
-import pkgutil
-from importlib import import_module
-
 import pytest
 
-from pricewright import queries
-from pricewright.queries.sql import statements
-from tests.support import assert_same_rows, data_dir, final_plan, run_sql
-
-STATEMENTS = statements()
+from pricewright.queries import features, preparation
+from pricewright.queries.sql import stated_queries, statement
+from tests.support import assert_same_rows, data_dir, final_plan, queries_named, run_sql, running
 
 
-def query_named(name):
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        function = getattr(import_module(found.name), name, None)
-        if getattr(function, "__module__", None) == found.name:
-            return function
-    raise LookupError(f"{name}.sql belongs to no query")
+@pytest.fixture(scope="module", params=["sample data", "odd rows without broadcasts"])
+def results(request, spark, catalogue_dir):
+    """A data folder, and the queries' results on it."""
+    session, folder = spark.newSession(), catalogue_dir
+    if request.param == "sample data":
+        folder = data_dir("sf0.001")
+    else:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with running(session, queries_named(stated_queries()), folder) as result_of:
+        yield folder, result_of
 
 
-def compare(spark, name, folder):
-    actual, expected = query_named(name)(spark, folder).toArrow(), run_sql(STATEMENTS[name], folder)
+@pytest.mark.parametrize("name", stated_queries())
+def test_a_query_returns_what_its_statement_returns(results, name):
+    (folder, result_of), (query,) = results, queries_named([name])
+    actual, expected = result_of(query), run_sql(statement(name), folder)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_data(spark, name):
-    compare(spark, name, data_dir("sf0.001"))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, catalogue_dir, no_broadcast, name):
-    compare(spark, name, catalogue_dir)
-
-
 def test_preparation_stays_in_the_jvm_and_filters_in_the_scan(spark, catalogue_dir):
-    plan = final_plan(query_named("prepare_training_table")(spark, catalogue_dir))
+    plan = final_plan(preparation.prepare_training_table(spark, catalogue_dir))
     assert "Python" not in plan and "Cartesian" not in plan
     assert "GreaterThan(price,0.0)" in plan
 
 
 def test_a_narrow_query_reads_only_its_columns(spark, catalogue_dir):
-    plan = final_plan(query_named("column_modes")(spark, catalogue_dir))
+    plan = final_plan(features.column_modes(spark, catalogue_dir))
     assert "marketing_declaration_date" not in plan and "active_ingredient" not in plan

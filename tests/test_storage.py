@@ -50,7 +50,9 @@ def test_a_table_without_a_key_appends(spark, tmp_path):
     table.add(rows(spark, (1, "a")), batch_id=0)
     table.add(rows(spark, (1, "a")), batch_id=1)
     assert_same_rows(table.read(), [(1, "a"), (1, "a")])
-    assert [table.has_batch(number) for number in range(3)] == [True, True, False]
+    assert table.has_batch(1) and not table.has_batch(2)
+    with pytest.raises(ValueError, match="progress does not belong"):
+        table.has_batch(0)
 
 
 def test_an_upsert_replaces_all_rows_of_a_key_also_after_compaction(spark, tmp_path, monkeypatch):

@@ -70,7 +70,7 @@ def test_loadings_too_large_to_broadcast_are_joined(
 ):
     model = pca_fit(as_rows(spark, texts), "text")
     model.save(spark, str(tmp_path))
-    monkeypatch.setattr(components, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(components, "MAX_BROADCAST_BYTES", 0)
     as_table = TextComponents.load(spark, str(tmp_path))
     assert isinstance(as_table.terms, DataFrame)
     expected = whitened(spark, model, texts + NEW_TEXTS)
