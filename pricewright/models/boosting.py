@@ -1,31 +1,29 @@
-"""Gradient-boosted regression trees on log price. MLlib grows every tree, on all rows."""
+"""Gradient boosting on log price. MLlib grows every tree, across the whole cluster.
+
+MLlib's own booster has no starting value, does not shrink its first tree and knows few losses.
+Fits that need more than that add MLlib's regression trees one by one, as Newton steps.
+"""
 
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import ColumnOrName, as_column
+from pricewright.models.booster import Booster
 from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.spec import FEATURES, LABEL, PREDICTION
 from pricewright.workspace import RollingCheckpoint, checkpoint_root
 
-WEIGHT = "_weight"
 # However small `subsample` is, a tree is given about this many rows, or all if there are fewer.
 _MIN_ROWS_PER_TREE = 1000
 # Floors that keep a Newton step finite where the squared-log loss is undefined or concave.
@@ -40,9 +38,10 @@ _TREES_PER_CHECKPOINT = 10
 class BoostingParams:
     """The settings of one fit. The first six are the ones that tuning searches.
 
-    ``min_leaf_share`` is a leaf's least share of a tree's total weight. MLlib does not penalise
-    small leaves, so this is what regularises deep trees. It also bounds the nodes of a level,
-    whose split statistics would otherwise outgrow the data.
+    ``min_child_weight`` is a leaf's least total loss curvature, and ``min_leaf_share`` its least
+    share of its tree's. MLlib does not penalise small leaves, so the latter is what regularises
+    deep trees. It also bounds the nodes of a level, whose split statistics would otherwise
+    outgrow the data.
     """
 
     subsample: float = 1.0
@@ -53,135 +52,107 @@ class BoostingParams:
     min_child_weight: float = 1.0
     min_leaf_share: float = 0.005
     max_bins: int = 32
+    shrink_first_tree: bool = True
     seed: int = DEFAULT_SEED
 
 
-@dataclass(frozen=True)
-class Booster:
-    """A fitted model: a constant ``offset`` plus a weighted sum of trees."""
+def gbt_fit(train: DataFrame, params: BoostingParams = BoostingParams()) -> Booster:
+    """Fit with squared-error loss. Here ``subsample`` is a tree's share of the rows.
 
-    ensemble: GBTRegressionModel
-    offset: float = 0.0
+    The fit starts from the mean label, which is the best constant for this loss, and so has no
+    use for ``base_score``. Without ``shrink_first_tree`` it is MLlib's booster, which bins the
+    features only once. That is much faster for shallow trees, but less accurate for deep ones.
+    """
+    rows = train.select(FEATURES, LABEL)
+    n_rows, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
+    if not n_rows:
+        raise ValueError("there are no rows to fit on")
+    share = min(1.0, max(params.subsample, _MIN_ROWS_PER_TREE / n_rows))
+    if not params.shrink_first_tree:
+        return _fit_with_mllib(rows, share, params)
+    random = np.random.default_rng(params.seed)
 
-    @property
-    def n_trees(self) -> int:
-        return self.ensemble.getNumTrees
+    def steps(predicted: DataFrame) -> DataFrame:
+        drawn = predicted.sample(share, seed=int(random.integers(2**31)))
+        return drawn.select(FEATURES, F.col(LABEL) - F.col(PREDICTION), F.lit(1.0))
 
-    def predict(self, featurized: DataFrame) -> DataFrame:
-        """Add each row's predicted log price."""
-        summed = self.ensemble.transform(featurized)
-        return summed.withColumn(PREDICTION, F.col(PREDICTION) + self.offset)
+    return _fit_newton_steps(rows, mean_label, steps, params)
 
-    def first(self, n_trees: int) -> Booster:
-        """The model as it was after ``n_trees`` trees."""
-        if n_trees >= self.n_trees:
-            return self
-        trees, weights = self.ensemble.trees[:n_trees], self.ensemble.treeWeights[:n_trees]
-        return Booster(_ensemble_of(trees, weights), self.offset)
 
+def has_log_loss(label: ColumnOrName = LABEL) -> Column:
+    """The squared-log loss takes ln(1 + label), so it needs a label above -1."""
+    return as_column(label) > -1
 
-def gbt_fit(train: DataFrame, params: BoostingParams = BoostingParams()) -> Booster:
-    """Fit with squared-error loss. Here ``subsample`` is a tree's share of the rows.
 
-    The first tree enters at full weight and so absorbs any ``base_score``. Every row has
-    curvature 1, which makes ``min_child_weight`` a leaf's least number of rows.
+def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams()) -> Booster:
+    """Fit with the loss (ln(1 + prediction) - ln(1 + label))² / 2, starting from ``base_score``.
+
+    Here ``subsample`` is a tree's share of the features. Rows without a loss are left out.
     """
-    n_rows = train.count()
-    if not n_rows:
-        raise ValueError("there are no rows to fit on")
+    rows = train.where(has_log_loss()).select(FEATURES, LABEL)
+    example = rows.first()
+    if example is None:
+        raise ValueError("there are no rows with a log price above -1 to fit on")
+    width, random = len(example[FEATURES]), np.random.default_rng(params.seed)
+    shifted = F.greatest(1 + F.col(PREDICTION), F.lit(_MIN_SHIFTED_PREDICTION))
+    gap = F.log1p(LABEL) - F.log(shifted)
+    bend = F.greatest(1 + gap, F.lit(_MIN_RELATIVE_CURVATURE))
+
+    def steps(predicted: DataFrame) -> DataFrame:
+        # Features are hidden by zeroing them, so that the tree still applies to whole vectors.
+        mask = Vectors.dense(random.permutation(width) < max(1, int(params.subsample * width)))
+        shown = ElementwiseProduct(scalingVec=mask, inputCol=FEATURES, outputCol="shown")
+        return shown.transform(predicted).select("shown", gap * shifted / bend, bend / shifted**2)
+
+    return _fit_newton_steps(rows, float(params.base_score), steps, params)
+
+
+def _fit_with_mllib(rows: DataFrame, share: float, params: BoostingParams) -> Booster:
     # MLlib cuts its lineage every few trees, but only once Spark has a checkpoint folder.
-    checkpoint_root(train.sparkSession)
+    checkpoint_root(rows.sparkSession)
     regressor = GBTRegressor(
         labelCol=LABEL,
-        weightCol=WEIGHT,
         maxIter=params.n_estimators,
         maxDepth=params.max_depth,
         # MLlib fits each tree to twice the residual.
         stepSize=params.learning_rate / 2,
-        subsamplingRate=min(1.0, max(params.subsample, _MIN_ROWS_PER_TREE / n_rows)),
+        subsamplingRate=share,
         minInstancesPerNode=max(1, math.ceil(params.min_child_weight)),
         minWeightFractionPerNode=params.min_leaf_share,
         maxBins=params.max_bins,
         seed=params.seed,
     )
-    return Booster(regressor.fit(train.select(FEATURES, LABEL, F.lit(1.0).alias(WEIGHT))))
-
+    return Booster(regressor.fit(rows))
 
-def has_log_loss(label: ColumnOrName = LABEL) -> Column:
-    """The squared-log loss takes ln(1 + label), so it needs a label above -1."""
-    return as_column(label) > -1
 
+def _fit_newton_steps(
+    rows: DataFrame, start: float, steps: Callable[[DataFrame], DataFrame], params: BoostingParams
+) -> Booster:
+    """Boost tree by tree. ``steps`` turns predicted rows into what the next tree learns from.
 
-def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams()) -> Booster:
-    """Fit with the loss (ln(1 + prediction) - ln(1 + label))² / 2, starting from ``base_score``.
-
-    MLlib's booster lacks this loss, so each tree is one Newton step: a regression tree on
-    -slope / curvature, weighted by curvature. Here ``subsample`` is a tree's share of the
-    features, and ``min_child_weight`` a leaf's least total curvature. Rows with a label of -1
-    or less have no loss and are left out.
+    That is three columns: the features, the loss's -slope / curvature, and its curvature.
     """
-    rows = train.where(has_log_loss()).select(FEATURES, LABEL)
-    example = rows.first()
-    if example is None:
-        raise ValueError("there are no rows with a log price above -1 to fit on")
-    random = np.random.default_rng(params.seed)
-    trees, predicted = [], rows.withColumn(PREDICTION, F.lit(float(params.base_score)))
+    trees, predicted = [], rows.withColumn(PREDICTION, F.lit(start))
     with closing(RollingCheckpoint("boosting")) as checkpoint:
         for number in range(params.n_estimators):
             if trees:
-                predicted = _add_tree(predicted, trees[-1], params.learning_rate)
+                improved = F.col(PREDICTION) + params.learning_rate * F.col("fitted_step")
+                stepped = trees[-1].transform(predicted)
+                predicted = stepped.select(FEATURES, LABEL, improved.alias(PREDICTION))
                 if number % _TREES_PER_CHECKPOINT == 0:
                     predicted = checkpoint.cut(predicted)
-            shown = _random_features(len(example[FEATURES]), params.subsample, random)
-            trees.append(_newton_tree(shown.transform(predicted), shown.getOutputCol(), params))
-    return Booster(_ensemble_of(trees, [params.learning_rate] * len(trees)), params.base_score)
-
-
-def _add_tree(predicted: DataFrame, tree: DecisionTreeRegressionModel, weight: float) -> DataFrame:
-    improved = F.col(PREDICTION) + weight * F.col(tree.getPredictionCol())
-    return tree.transform(predicted).select(FEATURES, LABEL, improved.alias(PREDICTION))
+            trees.append(_fit_tree(steps(predicted).toDF(FEATURES, "step", "curvature"), params))
+    return Booster.of(trees, [params.learning_rate] * len(trees), start)
 
 
-def _random_features(width: int, share: float, random: np.random.Generator) -> ElementwiseProduct:
-    """Hides features by zeroing them, so that the tree still applies to whole vectors."""
-    mask = random.permutation(width) < max(1, int(share * width))
-    return ElementwiseProduct(scalingVec=Vectors.dense(mask), inputCol=FEATURES, outputCol="_shown")
-
-
-def _newton_tree(
-    predicted: DataFrame, features: str, params: BoostingParams
-) -> DecisionTreeRegressionModel:
-    shifted = F.greatest(1 + F.col(PREDICTION), F.lit(_MIN_SHIFTED_PREDICTION))
-    gap = F.log1p(LABEL) - F.log(shifted)
-    bend = F.greatest(1 + gap, F.lit(_MIN_RELATIVE_CURVATURE))
-    steps = predicted.select(
-        F.col(features).alias(FEATURES),
-        (gap * shifted / bend).alias("_step"),
-        (bend / (shifted * shifted)).alias(WEIGHT),
-    )
-    least_share = params.min_child_weight / steps.agg(F.sum(WEIGHT)).first()[0]
+def _fit_tree(steps: DataFrame, params: BoostingParams) -> DecisionTreeRegressionModel:
+    least_share = params.min_child_weight / steps.agg(F.sum("curvature")).first()[0]
     return DecisionTreeRegressor(
-        labelCol="_step",
-        predictionCol="_fitted_step",
-        weightCol=WEIGHT,
+        labelCol="step",
+        predictionCol="fitted_step",
+        weightCol="curvature",
         maxDepth=params.max_depth,
         minWeightFractionPerNode=min(max(least_share, params.min_leaf_share), _MAX_LEAF_SHARE),
         maxBins=params.max_bins,
         seed=params.seed,
     ).fit(steps)
-
-
-def _ensemble_of(
-    trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
-    """Calls the model's public constructor from trees and weights, which PySpark does not wrap."""
-    jvm = SparkSession.active()._jvm
-    regression = jvm.org.apache.spark.ml.regression
-    new_array = GBTRegressionModel._new_java_array
-    return GBTRegressionModel(
-        regression.GBTRegressionModel(
-            f"gbtr_{uuid.uuid4().hex[:12]}",
-            new_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel),
-            new_array([float(weight) for weight in weights], jvm.double),
-        )
-    )

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions import mape
-from pricewright.models.boosting import Booster, BoostingParams, fit_squared_log, gbt_fit
+from pricewright.models.booster import Booster
+from pricewright.models.boosting import BoostingParams, fit_squared_log, gbt_fit
 from pricewright.models.surrogate import Surrogate
 from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.session import run_together

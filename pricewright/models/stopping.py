@@ -9,10 +9,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.metrics import mape, mape_divisor
-from pricewright.models.boosting import WEIGHT, Booster, BoostingParams, gbt_fit
+from pricewright.functions import mape
+from pricewright.models.booster import Booster
+from pricewright.models.boosting import BoostingParams, gbt_fit
 from pricewright.sources.tables import small_table
-from pricewright.spec import FEATURES, LABEL
 
 DEFAULT_PATIENCE = 250
 
@@ -31,7 +31,7 @@ class StoppedFit:
 
     def learning_curves(self, train: DataFrame, validation: DataFrame) -> DataFrame:
         """The MAPE of both sets after each tree, and the ``kept_mape`` of the kept model."""
-        curves = zip(count(1), _mape_curve(self.grown, train), self.validation_curve)
+        curves = zip(count(1), self.grown.mape_curve(train), self.validation_curve)
         schema = "round_no int, train_mape double, validation_mape double"
         n_validation, kept_mape = self.kept.predict(validation).agg(F.count("*"), mape()).first()
         return small_table(train.sparkSession, curves, schema).select(
@@ -58,7 +58,7 @@ def early_stop(
     applied afterwards, which selects the same model but saves no fitting time.
     """
     grown = gbt_fit(train, params)
-    curve = _mape_curve(grown, validation)
+    curve = grown.mape_curve(validation)
     n_kept, n_seen = stopping_point(curve, patience)
     return StoppedFit(grown.first(n_kept), curve[:n_seen], grown)
 
@@ -72,14 +72,3 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
         if at - best >= patience:
             return best + 1, at + 1
     return best + 1, len(errors)
-
-
-def _mape_curve(grown: Booster, rows: DataFrame) -> list[float]:
-    """MAPE is absolute error weighted by 1 / |label|, which MLlib tracks in one pass."""
-    weighted = rows.select(FEATURES, LABEL, (1 / mape_divisor(LABEL)).alias(WEIGHT))
-    mean_weight = weighted.agg(F.avg(WEIGHT)).first()[0]
-    if mean_weight is None:
-        raise ValueError("there are no rows to validate on")
-    return [
-        error * mean_weight for error in grown.ensemble.evaluateEachIteration(weighted, "absolute")
-    ]

@@ -1,14 +1,14 @@
 """The fitting budgets of the ready-made queries.
 
-Every fit uses all rows and all features. Only the numbers of trees, trials and folds are below
-the library's defaults, so that a query answers in about a minute and not in hours.
+Every fit is given all rows and all features, but far fewer trees, trials and folds than the
+library's defaults, so that a query answers in about a minute and not in hours.
 """
 
 from pricewright.models.boosting import BoostingParams
 from pricewright.models.search import SearchOptions
 from pricewright.plans.train import TrainingOptions
 
-QUICK_FIT = BoostingParams(max_depth=4, learning_rate=0.5, n_estimators=10)
+QUICK_FIT = BoostingParams(max_depth=4, learning_rate=0.5, n_estimators=10, shrink_first_tree=False)
 QUICK_SEARCH = SearchOptions(random_trials=3, guided_trials=1).with_trees(3, 5)
 QUICK_TRAINING = TrainingOptions(search=QUICK_SEARCH, folds=3)
 

@@ -13,7 +13,7 @@ from pricewright.models.folds import kfold_train
 from pricewright.models.stopping import early_stop, stopping_point
 from pricewright.sources.tables import small_table
 
-PARAMS = BoostingParams(max_depth=3, learning_rate=0.5, n_estimators=4)
+PARAMS = BoostingParams(max_depth=3, learning_rate=0.5, n_estimators=4, shrink_first_tree=False)
 
 
 def vectors(spark, features, labels):
@@ -32,11 +32,13 @@ def predictions(booster, rows):
     return [row.prediction for row in booster.predict(rows).orderBy("id").collect()]
 
 
-def test_boosting_predicts_held_out_rows_and_repeats_itself(spark):
+@pytest.mark.parametrize("shrink_first_tree", [False, True])
+def test_boosting_predicts_held_out_rows_and_repeats_itself(spark, shrink_first_tree):
     train, held_out = sample(spark, 1), sample(spark, 2)
-    booster = gbt_fit(train, PARAMS)
+    params = replace(PARAMS, shrink_first_tree=shrink_first_tree)
+    booster = gbt_fit(train, params)
     assert booster.predict(held_out).agg(r2()).first()[0] > 0.8
-    assert predictions(gbt_fit(train, PARAMS), held_out) == predictions(booster, held_out)
+    assert predictions(gbt_fit(train, params), held_out) == predictions(booster, held_out)
 
 
 @pytest.mark.parametrize("fit", [gbt_fit, fit_squared_log])
@@ -48,6 +50,14 @@ def test_a_share_of_zero_still_fits_but_no_rows_do_not(spark, fit):
         fit(train.limit(0), PARAMS)
 
 
+def test_a_shrunk_first_tree_starts_from_the_mean(spark):
+    rows = vectors(spark, [[0], [1]], [2.0, 6.0])
+    booster = gbt_fit(rows, replace(PARAMS, shrink_first_tree=True, n_estimators=2))
+    assert predictions(booster.first(1), rows) == pytest.approx([3.0, 5.0])
+    assert predictions(booster, rows) == pytest.approx([2.5, 5.5])
+    assert booster.mape_curve(rows) == pytest.approx([1 / 3, 1 / 6])
+
+
 def test_the_squared_log_fit_takes_newton_steps_from_the_base_score(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
     groups = [np.array([1.0, 2.0]), np.array([4.0, 6.0])]
