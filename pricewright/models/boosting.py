@@ -33,6 +33,10 @@ _MIN_RELATIVE_CURVATURE = 0.1
 _MAX_LEAF_SHARE = math.nextafter(0.5, 0)
 _TREES_PER_CHECKPOINT = 10
 
+# Given the model so far, how many trees it should have. It is asked after the first tree and again
+# whenever its answer is reached; the fit ends once the answer no longer grows.
+TreeGoal = Callable[[Booster], int]
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -56,12 +60,15 @@ class BoostingParams:
     seed: int = DEFAULT_SEED
 
 
-def gbt_fit(train: DataFrame, params: BoostingParams = BoostingParams()) -> Booster:
+def gbt_fit(
+    train: DataFrame, params: BoostingParams = BoostingParams(), tree_goal: TreeGoal | None = None
+) -> Booster:
     """Fit with squared-error loss. Here ``subsample`` is a tree's share of the rows.
 
     The fit starts from the mean label, which is the best constant for this loss, and so has no
     use for ``base_score``. Without ``shrink_first_tree`` it is MLlib's booster, which bins the
-    features only once. That is much faster for shallow trees, but less accurate for deep ones.
+    features only once. That is much faster for shallow trees, but less accurate for deep ones,
+    and it grows all trees whatever ``tree_goal`` would say.
     """
     rows = train.select(FEATURES, LABEL)
     n_rows, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
@@ -76,7 +83,7 @@ def gbt_fit(train: DataFrame, params: BoostingParams = BoostingParams()) -> Boos
         drawn = predicted.sample(share, seed=int(random.integers(2**31)))
         return drawn.select(FEATURES, F.col(LABEL) - F.col(PREDICTION), F.lit(1.0))
 
-    return _fit_newton_steps(rows, mean_label, steps, params)
+    return _fit_newton_steps(rows, mean_label, steps, params, tree_goal)
 
 
 def has_log_loss(label: ColumnOrName = LABEL) -> Column:
@@ -126,23 +133,31 @@ def _fit_with_mllib(rows: DataFrame, share: float, params: BoostingParams) -> Bo
 
 
 def _fit_newton_steps(
-    rows: DataFrame, start: float, steps: Callable[[DataFrame], DataFrame], params: BoostingParams
+    rows: DataFrame,
+    start: float,
+    steps: Callable[[DataFrame], DataFrame],
+    params: BoostingParams,
+    tree_goal: TreeGoal | None = None,
 ) -> Booster:
     """Boost tree by tree. ``steps`` turns predicted rows into what the next tree learns from.
 
     That is three columns: the features, the loss's -slope / curvature, and its curvature.
     """
     trees, predicted = [], rows.withColumn(PREDICTION, F.lit(start))
+    improved = (F.col(PREDICTION) + params.learning_rate * F.col("fitted_step")).alias(PREDICTION)
+    goal = params.n_estimators if tree_goal is None else 1
     with closing(RollingCheckpoint("boosting")) as checkpoint:
-        for number in range(params.n_estimators):
-            if trees:
-                improved = F.col(PREDICTION) + params.learning_rate * F.col("fitted_step")
-                stepped = trees[-1].transform(predicted)
-                predicted = stepped.select(FEATURES, LABEL, improved.alias(PREDICTION))
-                if number % _TREES_PER_CHECKPOINT == 0:
-                    predicted = checkpoint.cut(predicted)
+        while True:
             trees.append(_fit_tree(steps(predicted).toDF(FEATURES, "step", "curvature"), params))
-    return Booster.of(trees, [params.learning_rate] * len(trees), start)
+            if len(trees) >= goal:
+                booster = Booster.of(trees, [params.learning_rate] * len(trees), start)
+                if goal < params.n_estimators:
+                    goal = min(tree_goal(booster), params.n_estimators)
+                if len(trees) >= goal:
+                    return booster
+            predicted = trees[-1].transform(predicted).select(FEATURES, LABEL, improved)
+            if len(trees) % _TREES_PER_CHECKPOINT == 0:
+                predicted = checkpoint.cut(predicted)
 
 
 def _fit_tree(steps: DataFrame, params: BoostingParams) -> DecisionTreeRegressionModel:

@@ -24,6 +24,7 @@ class StoppedFit:
     kept: Booster
     validation_curve: list[float]
     grown: Booster
+    max_trees: int
 
     @property
     def validation_mape(self) -> float:
@@ -42,7 +43,7 @@ class StoppedFit:
             "validation_mape",
             (F.col("round_no") == self.kept.n_trees).alias("is_best"),
             F.lit(kept_mape).alias("kept_mape"),
-            F.lit(self.grown.n_trees).alias("max_rounds"),
+            F.lit(self.max_trees).alias("max_rounds"),
         )
 
 
@@ -52,15 +53,19 @@ def early_stop(
     params: BoostingParams = BoostingParams(),
     patience: int = DEFAULT_PATIENCE,
 ) -> StoppedFit:
-    """Boost, and keep the trees up to the lowest validation MAPE that ``patience`` reaches.
+    """Boost until ``patience`` trees bring no lower validation MAPE, and keep the best model.
 
-    MLlib's own stopping knows neither MAPE nor patience. So all trees are grown and the rule is
-    applied afterwards, which selects the same model but saves no fitting time.
+    Validation runs only when a stop is due, and then covers all trees so far in one pass.
     """
-    grown = gbt_fit(train, params)
+
+    def tree_goal(so_far: Booster) -> int:
+        n_best, _ = stopping_point(so_far.mape_curve(validation), patience)
+        return n_best + patience
+
+    grown = gbt_fit(train, params, tree_goal if patience < params.n_estimators else None)
     curve = grown.mape_curve(validation)
     n_kept, n_seen = stopping_point(curve, patience)
-    return StoppedFit(grown.first(n_kept), curve[:n_seen], grown)
+    return StoppedFit(grown.first(n_kept), curve[:n_seen], grown, params.n_estimators)
 
 
 def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:

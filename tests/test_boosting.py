@@ -113,6 +113,16 @@ def test_an_overfitting_model_is_cut_back_to_its_best_tree(spark):
     assert predictions(fit.kept, validation) == pytest.approx(predictions(refit, validation))
 
 
+def test_no_tree_is_grown_after_patience_has_run_out(spark):
+    # Predictions move from 4 towards 2 and 6, and pass the validation labels at the second tree.
+    train, validation = (vectors(spark, [[0], [1]], labels) for labels in ([2.0, 6.0], [2.5, 5.5]))
+    params = replace(PARAMS, shrink_first_tree=True, n_estimators=500)
+    fit = early_stop(train, validation, params, patience=2)
+    assert (fit.kept.n_trees, fit.grown.n_trees) == (2, 4)
+    curves = fit.learning_curves(train, validation).select("round_no", "is_best", "max_rounds")
+    assert curves.collect() == [(number, number == 2, 500) for number in range(1, 5)]
+
+
 def test_every_repeat_predicts_each_row_once_and_the_best_fold_is_kept(spark):
     rows = sample(spark, 1)
     folds = kfold_train(rows, "id", PARAMS, folds=2, repeats=2)
