@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,12 +61,13 @@ class TabularState:
         )
         return cls(means, modes, *codes)
 
-    def impute(self, rows: DataFrame) -> DataFrame:
+    def impute(self, rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
         """Fill missing numbers with their training mean and missing categories with their mode."""
-        numbers = cast_columns(rows, list(self.means), "double")
-        typed = cast_columns(numbers, list(self.modes), "string")
-        fills = self.means | self.modes
-        return typed.fillna(fills) if fills else typed
+        for kind, fitted in (("double", self.means), ("string", self.modes)):
+            fills = {name: fill for name, fill in fitted.items() if only is None or name in only}
+            if fills:
+                rows = cast_columns(rows, list(fills), kind).fillna(fills)
+        return rows
 
     def mask_unseen(self, filled: DataFrame) -> DataFrame:
         """Replace each category value that training did not see with ``UNKNOWN``."""

@@ -19,7 +19,7 @@ from pricewright.spec import LABEL
 _MIN_PARTITION_CELLS = 2**20
 _MAX_PARTITION_CELLS = 2**26
 # MLlib fits on finite features only. Trees just compare values, so these act like infinities.
-_FINITE_STAND_INS = {math.inf: 1e300, -math.inf: -1e300}
+_FINITE_STAND_INS = {math.inf: 1e300, -math.inf: -1e300, math.nan: 0.0}
 
 
 @contextmanager
@@ -47,7 +47,9 @@ def training_set(
         .repartition(partitions, spec.id_column, "_piece")
         .sortWithinPartitions(F.xxhash64(spec.id_column, *spec.inputs, LABEL))
     )
-    finite = featurizer.tabular.impute(placed).replace(_FINITE_STAND_INS)
+    unbounded = [name for name, mean in featurizer.tabular.means.items() if not math.isfinite(mean)]
+    filled = featurizer.tabular.impute(placed, only=[*keep, *unbounded])
+    finite = filled.replace(_FINITE_STAND_INS, subset=unbounded)
     vectors = featurizer.transform(finite, [spec.id_column, LABEL, *keep])
     vectors.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and one generated for a wide table can be longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Tree fitting shuffles large arrays of split statistics, which Kryo writes much faster.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for every expression dominates planning for wide tables.
