@@ -14,6 +14,8 @@ from pricewright.functions import words
 
 # The covariance of this many terms takes 128 MB, and seconds to decompose.
 MAX_EXACT_TERMS = 4096
+# Every task sends a matrix of its own, which only pays for this many texts or more.
+_MIN_TASK_TEXTS = 10_000
 
 
 def term_covariance(
@@ -38,8 +40,9 @@ def term_covariance(
 
     # A fixed layout fixes the order of the additions, so that a rerun finds the same components.
     cores = corpus.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, corpus.count() // _MIN_TASK_TEXTS))
     cells = (
-        corpus.repartition(cores, "text_id")
+        corpus.repartition(tasks, "text_id")
         .sortWithinPartitions("text_id")
         .select(words("text_value").alias("tokens"), "n_rows")
         .mapInArrow(summarize, "cell bigint, total double")

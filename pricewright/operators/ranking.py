@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import constant
@@ -37,12 +37,11 @@ def _place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def _is_first(*order: Column | str) -> Column:
-    """For tables with one row for each trial or fold, whose size the job's options set."""
-    return F.row_number().over(Window.orderBy(*order)) == 1
-
-
 def best_fold(fold_scores: DataFrame) -> DataFrame:
     """Add ``is_best``, marking the lowest non-null ``mape``; the earliest fold wins a tie."""
-    lowest = _is_first(F.asc_nulls_last("mape"), "repeat_no", "fold")
-    return fold_scores.withColumn("is_best", lowest & F.isnotnull("mape"))
+    scores = materialize(fold_scores, "fold-scores")
+    best = scores.where(F.isnotnull("mape")).orderBy("mape", "repeat_no", "fold").first()
+    if best is None:
+        return scores.withColumn("is_best", F.lit(False))
+    is_best = (F.col("repeat_no") == best.repeat_no) & (F.col("fold") == best.fold)
+    return scores.withColumn("is_best", is_best)

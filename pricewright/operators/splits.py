@@ -2,7 +2,7 @@
 
 Keys are shuffled by ordering them on the MD5 digest of ``<seed>:<key>``. A split is a few cuts
 in that order. Finding the cuts takes two or three counting passes over the key column; after
-that a row's part follows from its key alone, so the table is never sorted, joined or shuffled.
+that a row's part follows from its key alone, so only keys are ever shuffled, never rows.
 """
 
 from __future__ import annotations

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import quoted
+from pricewright.sources.tables import small_table
 
 # The rank error of a quantile is at most the inverse of this number.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 5000
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
@@ -70,15 +71,16 @@ def column_spreads(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row for each column and ``pct``: a value of the column near that percentile."""
-    shares = ", ".join(str(percent / 100) for percent in percents)
-    sketched = describe_columns(
-        as_numbers(rows, columns),
-        columns,
-        n_present="count({0})",
-        values=f"percentile_approx({{0}}, array({shares}), {_QUANTILE_ACCURACY})",
-    )
-    return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct")).select(
-        "feature_name", "pct", "n_present", F.get("values", "at").alias("approx_value")
+    cells = as_numbers(rows, columns).unpivot([], list(columns), "feature_name", "value")
+    shares = [percent / 100 for percent in percents]
+    return (
+        _group_for_sketching(cells, "feature_name", columns)
+        .agg(
+            F.count("value").alias("n_present"),
+            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("values"),
+        )
+        .select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
+        .select("feature_name", "pct", "n_present", F.get("values", "at").alias("approx_value"))
     )
 
 
@@ -88,21 +90,25 @@ def approx_distinct(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     ``values`` gives for each name the array of texts that a row contributes. Nulls do not count.
     """
     # Without the cast, `unpivot` would take from the first array whether any may hold nulls.
-    arrays = rows.select(
-        *(array.cast("array<string>").alias(name) for name, array in values.items())
-    )
-    stacked = arrays.unpivot([], list(values), "column_name", "values").select(
-        "column_name", F.explode_outer("values").alias("value")
+    cells = (
+        rows.select(*(array.cast("array<string>").alias(name) for name, array in values.items()))
+        .unpivot([], list(values), "column_name", "values")
+        .select("column_name", F.explode_outer("values").alias("value"))
     )
-    # A null for every name keeps the names of an empty table in the result.
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(values))).alias("column_name"))
     # The sketch ignores empty text, which is a value here, so it is fed hashes.
     hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    return (
-        stacked.unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
-        )
+    return _group_for_sketching(cells, "column_name", list(values)).agg(
+        F.count("value").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
     )
+
+
+def _group_for_sketching(cells: DataFrame, label: str, names: Sequence[str]) -> GroupedData:
+    """One group for each of ``names``, even if there are no cells.
+
+    One task merges a group's sketches, so there is one for each core and not for each partition.
+    """
+    spark = cells.sparkSession
+    nulls = small_table(spark, ((name,) for name in names), f"{label} string")
+    per_core = cells.coalesce(spark.sparkContext.defaultParallelism)
+    return per_core.unionByName(nulls, allowMissingColumns=True).groupBy(label)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.drugs import INGREDIENT_COLUMNS, PACKAGING_COLUMNS
+from pricewright.operators.skew import fill_cores
 from pricewright.plans.prepare import Lookups
 from pricewright.session import run_together
 from pricewright.sources.csv_files import csv_scan
@@ -36,6 +37,5 @@ class CsvInputs:
         jobs = [partial(csv_scan, spark, path, types, self.multiline) for path, types in inputs]
         scans = run_together(spark, jobs)
         drugs, packaging, ingredients = (scan.rows for scan in scans)
-        return drugs, Lookups.from_raw(packaging, ingredients), union_all(
-            scan.rejected for scan in scans
-        )
+        rejected = union_all(scan.rejected for scan in scans)
+        return fill_cores(drugs), Lookups.from_raw(packaging, ingredients), rejected

@@ -104,6 +104,6 @@ def infer_types(texts: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with the header. Nulls become empty fields."""
-    rows.write.options(**DIALECT).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files, each with the header. Nulls become empty fields."""
+    rows.write.options(**DIALECT).csv(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,8 +12,6 @@ from pricewright.sources.csv_files import DIALECT, write_csv
 from pricewright.sources.folders import Folder, version_path
 from pricewright.spec import FeatureSpec
 
-_SPARK_OUTPUT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
-
 
 def project_predictions(priced: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The id and price of every row, repeats included."""
@@ -21,17 +19,21 @@ def project_predictions(priced: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def csv_sink(priced: DataFrame, spec: FeatureSpec, root: str, version: str) -> str:
-    """Write the folder ``submission_<version>``, replacing an earlier submission of that name.
+    """Write the folder ``submission_<version>`` and return its path.
 
-    A folder that holds anything but a submission's own files is left alone, and the write fails.
+    The files are written aside first, so a run that fails leaves an earlier submission in place.
+    One that succeeds takes over the name, and the earlier one is kept in ``<root>/_replaced``.
     """
-    path = version_path(root, "submission", version)
-    present = Folder(priced.sparkSession, path).names()
-    foreign = [name for name in present if not _SPARK_OUTPUT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a submission: it holds {foreign[0]}")
-    write_csv(project_predictions(priced, spec), path, mode="overwrite")
-    return path
+    spark = priced.sparkSession
+    target = Folder(spark, version_path(root, "submission", version))
+    own_name = f"submission_{version}-{uuid.uuid4().hex[:8]}"
+    draft, archive = Folder(spark, root) / f"_{own_name}", Folder(spark, root) / "_replaced"
+    write_csv(project_predictions(priced, spec), draft.path)
+    if target.exists():
+        archive.create()
+        target.move_to(archive / own_name)
+    draft.move_to(target)
+    return target.path
 
 
 def read_submission(spark: SparkSession, spec: FeatureSpec, root: str, version: str) -> DataFrame:

@@ -69,15 +69,12 @@ class RunningState:
         n_documents = of_kind("rows", "column_name", "entry", "n").first().n
         mean = F.coalesce(F.try_divide("total", "n"), F.lit(0.0))
         counts = of_kind("category", *CATEGORY_KEY, "n_rows").drop("total")
+        terms = of_kind("term", "text_column", "term", "doc_freq")
         return state_entries(
             of_kind("number", "feature_name", "entry", "n").withColumn("mean_value", mean),
             column_modes(counts, CATEGORIES),
             category_dictionary(counts, CATEGORIES),
-            [
-                of_kind("term", "text_column", "term", "doc_freq").withColumn(
-                    "idf", idf(n_documents)
-                )
-            ],
+            [terms.withColumn("idf", idf(n_documents))],
         )
 
 

@@ -143,13 +143,20 @@ def test_a_rerun_replaces_only_its_own_version(spark, tmp_path):
     assert read_submission(spark, DRUG_SPEC, str(tmp_path), "b").collect() == [("x", 2.0)]
 
 
-def test_a_submission_never_replaces_other_files(spark, tmp_path):
-    notes = tmp_path / "submission_latest" / "notes.txt"
-    notes.parent.mkdir()
-    notes.write_text("keep me")
-    rows = small_table(spark, [("x", 1.0)], "drug_id string, price double")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+def test_a_rerun_never_loses_the_earlier_submission(spark, tmp_path):
+    def write(price):
+        rows = spark.range(1).selectExpr("'x' AS drug_id", f"{price} AS price")
         csv_sink(rows, DRUG_SPEC, str(tmp_path), "latest")
+
+    write("1.5")
+    with pytest.raises(Exception, match="stopped half way"):
+        write("if(id = 0, raise_error('stopped half way'), 0)")
+    assert read_submission(spark, DRUG_SPEC, str(tmp_path), "latest").collect() == [("x", 1.5)]
+    write("2.5")
+    assert any("x,1.5" in part.read_text() for part in tmp_path.glob("_replaced/*/*.csv"))
+
+
+def test_a_version_name_cannot_leave_its_folder(spark, tmp_path):
+    rows = small_table(spark, [("x", 1.0)], "drug_id string, price double")
     with pytest.raises(ValueError, match="a version is named"):
         csv_sink(rows, DRUG_SPEC, str(tmp_path), "latest/..")
-    assert notes.exists()
