@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,7 +33,7 @@ from pricewright.workspace import materialize
 # Terms and loadings that measure up to this size are broadcast; larger ones are joined.
 MAX_BROADCAST_BYTES = 160 * 2**20
 _MAX_EXACT_TERM_BYTES = 16 * 2**20
-# The search for enough components of a wide vocabulary starts here and doubles.
+# The search for enough components of a wide vocabulary runs between these numbers.
 _FIRST_WIDE_COMPONENTS = 128
 _MAX_WIDE_COMPONENTS = 2048
 _TERMS_SCHEMA = "term string, idf double, term_mean double, loadings array<double>"
@@ -226,12 +227,7 @@ def _fit_wide(
         needed = options.components_needed(found.variances, total)
         if needed <= sought:
             break
-        sought *= 2
-        if sought > _MAX_WIDE_COMPONENTS:
-            raise ValueError(
-                f"{_MAX_WIDE_COMPONENTS} components hold only {found.variances.sum() / total:.0%} "
-                "of the text's variance: keep less of it, or prune the vocabulary (see TextOptions)"
-            )
+        sought = _next_attempt(found.variances, total, options)
     found = found.first(needed)
     joined = vocabulary.join(moments, "term").join(found.loadings(matrix), "term")
     terms = joined.select(
@@ -243,6 +239,19 @@ def _fit_wide(
     return total, found.variances, found.centre, _collect_if_small(materialize(terms, "loadings"))
 
 
+def _next_attempt(too_few: np.ndarray, total: float, options: TextOptions) -> int:
+    """How many components to seek next. No further one holds more variance than the last found."""
+    missing = options.variance * total - too_few.sum()
+    allowed = options.max_components or math.inf
+    fewest = min(len(too_few) + 1 + int(missing / too_few[-1]), allowed)
+    if fewest > _MAX_WIDE_COMPONENTS:
+        raise ValueError(
+            f"{options.variance:.0%} of the text's variance takes {fewest} or more components: "
+            "keep less of it, or prune the vocabulary (see TextOptions)"
+        )
+    return min(2 * fewest, allowed, _MAX_WIDE_COMPONENTS)
+
+
 def _without_components(column: str, vocabulary: DataFrame, n_terms: int) -> TextComponents:
     terms = vocabulary.select(
         "term",

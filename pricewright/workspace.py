@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark reads thousands of rows at once, but never past a row group. Small groups thus keep tables
+# of long vectors within a task's memory.
+_ROW_GROUP_BYTES = 16 * 2**20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,7 +37,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -83,6 +83,13 @@ def test_the_iterative_fit_widens_until_it_holds_enough_variance(spark, texts, m
     assert model.n_components == len(DensePca(texts).eigenvalues) > 10
 
 
+def test_a_text_that_needs_too_many_components_is_refused(spark, texts, monkeypatch):
+    monkeypatch.setattr(components, "_FIRST_WIDE_COMPONENTS", 8)
+    monkeypatch.setattr(components, "_MAX_WIDE_COMPONENTS", 10)
+    with pytest.raises(ValueError, match="prune the vocabulary"):
+        pca_fit(as_rows(spark, texts), "text", TextOptions(max_exact_terms=0))
+
+
 def test_a_texts_scores_do_not_depend_on_its_batch(spark, texts):
     model = pca_fit(as_rows(spark, texts), "text", TextOptions(max_components=3))
     among_others = whitened(spark, model, NEW_TEXTS + texts)
