@@ -94,9 +94,8 @@ def assert_same_rows(
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]}"
     for left, right in zip(found, wanted):
-        assert left == right or all(
-            _close(*pair) for pair in zip(left, right, strict=True)
-        ), (left, right)
+        same = left == right or all(_close(*pair) for pair in zip(left, right, strict=True))
+        assert same, f"{left} instead of {right}"
 
 
 def final_plan(table: DataFrame) -> str:
@@ -114,7 +113,6 @@ def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
 
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(
-            left, right, rel_tol=1e-9, abs_tol=1e-12
-        ) or math.isnan(left) and math.isnan(right)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right

@@ -12,6 +12,7 @@ from pricewright.models.price_model import PriceModel
 from pricewright.models.training_set import training_set
 from pricewright.sources.tables import small_table
 from pricewright.spec import FeatureSpec, MissingColumnError
+from pricewright.workspace import materialize
 from tests.support import assert_same_rows, final_plan
 
 SCHEMA = "id int, flag int, form string, maker string"
@@ -86,6 +87,22 @@ def test_copies_of_one_row_do_not_pile_up_in_the_training_set(spark, featurizer)
     assert sum(sizes) == 3000 and len(sizes) > 1
 
 
+def test_lost_partitions_of_the_training_set_are_rebuilt_row_for_row(spark, featurizer):
+    rows = spark.range(0, 600, numPartitions=4).selectExpr(
+        "least(id, 400) AS id", "id AS flag", "'pill' AS form", "'aa' AS maker", "1D AS logprice"
+    )
+    with training_set(materialize(rows), featurizer) as vectors:
+        cached = vectors.withColumn("partition", F.spark_partition_id()).collect()
+    assert vectors.withColumn("partition", F.spark_partition_id()).collect() == cached
+
+
+def test_columns_may_share_the_names_of_fitted_tables(training, featurizer):
+    renamed = training.toDF("code", "count", "category", "term")
+    spec = FeatureSpec("code", "price", numeric=["count"], categories=["category"], texts=["term"])
+    vectors = Featurizer.fit(renamed, spec).transform(renamed, ["code"])
+    assert vectors.collect() == featurizer.transform(training, ["id"]).collect()
+
+
 def test_an_infinite_feature_sorts_above_all_others(spark):
     values = [(1, 1.0, 1.0), (2, 2.0, 1.0), (3, math.inf, 5.0), (4, None, 5.0)]
     rows = small_table(spark, values, "id int, size double, logprice double")

@@ -60,9 +60,8 @@ def test_training_reports_what_it_set_aside(spark, models):
     unparsable = reports.read("findings").where("problem = 'unparsable'")
     expected = [("P8", "reimbursement_rate"), ("P10", "marketing_declaration_date")]
     assert_same_rows(unparsable.select("drug_id", "column_name"), expected)
-    assert [
-        reports.read(name).count() for name in ("rejected_records", "trials", "folds")
-    ] == [0, 3, 2]
+    sizes = {"rejected_records": 0, "trials": 3, "folds": 2}
+    assert {name: reports.read(name).count() for name in sizes} == sizes
 
 
 def test_scoring_twice_leaves_one_submission(spark, data, unpriced, models, model, tmp_path):

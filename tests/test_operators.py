@@ -96,9 +96,8 @@ def test_the_baseline_has_a_null_group_and_falls_back_to_the_overall_mean(spark)
     rows = small_table(spark, [("a", 0.0), (None, 0.0), ("new", 0.0)], schema)
     expected = [("a", 0.0, 1.5), (None, 0.0, 6.0), ("new", 0.0, 3.0)]
     assert_same_rows(predict_group_mean(train, rows, "form"), expected)
-    assert {
-        row.prediction for row in predict_group_mean(train.limit(0), rows, "form").collect()
-    } == {None}
+    untrained = predict_group_mean(train.limit(0), rows, "form")
+    assert {row.prediction for row in untrained.collect()} == {None}
 
 
 def test_a_lone_fold_has_nothing_to_be_fitted_on(spark):
