@@ -80,7 +80,8 @@ def gbt_fit(
     random = np.random.default_rng(params.seed)
 
     def steps(predicted: DataFrame) -> DataFrame:
-        drawn = predicted.sample(share, seed=int(random.integers(2**31)))
+        # PySpark drops the seed if the fraction is passed by position.
+        drawn = predicted.sample(fraction=share, seed=int(random.integers(2**31)))
         return drawn.select(FEATURES, F.col(LABEL) - F.col(PREDICTION), F.lit(1.0))
 
     return _fit_newton_steps(rows, mean_label, steps, params, tree_goal)

@@ -50,6 +50,16 @@ def test_a_share_of_zero_still_fits_but_no_rows_do_not(spark, fit):
         fit(train.limit(0), PARAMS)
 
 
+def test_the_seed_decides_which_rows_a_tree_draws(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TREE", 1)
+    rows = sample(spark, 1)
+    params = replace(PARAMS, shrink_first_tree=True, subsample=0.5, n_estimators=1)
+    first, again, other = (
+        predictions(gbt_fit(rows, replace(params, seed=seed)), rows) for seed in (1, 1, 2)
+    )
+    assert first == again != other
+
+
 def test_a_shrunk_first_tree_starts_from_the_mean(spark):
     rows = vectors(spark, [[0], [1]], [2.0, 6.0])
     booster = gbt_fit(rows, replace(PARAMS, shrink_first_tree=True, n_estimators=2))
