@@ -38,6 +38,11 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

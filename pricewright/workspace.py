@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark reads thousands of rows at once, but never past a row group. Small groups thus keep tables
 # of long vectors within a task's memory.
 _ROW_GROUP_BYTES = 16 * 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,6 +52,34 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return write_table(rows, f"{scratch_dir(rows.sparkSession, label)}/table")
 
 
+class Scratch:
+    """The intermediate tables of a job of many steps, removed when its ``with`` block ends.
+
+    Outside such a block they last until the application ends. Once a table is written, nothing
+    can need the shuffle files behind it again, so those are released at once.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = _new_folder(spark, label)
+        self._numbers = itertools.count()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return a scan of them."""
+        settings = rows.sparkSession.conf
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return write_table(rows, f"{self._folder.path}/{next(self._numbers)}")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+
 class RollingCheckpoint:
     """Cuts the lineage of an iterative job, keeping only its newest table on storage."""
 
