@@ -57,14 +57,16 @@ def map_texts(
 def map_rows(
     rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
 ) -> DataFrame:
-    """A table of the tuples that ``step`` yields while it reads a partition's rows in order."""
+    """A table of the tuples that ``step`` yields while it reads a partition's rows in order.
+
+    An array of integers reaches it as a NumPy array, and everything else as Python values.
+    """
     record = pa.struct(to_arrow_schema(DataType.fromDDL(returns)))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                columns = batch.slice(start, _ROWS_AT_ONCE).columns
-                yield from zip(*(column.to_pylist() for column in columns))
+                yield from zip(*map(_values, batch.slice(start, _ROWS_AT_ONCE).columns))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(step(read(batches)))
@@ -90,3 +92,9 @@ class _PickledWithCode:
 def _lengths(column: pa.Array) -> np.ndarray:
     length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return length(column).fill_null(0).to_numpy()
+
+
+def _values(column: pa.Array) -> Iterable:
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+        return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()
