@@ -36,8 +36,13 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return keyed.join(findings.toDF(key, name), key, "left").drop(key)
 
 
-def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
-    """``doc_id`` and ``label`` of the documents that ``column`` marks as 0 or as 1, not both."""
-    known = labels.where(F.col(column).isin(0, 1) & F.isnotnull("doc_id"))
-    votes = known.groupBy("doc_id").agg(F.min(column).alias("low"), F.max(column).alias("high"))
-    return votes.where("low = high").select("doc_id", F.col("low").cast("int").alias("label"))
+def sampled_labels(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """The ``doc_id`` and ``label`` of up to ``max_rows`` of ``docs``, chosen by a hash of the id.
+
+    A document counts as labelled if ``column`` marks it as 0 or as 1, but not as both.
+    """
+    known = labels.where(F.col(column).isin(0, 1)).select("doc_id", F.col(column).alias("label"))
+    votes = known.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    present = votes.join(docs.select("doc_id").distinct(), "doc_id")
+    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return drawn.select("doc_id", F.col("label").cast("int"))
