@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.byte_bpe import ByteBpe
 from pricewright.llm.decontamination import find_contamination
+from pricewright.llm.jaccard_join import JaccardJoin
 from pricewright.llm.pii import find_personal_data
 from pricewright.llm.pii_mentions import BASE_KINDS
+from pricewright.llm.quality import fit_quality_model
 from pricewright.llm.secret_scan import RULES, find_secrets
 from pricewright.llm.spans import span_list
+from pricewright.llm.substring_dedup import remove_repeats
 from pricewright.llm.token_files import read_token_files, write_token_files
+from pricewright.llm.toxicity import fit_toxicity_model
 from pricewright.operators.skew import fill_cores
 from pricewright.sources.tables import read_table
 from pricewright.workspace import scratch_dir
@@ -38,6 +42,13 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report what is left of each document without the 50-word passages of earlier ones."""
+    cut = remove_repeats(read_documents(spark, sf_dir), min_words=50)
+    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files, and report where each document lies in them."""
     folder = output_dir or scratch_dir(spark, "tokens")
@@ -47,6 +58,19 @@ def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's quality by co-training, and say whether to keep it."""
+    docs = read_documents(spark, sf_dir)
+    scored = fit_quality_model(docs, read_table(spark, sf_dir, "labels")).score(docs)
+    keep = F.col("score") >= 0.5
+    return scored.select("doc_id", "score", keep.alias("keep"), "content_score", "metadata_score")
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    return JaccardJoin(width=3, percent=90).components(read_documents(spark, sf_dir))
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's well-formed personal data, and list it with what contexts add."""
     found = find_personal_data(read_documents(spark, sf_dir)).annotated()
@@ -86,6 +110,17 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's toxicity. A fifth are held out, so that accuracy can be measured."""
+    docs = read_documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def _span_report(kinds: tuple[str, ...], base: Column, spans: Column) -> list[Column]:
     """The number of ``base`` spans of each kind, their checksum, and the list of all ``spans``."""
 
