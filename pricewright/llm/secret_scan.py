@@ -130,7 +130,7 @@ def _parts(docs: DataFrame) -> DataFrame:
 
 def _matches(number: int, rule: Rule) -> Column:
     def describe(match: Column, place: Column) -> Column:
-        value_length = F.length(F.regexp_extract(match.text, rule.pattern, 1))
+        value_length = F.length(match.value)
         is_weak = value_length < rule.min_length if rule.kind else F.lit(True)
         return F.struct(
             F.lit(number).alias("rule"),
@@ -146,6 +146,7 @@ def _matches(number: int, rule: Rule) -> Column:
     pairs = F.arrays_zip(
         F.split("text", rule.pattern).alias("gap"),
         F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias("text"),
+        F.regexp_extract_all("text", F.lit(rule.pattern), 1).alias("value"),
     )
     return F.transform(F.filter(pairs, lambda pair: pair.text.isNotNull()), describe)
 
