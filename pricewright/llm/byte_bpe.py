@@ -103,7 +103,8 @@ class _Encoder:
             raise ValueError("the split pattern must not have capturing groups")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode([self._pattern.findall(text or "") for text in texts.to_pylist()])
+        pieces = [self._pattern.findall(text or "") for text in texts.to_pylist()]
+        return self._cache.encode(pa.array(pieces, pa.list_(pa.string())))
 
     def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         encoded = [piece.encode() for piece in pieces]

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable
-from itertools import chain, filterfalse
-from typing import AnyStr, Generic
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +15,26 @@ _MAX_PIECES = 2**19
 _MAX_PIECE_LENGTH = 32
 
 
-class PieceCache(Generic[AnyStr]):
+class PieceCache:
     """Remembers the ids of the short pieces met first, among which are all the frequent ones."""
 
-    def __init__(self, encode_pieces: Callable[[list[AnyStr]], Iterable[list[int]]]) -> None:
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]) -> None:
         self._encode_pieces = encode_pieces
-        self._known: dict[AnyStr, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[list[AnyStr]]) -> pa.ListArray:
+    def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of each text, given as the list of its pieces."""
-        known = self._known
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        for piece, ids in zip(new, self._encode_pieces(new), strict=True):
-            known[piece] = array("i", ids).tobytes()
-        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
-        for piece in new:
-            if len(known) > _MAX_PIECES or len(piece) > _MAX_PIECE_LENGTH:
-                del known[piece]
+        numbered = texts.flatten().dictionary_encode()
+        pieces = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        by_piece = self._look_up(pieces).take(numbered.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(texts.offsets), by_piece.values)
+
+    def _look_up(self, pieces: list[str]) -> pa.ListArray:
+        packed = list(map(self._known.get, pieces))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self._encode_pieces([pieces[place] for place in new])):
+            packed[place] = array("i", ids).tobytes()
+            if len(self._known) < _MAX_PIECES and len(pieces[place]) <= _MAX_PIECE_LENGTH:
+                self._known[pieces[place]] = packed[place]
         ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array([len(text) // ids.itemsize for text in packed], ids)
+        return list_array(np.fromiter(map(len, packed), int) // ids.itemsize, ids)

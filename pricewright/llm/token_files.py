@@ -21,7 +21,7 @@ import math
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricewright.functions.columns import constant
-from pricewright.llm.arrays import bounded_slices, encoded_texts, list_array, offsets_of
+from pricewright.llm.arrays import bounded_slices, list_array, offsets_of
 from pricewright.llm.piece_cache import PieceCache
 from pricewright.llm.simple8b import BLOCK_IDS, PackedIds, pack, unpack
 from pricewright.llm.tasks import share
@@ -48,6 +48,7 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _MANIFEST = "manifest"
 _WRITTEN = "part bigint, start bigint, file string, n_ids bigint, n_bytes bigint"
 _TEXT_BYTES_AT_ONCE = 2**19
+_WORDS_AT_ONCE = 128
 _IDS_AT_ONCE = 2**17
 
 
@@ -196,23 +197,32 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._word_by_word = tokenizer, word_by_word
-        self._cache = PieceCache(self._encode_pieces)
-        spaced, one, two = self._encode_pieces([b" one \n two\t", b"one", b"two"])
+        self._cache = PieceCache(self._encode_words if word_by_word else self._encode_texts)
+        spaced, one, two = self._encode_texts([" one \n two\t", "one", "two"])
         if word_by_word and spaced != one + two:
             raise ValueError("this tokenizer encodes white space, so it needs whole texts")
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
-        ids = self._cache.encode(
-            [text.split() if self._word_by_word else [text] for text in encoded_texts(texts)]
-        )
+        texts = texts.fill_null("")
+        whole = list_array([1] * len(texts), texts)
+        ids = self._cache.encode(pc.ascii_split_whitespace(texts) if self._word_by_word else whole)
         offsets = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
         return list_array(np.diff(offsets) + 1, ended)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         # The library's batch call would start a thread for every core of the machine.
-        encode = self._tokenizer.encode
-        return [encode(piece.decode(), add_special_tokens=False).ids for piece in pieces]
+        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """A call costs more than a word does, so words go in together and offsets part them."""
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            group = words[start : start + _WORDS_AT_ONCE]
+            encoding = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
+            token_starts = [token_start for token_start, _ in encoding.offsets]
+            cuts = np.searchsorted(token_starts, offsets_of([len(word) + 1 for word in group]))
+            ids = encoding.ids
+            yield from (ids[first:end] for first, end in pairwise(cuts.tolist()))
 
 
 def _fill_files(batches: Iterator[pa.RecordBatch], ids_per_file: int) -> Iterator[TokenFile]:
