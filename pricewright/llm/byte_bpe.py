@@ -25,6 +25,7 @@ from pricewright.llm.tasks import batch_function, share
 # The GPT-2 pre-tokens: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_REMEMBERED_PIECES = 2**17
 # U+0100 to U+01FF are all letters, so sentencepiece takes none of them for a space or a control.
 _BYTE_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 
@@ -98,7 +99,7 @@ class _Encoder:
         self._merger = SentencePieceProcessor(model_proto=model)
         self._ranks = {token: rank for rank, token in enumerate(tokens)}
         self._pattern = regex.compile(pattern)
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = PieceCache(self._encode_pieces, _REMEMBERED_PIECES)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
 

@@ -10,16 +10,17 @@ import pyarrow as pa
 
 from pricewright.llm.arrays import list_array
 
-# Together these hold a worker's cache to roughly 100 MB.
-_MAX_PIECES = 2**19
+# With this, a remembered piece takes roughly 200 bytes.
 _MAX_PIECE_LENGTH = 32
 
 
 class PieceCache:
     """Remembers the ids of the short pieces met first, among which are all the frequent ones."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(
+        self, encode_pieces: Callable[[list[str]], Iterable[list[int]]], max_pieces: int
+    ) -> None:
+        self._encode_pieces, self._max_pieces = encode_pieces, max_pieces
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
@@ -34,7 +35,7 @@ class PieceCache:
         new = [place for place, ids in enumerate(packed) if ids is None]
         for place, ids in zip(new, self._encode_pieces([pieces[place] for place in new])):
             packed[place] = array("i", ids).tobytes()
-            if len(self._known) < _MAX_PIECES and len(pieces[place]) <= _MAX_PIECE_LENGTH:
+            if len(self._known) < self._max_pieces and len(pieces[place]) <= _MAX_PIECE_LENGTH:
                 self._known[pieces[place]] = packed[place]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_array(np.fromiter(map(len, packed), int) // ids.itemsize, ids)

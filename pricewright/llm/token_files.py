@@ -49,6 +49,7 @@ _MANIFEST = "manifest"
 _WRITTEN = "part bigint, start bigint, file string, n_ids bigint, n_bytes bigint"
 _TEXT_BYTES_AT_ONCE = 2**19
 _WORDS_AT_ONCE = 128
+_REMEMBERED_WORDS = 2**19
 _IDS_AT_ONCE = 2**17
 
 
@@ -197,7 +198,8 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._word_by_word = tokenizer, word_by_word
-        self._cache = PieceCache(self._encode_words if word_by_word else self._encode_texts)
+        encode_pieces = self._encode_words if word_by_word else self._encode_texts
+        self._cache = PieceCache(encode_pieces, _REMEMBERED_WORDS)
         spaced, one, two = self._encode_texts([" one \n two\t", "one", "two"])
         if word_by_word and spaced != one + two:
             raise ValueError("this tokenizer encodes white space, so it needs whole texts")
