@@ -45,8 +45,9 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report what is left of each document without the 50-word passages of earlier ones."""
     cut = remove_repeats(read_documents(spark, sf_dir), min_words=50)
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    checksum = F.sha2(F.trim(spaced), 256)
+    return cut.select("doc_id", "n_words", "n_removed", checksum.alias("kept_sha256"))
 
 
 def token_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
