@@ -55,23 +55,25 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 class Scratch:
     """The intermediate tables of a job of many steps, removed when its ``with`` block ends.
 
-    Outside such a block they last until the application ends. Once a table is written, nothing
-    can need the shuffle files behind it again, so those are released at once.
+    Once a table is written, nothing can need the shuffle files behind it again. With
+    ``release_shuffles`` they go at once, and not at some later garbage collection.
     """
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    def __init__(self, spark: SparkSession, label: str, release_shuffles: bool = False) -> None:
         self._folder = _new_folder(spark, label)
         self._numbers = itertools.count()
+        self._release_shuffles = release_shuffles
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return a scan of them."""
-        settings = rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
+        path, settings = f"{self._folder.path}/{next(self._numbers)}", rows.sparkSession.conf
+        if not self._release_shuffles or settings.get(_SHUFFLE_CLEANUP) == "true":
+            return write_table(rows, path)
         settings.set(_SHUFFLE_CLEANUP, "true")
         try:
-            return write_table(rows, f"{self._folder.path}/{next(self._numbers)}")
+            return write_table(rows, path)
         finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+            settings.set(_SHUFFLE_CLEANUP, "false")
 
     def __enter__(self) -> Scratch:
         return self
