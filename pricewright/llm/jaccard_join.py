@@ -81,7 +81,7 @@ class JaccardJoin:
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each row's key and set size, with the ``first`` key and the size of its component."""
         texts = docs.select(document_key().alias("key"), "text")
-        with Scratch(docs.sparkSession, "jaccard") as scratch:
+        with Scratch(docs.sparkSession, "jaccard", release_shuffles=True) as scratch:
             # Twice the share of shingles that a link may miss: enough to prove most records alone.
             sets = self._sets(texts, hash_share=min(1, 2 * (100 - self.percent) / 100))
             rows = scratch.table(sets.withColumn("record", F.monotonically_increasing_id()))

@@ -87,9 +87,9 @@ def _repeats(docs: DataFrame, width: int, options: ShardOptions) -> DataFrame:
     split = partial(_fragments, width=width, n_windows=options.fragment_windows)
     fragments = map_texts(whole, split, f"{_PLACE}, text binary")
     anchor_words, found = min(options.anchor_words, width), []
-    with Scratch(docs.sparkSession, "repeats") as scratch:
+    with Scratch(docs.sparkSession, "repeats", release_shuffles=True) as scratch:
         while not found or not fragments.isEmpty():
-            with Scratch(docs.sparkSession, "shards") as steps:
+            with Scratch(docs.sparkSession, "shards", release_shuffles=True) as steps:
                 passages = steps.table(_route(fragments, width, anchor_words, steps))
                 verdicts = scratch.table(_match(passages, width, options, steps))
             found.append(verdicts.where(F.isnull("text")))
