@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.features.featurizer import Featurizer
-from pricewright.operators.skew import KeyProfile, salt
+from pricewright.operators.skew import hot_key_pieces, salt
 from pricewright.spec import LABEL
 
 # Every partition ships its own split statistics for each tree node, so partitions should be few
 # and large. These bounds are on the feature values in one partition.
 _MIN_PARTITION_CELLS = 2**20
 _MAX_PARTITION_CELLS = 2**26
+# Between those bounds there are this many. It is not the number of cores, because seeded sampling
+# follows the partitions, and a seed must give the same model on every cluster.
+_USUAL_PARTITIONS = 8
 # MLlib fits on finite features only. Trees just compare values, so these act like infinities.
 _FINITE_STAND_INS = {math.inf: 1e300, -math.inf: -1e300, math.nan: 0.0}
 
@@ -33,15 +36,13 @@ def training_set(
     with its executor is rebuilt from ``rows``. Kept feature columns have their gaps filled.
     """
     spec = featurizer.spec
-    profile = KeyProfile.of(rows, [spec.id_column])
-    cells = profile.n_rows * len(featurizer.layout)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cells = rows.count() * len(featurizer.layout)
     partitions = max(
         2,
-        min(cores, math.ceil(cells / _MIN_PARTITION_CELLS)),
+        min(_USUAL_PARTITIONS, math.ceil(cells / _MIN_PARTITION_CELLS)),
         math.ceil(cells / _MAX_PARTITION_CELLS),
     )
-    pieces = profile.pieces(partitions)
+    pieces = hot_key_pieces(rows, [spec.id_column], partitions)
     placed = (
         rows.withColumn("_piece", F.lit(0) if pieces is None else salt(rows, pieces))
         .repartition(partitions, spec.id_column, "_piece")

@@ -1,14 +1,20 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+In the ``join_`` functions a key may repeat, and be hot, on either side. Any other column that both
+sides have is returned twice, with ``_x`` after the left name and ``_y`` after the right.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import normalize_text
-from pricewright.operators.skew import KeyProfile, planned_bytes, salt, shuffle_partitions
+from pricewright.operators.skew import hot_key_pieces, planned_bytes, salt, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -31,25 +37,30 @@ def balanced_join(
 
     A right side that is small enough is broadcast, and skew then does not matter. Otherwise the
     left rows of each hot key are cut into pieces, and their partners are copied to every piece.
-    With ``many_partners``, an inner join does the same for keys that are hot on the right. Where
-    ``left`` is costly to compute twice, ``left_like`` is a cheaper table with similar keys.
+    With ``many_partners``, an inner or left join does the same for keys that are hot on the right.
+    Where ``left`` is costly to compute twice, ``left_like`` is a cheaper table with similar keys.
     """
-    if how not in _JOIN_TYPES or (many_partners and how != "inner"):
+    if how not in _JOIN_TYPES or (many_partners and how not in ("inner", "left")):
         raise ValueError(f"a {how} join cannot be balanced in this way")
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
 
     partitions = shuffle_partitions(left)
-    left_pieces = KeyProfile.of(left if left_like is None else left_like, keys).pieces(partitions)
-    right_pieces = KeyProfile.of(right, keys).pieces(partitions) if many_partners else None
+    if many_partners:
+        right = right.where(reduce(and_, map(F.isnotnull, keys)))
+    left_pieces = hot_key_pieces(left if left_like is None else left_like, keys, partitions)
+    right_pieces = hot_key_pieces(right, keys, partitions) if many_partners else None
     salts = []
     if left_pieces is not None:
         salts.append("_left_piece")
         left, right = _cut(left, right, left_pieces, salts[-1])
-    if right_pieces is not None:
-        salts.append("_right_piece")
-        right, left = _cut(right, left, right_pieces, salts[-1])
-    return left.join(right, [*keys, *salts], how).drop(*salts)
+    if right_pieces is None:
+        return left.join(right, [*keys, *salts], how).drop(*salts)
+    salts.append("_right_piece")
+    right, left = _cut(right, left, right_pieces, salts[-1])
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
+    # A key that is hot on the right has partners, even if one of its pieces came out empty.
+    return joined.where(F.col("_matched") | (right_pieces == 1)).drop("_matched", *salts)
 
 
 def _cut(
@@ -68,16 +79,31 @@ def with_text_key(rows: DataFrame, text_column: str, key: str) -> DataFrame:
 
 def join_text_inner(left: DataFrame, right: DataFrame, text_column: str, key: str) -> DataFrame:
     """Match ``text_column``, whatever its case and spacing, to the normalised ``right[key]``."""
-    return balanced_join(with_text_key(left, text_column, key), right, [key])
+    return _join_on(with_text_key(left, text_column, key), right, key, "inner")
 
 
 def join_text_left(left: DataFrame, right: DataFrame, text_column: str, key: str) -> DataFrame:
     """As ``join_text_inner``, keeping rows whose text is null or has no partner."""
-    return balanced_join(left.withColumn(key, normalize_text(text_column)), right, [key], "left")
+    return _join_on(left.withColumn(key, normalize_text(text_column)), right, key, "left")
 
 
 def join_key_inner(
     left: DataFrame, right: DataFrame, key: str, left_like: DataFrame | None = None
 ) -> DataFrame:
-    """Match an exact key that may repeat, and be hot, on either side."""
-    return balanced_join(left, right, [key], left_like=left_like, many_partners=True)
+    """Match an exact key."""
+    return _join_on(left, right, key, "inner", left_like)
+
+
+def _join_on(
+    left: DataFrame, right: DataFrame, key: str, how: str, left_like: DataFrame | None = None
+) -> DataFrame:
+    ours, theirs = ({name.lower() for name in side.columns} for side in (left, right))
+    clashing = ours & theirs - {key.lower()}
+
+    def suffixed(side: DataFrame, suffix: str) -> DataFrame:
+        return side.withColumnsRenamed(
+            {name: name + suffix for name in side.columns if name.lower() in clashing}
+        )
+
+    left, right = suffixed(left, "_x"), suffixed(right, "_y")
+    return balanced_join(left, right, [key], how, left_like, many_partners=True)

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import constant
 
-# Any further key holds under 1/64 of the rows; adaptive execution splits what skew is left.
-_MAX_HOT_KEYS = 64
 # A hot key is cut into pieces of at most this share of an average partition.
 _PIECE_SHARE = 0.25
 # Less compressed input than this does not repay the cost of a task.
@@ -21,33 +18,23 @@ _MIN_TASK_BYTES = 2**19
 _MAX_SPREAD_BYTES = 2**28
 
 
-@dataclass(frozen=True)
-class KeyProfile:
-    """A table's row count and the row counts of its commonest keys, by key hash."""
-
-    keys: tuple[str, ...]
-    n_rows: int
-    commonest: dict[int, int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
-        """Count keys in one pre-aggregated pass that reads only the key columns."""
-        hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-        top = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(_MAX_HOT_KEYS + 1)
-        counts = dict(top)
-        return cls(tuple(keys), counts.pop(None, 0), counts)
-
-    def pieces(self, partitions: int) -> Column | None:
-        """Into how many pieces to cut a row's key, or ``None`` if no key needs cutting."""
-        piece_rows = max(1.0, _PIECE_SHARE * self.n_rows / partitions)
-        hot = {
-            key: math.ceil(n / piece_rows) for key, n in self.commonest.items() if n > piece_rows
-        }
-        if not hot:
-            return None
-        hashes = constant(list(hot), "array<bigint>")
-        lookup = F.map_from_arrays(hashes, constant(list(hot.values()), "array<int>"))
-        return F.coalesce(F.try_element_at(lookup, F.xxhash64(*self.keys)), F.lit(1))
+def hot_key_pieces(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
+    """Into how many pieces to cut a row's key, or ``None`` if no key needs cutting.
+
+    Keys are counted in one pre-aggregated pass that reads only their columns. Every key that is
+    larger than a piece is cut; there cannot be more of those than pieces in the whole table.
+    """
+    key, n_pieces = F.xxhash64(*keys), math.ceil(partitions / _PIECE_SHARE)
+    counts = rows.select(key.alias("hash")).rollup("hash").count()
+    commonest = dict(counts.orderBy(F.desc("count"), "hash").take(n_pieces + 1))
+    piece_rows = max(1.0, commonest.pop(None, 0) / n_pieces)
+    hot = {hashed: math.ceil(n / piece_rows) for hashed, n in commonest.items() if n > piece_rows}
+    if not hot:
+        return None
+    hashes = constant(list(hot), "array<bigint>")
+    lookup = F.map_from_arrays(hashes, constant(list(hot.values()), "array<int>"))
+    # A map is searched entry by entry, so ordinary keys are turned away by a hash set first.
+    return F.when(key.isin(list(hot)), lookup[key]).otherwise(1)
 
 
 def salt(rows: DataFrame, pieces: Column) -> Column:

@@ -7,7 +7,7 @@ from pricewright.operators.joins import (
     join_text_inner,
     join_text_left,
 )
-from pricewright.operators.skew import KeyProfile
+from pricewright.operators.skew import hot_key_pieces
 from pricewright.sources.tables import small_table
 from pricewright.workspace import materialize
 from tests.support import assert_same_rows, final_plan
@@ -37,7 +37,7 @@ def fixed_partitions(spark, no_broadcast):
 @pytest.mark.parametrize(("left_hot", "right_hot"), [(1, 1), (1, 2), (None, None)])
 def test_salting_changes_no_row(spark, no_broadcast, how, left_hot, right_hot):
     left, right = skewed(spark, 300, left_hot, "a"), skewed(spark, 120, right_hot, "b")
-    salted = balanced_join(left, right, ["key"], how, many_partners=how == "inner")
+    salted = balanced_join(left, right, ["key"], how, many_partners=how in ("inner", "left"))
     assert_same_rows(salted, left.join(right, "key", how))
 
 
@@ -59,8 +59,30 @@ def test_copies_within_one_file_are_spread_over_tasks(spark, fixed_partitions):
 
 
 def test_even_keys_are_not_salted(spark):
-    assert KeyProfile.of(spark.range(5000), ["id"]).pieces(8) is None
-    assert KeyProfile.of(spark.range(0), ["id"]).n_rows == 0
+    assert hot_key_pieces(spark.range(5000), ["id"], 8) is None
+    assert hot_key_pieces(spark.range(0), ["id"], 8) is None
+
+
+def test_every_hot_key_is_cut_however_many_there_are(spark):
+    rows = spark.range(40_000).selectExpr("if(id < 30000, id % 150, id) AS key")
+    pieces = rows.select(F.col("key") < 150, hot_key_pieces(rows, ["key"], 1000)).distinct()
+    assert_same_rows(pieces, [(True, 20), (False, 1)])
+
+
+@pytest.mark.parametrize("join", [join_text_inner, join_text_left])
+def test_a_text_with_many_partners_is_spread_over_tasks(spark, fixed_partitions, join):
+    left = spark.range(30_000).selectExpr("string(id) AS text")
+    right = skewed(spark, 30_000, 1, "b").withColumn("key", F.col("key").cast("string"))
+    assert largest_share(join(left, right, "text", "key")) < 0.22
+
+
+def test_clashing_columns_get_suffixes(spark):
+    left = small_table(spark, [("A", 1, 2)], "text string, n int, own int")
+    right = small_table(spark, [("a", "b", 3)], "key string, text string, N int")
+    for join in (join_text_inner, join_text_left):
+        row = join(left, right, "text", "key").first().asDict()
+        assert row == {"key": "a", "text_x": "A", "n_x": 1, "own": 2, "text_y": "b", "N_y": 3}
+    assert join_key_inner(left, right, "text").columns == ["text", "n_x", "own", "key", "N_y"]
 
 
 def test_only_a_side_within_the_size_limit_is_broadcast(spark):
