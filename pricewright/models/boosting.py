@@ -24,14 +24,13 @@ from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.spec import FEATURES, LABEL, PREDICTION
 from pricewright.workspace import RollingCheckpoint, checkpoint_root
 
-# However small `subsample` is, a tree is given about this many rows, or all if there are fewer.
-_MIN_ROWS_PER_TREE = 1000
 # Floors that keep a Newton step finite where the squared-log loss is undefined or concave.
 _MIN_SHIFTED_PREDICTION = 1e-3
 _MIN_RELATIVE_CURVATURE = 0.1
 # MLlib accepts leaf shares below one half only.
 _MAX_LEAF_SHARE = math.nextafter(0.5, 0)
-_TREES_PER_CHECKPOINT = 10
+_TREES_PER_CHECKPOINT = 100
+_STORED = "stored_prediction"
 
 # Given the model so far, how many trees it should have. It is asked after the first tree and again
 # whenever its answer is reached; the fit ends once the answer no longer grows.
@@ -42,10 +41,10 @@ TreeGoal = Callable[[Booster], int]
 class BoostingParams:
     """The settings of one fit. The first six are the ones that tuning searches.
 
-    ``min_child_weight`` is a leaf's least total loss curvature, and ``min_leaf_share`` its least
-    share of its tree's. MLlib does not penalise small leaves, so the latter is what regularises
-    deep trees. It also bounds the nodes of a level, whose split statistics would otherwise
-    outgrow the data.
+    ``base_score`` is the prediction before the first tree, and ``min_child_weight`` a leaf's
+    least total loss curvature. A tree costs about its nodes times its features' bins, so two
+    options trade detail for time: fewer ``max_bins``, and a ``min_leaf_share`` of the tree's
+    curvature that every leaf must hold as well.
     """
 
     subsample: float = 1.0
@@ -54,8 +53,8 @@ class BoostingParams:
     n_estimators: int = 100
     base_score: float = 0.5
     min_child_weight: float = 1.0
-    min_leaf_share: float = 0.005
-    max_bins: int = 32
+    min_leaf_share: float = 0.0
+    max_bins: int = 256
     shrink_first_tree: bool = True
     seed: int = DEFAULT_SEED
 
@@ -65,26 +64,23 @@ def gbt_fit(
 ) -> Booster:
     """Fit with squared-error loss. Here ``subsample`` is a tree's share of the rows.
 
-    The fit starts from the mean label, which is the best constant for this loss, and so has no
-    use for ``base_score``. Without ``shrink_first_tree`` it is MLlib's booster, which bins the
-    features only once. That is much faster for shallow trees, but less accurate for deep ones,
-    and it grows all trees whatever ``tree_goal`` would say.
+    A tree that draws no row adds nothing. Without ``shrink_first_tree`` the first tree counts in
+    full, and so absorbs ``base_score``. That is MLlib's own booster, which bins the features only
+    once: faster for shallow trees, but less accurate for deep ones.
     """
     rows = train.select(FEATURES, LABEL)
-    n_rows, mean_label = rows.agg(F.count("*"), F.avg(LABEL)).first()
-    if not n_rows:
+    if rows.isEmpty():
         raise ValueError("there are no rows to fit on")
-    share = min(1.0, max(params.subsample, _MIN_ROWS_PER_TREE / n_rows))
-    if not params.shrink_first_tree:
-        return _fit_with_mllib(rows, share, params)
+    if not params.shrink_first_tree and params.subsample > 0:
+        return _fit_with_mllib(rows, params, tree_goal)
     random = np.random.default_rng(params.seed)
 
     def steps(predicted: DataFrame) -> DataFrame:
         # PySpark drops the seed if the fraction is passed by position.
-        drawn = predicted.sample(fraction=share, seed=int(random.integers(2**31)))
+        drawn = predicted.sample(fraction=float(params.subsample), seed=int(random.integers(2**31)))
         return drawn.select(FEATURES, F.col(LABEL) - F.col(PREDICTION), F.lit(1.0))
 
-    return _fit_newton_steps(rows, mean_label, steps, params, tree_goal)
+    return _fit_newton_steps(rows, steps, params, tree_goal)
 
 
 def has_log_loss(label: ColumnOrName = LABEL) -> Column:
@@ -93,7 +89,7 @@ def has_log_loss(label: ColumnOrName = LABEL) -> Column:
 
 
 def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams()) -> Booster:
-    """Fit with the loss (ln(1 + prediction) - ln(1 + label))² / 2, starting from ``base_score``.
+    """Fit with the loss (ln(1 + prediction) - ln(1 + label))² / 2.
 
     Here ``subsample`` is a tree's share of the features. Rows without a loss are left out.
     """
@@ -108,34 +104,39 @@ def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams())
 
     def steps(predicted: DataFrame) -> DataFrame:
         # Features are hidden by zeroing them, so that the tree still applies to whole vectors.
+        # A constant feature has a single bin, and costs the split search next to nothing.
         mask = Vectors.dense(random.permutation(width) < max(1, int(params.subsample * width)))
         shown = ElementwiseProduct(scalingVec=mask, inputCol=FEATURES, outputCol="shown")
         return shown.transform(predicted).select("shown", gap * shifted / bend, bend / shifted**2)
 
-    return _fit_newton_steps(rows, float(params.base_score), steps, params)
+    return _fit_newton_steps(rows, steps, params)
 
 
-def _fit_with_mllib(rows: DataFrame, share: float, params: BoostingParams) -> Booster:
+def _fit_with_mllib(rows: DataFrame, params: BoostingParams, tree_goal: TreeGoal | None) -> Booster:
+    """MLlib cannot add to a model, so a goal that grows means a new fit of twice the size or more."""
     # MLlib cuts its lineage every few trees, but only once Spark has a checkpoint folder.
     checkpoint_root(rows.sparkSession)
     regressor = GBTRegressor(
         labelCol=LABEL,
-        maxIter=params.n_estimators,
         maxDepth=params.max_depth,
         # MLlib fits each tree to twice the residual.
         stepSize=params.learning_rate / 2,
-        subsamplingRate=share,
+        subsamplingRate=params.subsample,
         minInstancesPerNode=max(1, math.ceil(params.min_child_weight)),
         minWeightFractionPerNode=params.min_leaf_share,
         maxBins=params.max_bins,
         seed=params.seed,
     )
-    return Booster(regressor.fit(rows))
+    n_trees = params.n_estimators if tree_goal is None else 1
+    while True:
+        booster = Booster(regressor.setMaxIter(n_trees).fit(rows))
+        if n_trees == params.n_estimators or (goal := tree_goal(booster)) <= n_trees:
+            return booster
+        n_trees = min(2 * goal, params.n_estimators)
 
 
 def _fit_newton_steps(
     rows: DataFrame,
-    start: float,
     steps: Callable[[DataFrame], DataFrame],
     params: BoostingParams,
     tree_goal: TreeGoal | None = None,
@@ -144,31 +145,50 @@ def _fit_newton_steps(
 
     That is three columns: the features, the loss's -slope / curvature, and its curvature.
     """
-    trees, predicted = [], rows.withColumn(PREDICTION, F.lit(start))
-    improved = (F.col(PREDICTION) + params.learning_rate * F.col("fitted_step")).alias(PREDICTION)
+    start, rate = float(params.base_score), params.learning_rate
+    trees, recent = [], []
+    stored = rows.withColumn(_STORED, F.lit(start))
+    predicted = stored.toDF(FEATURES, LABEL, PREDICTION)
     goal = params.n_estimators if tree_goal is None else 1
     with closing(RollingCheckpoint("boosting")) as checkpoint:
         while True:
-            trees.append(_fit_tree(steps(predicted).toDF(FEATURES, "step", "curvature"), params))
+            tree = _fit_tree(steps(predicted), params) or _tree_that_adds_nothing(rows, params)
+            trees.append(tree)
             if len(trees) >= goal:
-                booster = Booster.of(trees, [params.learning_rate] * len(trees), start)
+                booster = Booster.of(trees, [rate] * len(trees), start)
                 if goal < params.n_estimators:
                     goal = min(tree_goal(booster), params.n_estimators)
                 if len(trees) >= goal:
                     return booster
-            predicted = trees[-1].transform(predicted).select(FEATURES, LABEL, improved)
-            if len(trees) % _TREES_PER_CHECKPOINT == 0:
-                predicted = checkpoint.cut(predicted)
-
-
-def _fit_tree(steps: DataFrame, params: BoostingParams) -> DecisionTreeRegressionModel:
-    least_share = params.min_child_weight / steps.agg(F.sum("curvature")).first()[0]
-    return DecisionTreeRegressor(
-        labelCol="step",
-        predictionCol="fitted_step",
-        weightCol="curvature",
-        maxDepth=params.max_depth,
-        minWeightFractionPerNode=min(max(least_share, params.min_leaf_share), _MAX_LEAF_SHARE),
-        maxBins=params.max_bins,
-        seed=params.seed,
-    ).fit(steps)
+            # All trees since the checkpoint run as one model, which unpacks each vector only once.
+            recent.append(tree)
+            added = Booster.of(recent, [rate] * len(recent), 0.0).predict(stored)
+            total = (F.col(_STORED) + F.col(PREDICTION)).alias(PREDICTION)
+            predicted = added.select(FEATURES, LABEL, total)
+            if len(recent) == _TREES_PER_CHECKPOINT:
+                predicted, recent = checkpoint.cut(predicted), []
+                stored = predicted.toDF(FEATURES, LABEL, _STORED)
+
+
+def _fit_tree(steps: DataFrame, params: BoostingParams) -> DecisionTreeRegressionModel | None:
+    """``None`` without rows. The pass that sums the curvature caches them for MLlib's passes."""
+    steps = steps.toDF(FEATURES, "step", "curvature").persist()
+    try:
+        curvature = steps.agg(F.sum("curvature")).first()[0]
+        if curvature is None:
+            return None
+        leaf_share = max(params.min_child_weight / curvature, params.min_leaf_share)
+        return DecisionTreeRegressor(
+            labelCol="step",
+            weightCol="curvature",
+            maxDepth=params.max_depth,
+            minWeightFractionPerNode=min(leaf_share, _MAX_LEAF_SHARE),
+            maxBins=params.max_bins,
+            seed=params.seed,
+        ).fit(steps)
+    finally:
+        steps.unpersist()
+
+
+def _tree_that_adds_nothing(rows: DataFrame, params: BoostingParams) -> DecisionTreeRegressionModel:
+    return _fit_tree(rows.limit(1).select(FEATURES, F.lit(0.0), F.lit(1.0)), params)

@@ -10,8 +10,10 @@ from pricewright.functions import mape, r2
 from pricewright.models import boosting
 from pricewright.models.boosting import BoostingParams, fit_squared_log, gbt_fit
 from pricewright.models.folds import kfold_train
+from pricewright.models.search import SearchOptions, trial_score
 from pricewright.models.stopping import early_stop, stopping_point
 from pricewright.sources.tables import small_table
+from pricewright.workspace import materialize
 
 PARAMS = BoostingParams(max_depth=3, learning_rate=0.5, n_estimators=4, shrink_first_tree=False)
 
@@ -22,10 +24,20 @@ def vectors(spark, features, labels):
     return rows.withColumn("features", array_to_vector(F.col("features"))).coalesce(2)
 
 
-def sample(spark, seed, noise=0.05):
+def sample(spark, seed, noise=0.05, n_rows=300):
     random = np.random.default_rng(seed)
-    features = random.random((300, 4))
-    return vectors(spark, features, 2 + features @ [2, 1, 0.5, 0] + random.normal(0, noise, 300))
+    features = random.random((n_rows, 4))
+    labels = 2 + features @ [2, 1, 0.5, 0] + random.normal(0, noise, n_rows)
+    return vectors(spark, features, labels)
+
+
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    return materialize(sample(spark, 1, noise=0.3, n_rows=6000))
+
+
+def rows_drawn(booster):
+    return [tree._java_obj.rootNode().impurityStats().rawCount() for tree in booster.ensemble.trees]
 
 
 def predictions(booster, rows):
@@ -35,7 +47,7 @@ def predictions(booster, rows):
 @pytest.mark.parametrize("shrink_first_tree", [False, True])
 def test_boosting_predicts_held_out_rows_and_repeats_itself(spark, shrink_first_tree):
     train, held_out = sample(spark, 1), sample(spark, 2)
-    params = replace(PARAMS, shrink_first_tree=shrink_first_tree)
+    params = replace(PARAMS, shrink_first_tree=shrink_first_tree, base_score=3.75)
     booster = gbt_fit(train, params)
     assert booster.predict(held_out).agg(r2()).first()[0] > 0.8
     assert predictions(gbt_fit(train, params), held_out) == predictions(booster, held_out)
@@ -50,8 +62,7 @@ def test_a_share_of_zero_still_fits_but_no_rows_do_not(spark, fit):
         fit(train.limit(0), PARAMS)
 
 
-def test_the_seed_decides_which_rows_a_tree_draws(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TREE", 1)
+def test_the_seed_decides_which_rows_a_tree_draws(spark):
     rows = sample(spark, 1)
     params = replace(PARAMS, shrink_first_tree=True, subsample=0.5, n_estimators=1)
     first, again, other = (
@@ -60,9 +71,39 @@ def test_the_seed_decides_which_rows_a_tree_draws(spark, monkeypatch):
     assert first == again != other
 
 
-def test_a_shrunk_first_tree_starts_from_the_mean(spark):
+def test_a_default_fit_obeys_its_share_of_rows_and_its_depth(many_rows):
+    booster = gbt_fit(many_rows, BoostingParams(subsample=0.05, n_estimators=2))
+    assert rows_drawn(booster) == pytest.approx([300, 300], rel=0.2)
+    deep = gbt_fit(many_rows, BoostingParams(max_depth=10, n_estimators=1))
+    assert rows_drawn(deep) == [6000] and (deep.ensemble.totalNumNodes + 1) / 2 > 500
+
+
+def test_the_least_leaf_curvature_changes_a_trial(spark, many_rows):
+    point, validation = {"max_depth": 8, "n_estimators": 1}, sample(spark, 2)
+    (fine, fine_score), (coarse, coarse_score) = (
+        trial_score(many_rows, validation, point | {"min_child_weight": least, "base_score": 3})
+        for least in (0.2, 0.8)
+    )
+    assert fine.ensemble.totalNumNodes > coarse.ensemble.totalNumNodes
+    assert fine_score != coarse_score
+
+
+def test_the_base_score_reaches_the_folds_models(many_rows):
+    params = SearchOptions().params_at({"base_score": 0.8, "n_estimators": 1, "max_depth": 2})
+    predicted = kfold_train(many_rows, "id", params, folds=2).best.booster.predict(many_rows)
+    mean_label, mean_prediction = predicted.agg(F.avg("logprice"), F.avg("prediction")).first()
+    assert mean_prediction == pytest.approx(0.8 + 0.3 * (mean_label - 0.8), abs=0.02)
+
+
+def test_a_tree_that_draws_no_row_adds_nothing(spark):
+    rows = sample(spark, 1)
+    booster = gbt_fit(rows, BoostingParams(subsample=1e-9, n_estimators=2, base_score=0.25))
+    assert booster.n_trees == 2 and set(predictions(booster, rows)) == {0.25}
+
+
+def test_a_shrunk_first_tree_starts_from_the_base_score(spark):
     rows = vectors(spark, [[0], [1]], [2.0, 6.0])
-    booster = gbt_fit(rows, replace(PARAMS, shrink_first_tree=True, n_estimators=2))
+    booster = gbt_fit(rows, replace(PARAMS, shrink_first_tree=True, n_estimators=2, base_score=4))
     assert predictions(booster.first(1), rows) == pytest.approx([3.0, 5.0])
     assert predictions(booster, rows) == pytest.approx([2.5, 5.5])
     assert booster.mape_curve(rows) == pytest.approx([1 / 3, 1 / 6])
@@ -126,7 +167,7 @@ def test_an_overfitting_model_is_cut_back_to_its_best_tree(spark):
 def test_no_tree_is_grown_after_patience_has_run_out(spark):
     # Predictions move from 4 towards 2 and 6, and pass the validation labels at the second tree.
     train, validation = (vectors(spark, [[0], [1]], labels) for labels in ([2.0, 6.0], [2.5, 5.5]))
-    params = replace(PARAMS, shrink_first_tree=True, n_estimators=500)
+    params = replace(PARAMS, shrink_first_tree=True, n_estimators=500, base_score=4)
     fit = early_stop(train, validation, params, patience=2)
     assert (fit.kept.n_trees, fit.grown.n_trees) == (2, 4)
     curves = fit.learning_curves(train, validation).select("round_no", "is_best", "max_rounds")
