@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 import numpy as np
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.session import run_together
 from pricewright.sources.folders import Folder
 from pricewright.sources.tables import small_table
+from pricewright.spec import FEATURES, LABEL
 
 # The searched parameters, each with its lowest and highest value.
 DEFAULT_BOUNDS = {
@@ -115,10 +117,13 @@ def bayes_search(
 
     A trial's randomness follows from the seed and its number alone, so a resumed search visits
     the points of an unbroken one. Random trials run side by side; guided ones need all before.
+    Scores on other data cannot be compared, so resuming with other rows or features is refused.
     """
+    if train.isEmpty() or validation.isEmpty():
+        raise ValueError("a search needs rows to fit on and rows to validate on")
     spark = train.sparkSession
     folder = Folder(spark, trials_dir)
-    _claim(folder, options)
+    _claim(folder, options, [_fingerprint(train), _fingerprint(validation)])
     stored = stored_trials(spark, trials_dir)
     run_no = 1 + max((trial.run_no for trial in stored), default=0)
 
@@ -194,14 +199,32 @@ def trials_table(spark: SparkSession, trials: Sequence[Trial], options: SearchOp
     )
 
 
-def _claim(folder: Folder, options: SearchOptions) -> None:
+def _fingerprint(rows: DataFrame) -> dict:
+    """The labels exactly, and two moments of each feature.
+
+    Refitted text components repeat only up to rounding, so features cannot be hashed.
+    """
+    n_rows, labels, means, lengths = rows.agg(
+        F.count("*"),
+        F.sum(F.xxhash64(LABEL).cast("decimal(38)")),
+        Summarizer.mean(F.col(FEATURES), 1 + F.abs(LABEL)),
+        Summarizer.normL2(F.col(FEATURES)),
+    ).first()
+    return {"rows": [n_rows, int(labels)], "features": [*means, *(lengths / math.sqrt(n_rows))]}
+
+
+def _claim(folder: Folder, options: SearchOptions, data: Sequence[dict]) -> None:
     """Tie a folder to one search. Only the number of guided trials may change on resuming."""
-    settings = json.loads(json.dumps(asdict(options)))
+    settings = json.loads(json.dumps(asdict(options))) | {"rows": [part["rows"] for part in data]}
     del settings["guided_trials"]
+    features = np.array([part["features"] for part in data])
     if not (folder / _SETTINGS_FILE).exists():
-        folder.write_json(_SETTINGS_FILE, settings)
+        folder.write_json(_SETTINGS_FILE, settings | {"features": features.tolist()})
     stored = folder.read_json(_SETTINGS_FILE)
     changed = [name for name, value in settings.items() if stored.get(name) != value]
+    before = np.array(stored.get("features", []))
+    if before.shape != features.shape or not np.allclose(before, features, rtol=1e-7, atol=1e-6):
+        changed.append("features")
     if changed:
         raise ValueError(
             f"cannot resume the search in {folder.path} with other {', '.join(changed)}"

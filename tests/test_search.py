@@ -4,6 +4,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from pricewright.models import search
 from pricewright.models.search import SearchOptions, Trial, bayes_search, best_trial
@@ -27,8 +29,9 @@ def fitted(monkeypatch):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def start(name, options=OPTIONS, stop_after=None):
-        rows = spark.range(1)
+    def start(name, options=OPTIONS, stop_after=None, n_rows=3, price="id", weeks="id"):
+        features = array_to_vector(F.expr(f"array(double({weeks}))")).alias("features")
+        rows = spark.range(n_rows).select(features, F.expr(f"double({price}) AS logprice"))
         return bayes_search(rows, rows, str(tmp_path / name), options, stop_after)
 
     return start
@@ -67,6 +70,19 @@ def test_another_search_cannot_resume_the_stored_one(run, fitted):
         run("stored", OPTIONS.with_trees(5, 10))
 
 
+def test_a_search_resumes_only_on_the_same_data(run, fitted):
+    run("stored", stop_after=2)
+    for change, what in [
+        ({"n_rows": 4}, "rows"),
+        ({"price": "-id"}, "rows"),
+        ({"weeks": "id - 1 / 7"}, "features"),
+        ({"weeks": "2 - id"}, "features"),
+    ]:
+        with pytest.raises(ValueError, match=f"other {what}"):
+            run("stored", **change)
+    assert len(run("stored", weeks="id + 1e-12")) == len(fitted) == 7
+
+
 def test_the_earliest_best_trial_wins_and_halves_go_to_even():
     point = {"max_depth": 6.5, "n_estimators": 101.5}
     trials = [
