@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from pricewright.functions import CycleMode, DateOptions
+from pricewright.models.boosting import BoostingParams
 from pricewright.models.price_model import DEFAULT_VERSION
 from pricewright.models.search import SearchOptions
 from pricewright.plans.csv_inputs import CsvInputs
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pricewright").setLevel(logging.INFO)
-    inputs = CsvInputs(chosen.drugs, chosen.packaging, chosen.ingredients, not chosen.single_line)
+    inputs = CsvInputs(chosen.drugs, chosen.packaging, chosen.ingredients)
     print(chosen.job(build_session(), inputs, chosen))
 
 
@@ -33,6 +34,7 @@ def _train(spark: SparkSession, inputs: CsvInputs, chosen: argparse.Namespace) -
         chosen.guided_trials,
         seed=chosen.seed,
         like_final_fit=chosen.tune_like_final_fit,
+        fixed=BoostingParams(max_bins=chosen.max_bins, min_leaf_share=chosen.min_leaf_share),
     )
     options = TrainingOptions(
         search=search.with_trees(*chosen.trees),
@@ -56,7 +58,6 @@ def _parser() -> argparse.ArgumentParser:
         add(f"--{table}", required=True, help="a headed CSV file, or a folder of them")
     add("--models", required=True, help="the folder of saved models")
     add("--version", default=DEFAULT_VERSION, help="the model's name in that folder")
-    add("--single-line", action="store_true", help="split files: no field holds a line break")
 
     parser = argparse.ArgumentParser(prog="pricewright")
     jobs = parser.add_subparsers(required=True)
@@ -67,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--random-trials", type=int, default=usual.search.random_trials)
     add("--guided-trials", type=int, default=usual.search.guided_trials)
     add("--trees", type=int, nargs=2, default=usual.search.bounds["n_estimators"], help="bounds")
+    add("--max-bins", type=int, default=usual.search.fixed.max_bins, help="fewer are faster")
+    add("--min-leaf-share", type=float, default=0.0, help="bounds the leaves of deep trees")
     add("--folds", type=int, default=usual.folds)
     add("--repeats", type=int, default=usual.repeats)
     add("--seed", type=int, default=usual.search.seed)

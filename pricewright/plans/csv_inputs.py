@@ -18,12 +18,11 @@ from pricewright.sources.tables import union_all
 
 @dataclass(frozen=True)
 class CsvInputs:
-    """The paths of the headed CSV files, or folders of them. See ``csv_scan`` for ``multiline``."""
+    """The paths of the headed CSV files, or folders of them."""
 
     drugs: str
     packaging: str
     ingredients: str
-    multiline: bool = True
 
     def read(
         self, spark: SparkSession, drug_columns: Mapping[str, str]
@@ -34,7 +33,7 @@ class CsvInputs:
             (self.packaging, PACKAGING_COLUMNS),
             (self.ingredients, INGREDIENT_COLUMNS),
         ]
-        jobs = [partial(csv_scan, spark, path, types, self.multiline) for path, types in inputs]
+        jobs = [partial(csv_scan, spark, path, types) for path, types in inputs]
         scans = run_together(spark, jobs)
         drugs, packaging, ingredients = (scan.rows for scan in scans)
         rejected = union_all(scan.rejected for scan in scans)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import quoted
+from pricewright.operators.joins import balanced_join
 from pricewright.operators.statistics import describe_columns
-from pricewright.sources.csv_syntax import is_number, null_if_missing, split_fields
-from pricewright.spec import require_columns
-from pricewright.workspace import materialize
+from pricewright.sources.csv_records import read_records
+from pricewright.sources.csv_syntax import is_number, null_if_missing, split_fields, unquote
+from pricewright.sources.tables import small_table
+from pricewright.spec import require_names
+from pricewright.workspace import Scratch, materialize
 
 # Spark's defaults escape with backslashes, trim on writing, and bind later files by position.
 DIALECT = {
@@ -22,7 +26,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "enforceSchema": False,
 }
-_MISFIT = "_misfit_record"
 
 
 class CsvScan(NamedTuple):
@@ -32,23 +35,15 @@ class CsvScan(NamedTuple):
     rejected: DataFrame
 
 
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    multiline: bool = True,
-) -> CsvScan:
-    """Read a headed CSV file, or a folder of files with the same header.
+def csv_scan(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> CsvScan:
+    """Read a headed CSV file, or a folder of them. Large files are shared among tasks.
 
-    ``types`` names the columns to return, wherever they stand in the file; an absent one is an
-    error, and a value that does not fit its type becomes null. Without ``types`` all columns are
-    returned, as doubles where every value is a number. Missing markers become null. Records
-    with too many fields are rejected, and short ones end in nulls.
-
-    Spark reads a file whose fields may hold line breaks in one task. Deliver large inputs as
-    many files, or pass ``multiline=False`` to have each file split.
+    ``types`` names the columns to return, wherever they stand in each file; an absent one is an
+    error, and a value that does not fit its type becomes null. Without ``types`` the columns of
+    all files are returned, as doubles where every value is a number. Missing markers become null.
+    Records with too many fields are rejected, and short ones end in nulls.
     """
-    texts, rejected = scan_texts(spark, path, types, multiline)
+    texts, rejected = scan_texts(spark, path, types)
     if types is None:
         types = {
             found.column_name: "double" if found.inferred_type == "number" else "string"
@@ -60,37 +55,57 @@ def csv_scan(
     return CsvScan(texts.selectExpr(*casts), rejected)
 
 
-def scan_texts(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str] | None = None,
-    multiline: bool = True,
-) -> CsvScan:
+def scan_texts(spark: SparkSession, path: str, columns: Collection[str] | None = None) -> CsvScan:
     """As ``csv_scan``, leaving all values as text. The files are parsed once for both results."""
-    header = spark.read.options(**DIALECT).csv(path, multiLine=multiline)
-    names = list(columns or header.columns)
-    require_columns(header, names, path)
-    records = spark.read.options(**DIALECT).csv(
-        path,
-        schema=header.withColumn(_MISFIT, F.lit("")).schema,
-        multiLine=multiline,
-        columnNameOfCorruptRecord=_MISFIT,
-    )
-    # Spark notices a wrong field count only while it parses every column, so all are stored.
-    records = materialize(records, "csv")
-    too_long = F.isnotnull(_MISFIT) & (F.size(split_fields(_MISFIT)) > len(header.columns))
+    with Scratch(spark, "csv-records") as scratch:
+        records = read_records(spark, path, scratch)
+        names, layouts = _read_headers(records, columns, path)
+        split = (
+            balanced_join(records, layouts, ["file"])
+            .where("position != header_position")
+            .withColumn("fields", split_fields("record"))
+        )
+        cells = [f"cell_{at}" for at in range(len(names))]
+        parsed = split.selectExpr(
+            "if(size(fields) > width, record, NULL) AS misfit",
+            *(f"get(fields, places[{at}]) AS {cell}" for at, cell in enumerate(cells)),
+        )
+        for step in (unquote, null_if_missing):
+            parsed = parsed.selectExpr("misfit", *(f"{step(cell)} AS {cell}" for cell in cells))
+        parsed = materialize(parsed, "csv")
     return CsvScan(
-        records.where(~too_long).selectExpr(
-            *(f"{null_if_missing(name)} AS {name}" for name in map(quoted, names))
-        ),
-        records.where(too_long).select(
+        parsed.where(F.isnull("misfit")).select(cells).toDF(*names),
+        parsed.where(F.isnotnull("misfit")).select(
             F.lit(path).alias("source"),
             F.lit("too_many_fields").alias("reason"),
-            F.col(_MISFIT).alias("record"),
+            F.col("misfit").alias("record"),
         ),
     )
 
 
+def _read_headers(
+    records: DataFrame, columns: Collection[str] | None, path: str
+) -> tuple[list[str], DataFrame]:
+    """The columns to return, and for each file its header's width and their ``places`` in it."""
+    firsts = records.groupBy("file").agg(F.min(F.struct("position", "record")).alias("first"))
+    headers = (
+        firsts.select("file", "first.position", split_fields("first.record").alias("titles"))
+        .withColumn("titles", F.expr(f"transform(titles, title -> {unquote('title')})"))
+        .collect()
+    )
+    distinct = sorted({tuple(titles) for _, _, titles in headers})
+    for titles in distinct or [()]:
+        require_names(titles, columns or (), path)
+    names = list(columns or dict.fromkeys(chain(*distinct)))
+    layouts = (
+        (file, position, len(titles), [titles.index(n) if n in titles else None for n in names])
+        for file, position, titles in headers
+    )
+    position_type = records.schema["position"].dataType.simpleString()
+    schema = f"file bigint, header_position {position_type}, width int, places array<int>"
+    return names, small_table(records.sparkSession, layouts, schema)
+
+
 def infer_types(texts: DataFrame) -> DataFrame:
     """Whether each text column is ``empty``, a ``number`` or ``text``, judged by all its values."""
     return describe_columns(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,11 @@ class MissingColumnError(ValueError):
 
 def require_columns(table: DataFrame, columns: Iterable[str], table_name: str) -> None:
     """Fail, naming the table and the columns, unless ``table`` has all of ``columns``."""
-    present = set(table.columns)
+    require_names(table.columns, columns, table_name)
+
+
+def require_names(present: Sequence[str], columns: Iterable[str], table_name: str) -> None:
+    """As ``require_columns``, for a table of which only the header is known."""
     absent = [name for name in columns if name not in present]
     if absent:
         raise MissingColumnError(f"{table_name} lacks the column(s) {', '.join(absent)}")

@@ -10,11 +10,13 @@ import pytest
 
 from pricewright.drugs import DRUG_SPEC
 from pricewright.sources.csv_files import csv_scan, infer_types, scan_texts, write_csv
+from pricewright.sources.csv_records import read_records
 from pricewright.sources.csv_syntax import MISSING_MARKERS
 from pricewright.sources.deliveries import check_deliveries, scan_deliveries
 from pricewright.sources.submissions import csv_sink, read_submission
 from pricewright.sources.tables import small_table
 from pricewright.spec import MissingColumnError
+from pricewright.workspace import Scratch
 from tests.support import assert_same_rows
 
 AWKWARD_TEXTS = ['a "b", c', "two\nlines", "two\r\nlines", "back\\", " padded ", "#tag", '"', "é"]
@@ -37,8 +39,57 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
     assert_same_rows(csv_scan(spark, str(tmp_path / "out")).rows, rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_bind_by_name_and_long_records_are_rejected(spark, tmp_path, multiline):
+def splitting_files(spark, n_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    return session
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("a,b\n1,x\r\n2,NA\r\n3,z\n", ["x", None, "z"]),
+        ("a,b\r\n1,x\n2,y\n3,z\r\n4,w\r\n", ["x", "y", "z", "w"]),
+        ('\r\n\na,b\n1,5" tube\n2,"x\r\n\ny"\r\n3,lone\rcr', ['5" tube', "x\r\n\ny", "lone\rcr"]),
+    ],
+)
+def test_line_ends_may_be_mixed(spark, tmp_path, text, expected):
+    scan = csv_scan(spark, file_with(tmp_path, text), {"a": "int", "b": "string"})
+    assert_same_rows(scan.rows, list(enumerate(expected, start=1)))
+    assert scan.rejected.isEmpty()
+
+
+def test_the_files_of_a_folder_bind_their_own_headers(spark, tmp_path):
+    for number, text in enumerate(["a,b\n1,x\n", '"b",c,a\r\ny,more,2\r\n', "", "a,b"]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    assert_same_rows(csv_scan(spark, str(tmp_path)).rows, [(1.0, "x", None), (2.0, "y", "more")])
+    with pytest.raises(MissingColumnError, match="lacks the column.*c"):
+        csv_scan(spark, str(tmp_path), {"c": "string"})
+
+
+def test_one_file_is_read_by_many_tasks_like_pythons_csv_module(spark, tmp_path):
+    chance, text = random.Random(5), io.StringIO()
+    fields = [*AWKWARD_TEXTS, '\n",\n"', 'a,b\n"x",y\n', "\n\n"]
+    records = [["a", "b", "c"], *(chance.choices(fields, k=3) for _ in range(300))]
+    records[100][1] = "longer than, several\nsplits " * 100
+    for number, record in enumerate(records):
+        csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"])).writerow(record)
+        text.write('stray " quote,2,3\n' if number % 7 == 3 else "")
+    session, path = splitting_files(spark, 700), file_with(tmp_path, text.getvalue())
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    with Scratch(session, "test") as scratch:
+        assert read_records(session, path, scratch).select("position.split").distinct().count() > 10
+    expected = list(map(tuple, csv.reader(io.StringIO(text.getvalue(), newline=""))))
+    assert_same_rows(scan_texts(session, path).rows, expected[1:])
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="ends inside a quoted field"):
+        csv_scan(spark, file_with(tmp_path, 'a,b\n1,"x\n2,y\n'))
+
+
+@pytest.mark.parametrize("split_bytes", [2**20, 10])
+def test_columns_bind_by_name_and_long_records_are_rejected(spark, tmp_path, split_bytes):
     lines = [
         "\N{BYTE ORDER MARK}extra,price,name",
         "x,1.5,a",
@@ -49,7 +100,7 @@ def test_columns_bind_by_name_and_long_records_are_rejected(spark, tmp_path, mul
         "x,3,b,",
     ]
     path = file_with(tmp_path, "\r\n".join(lines))
-    scan = csv_scan(spark, path, {"name": "string", "price": "double"}, multiline)
+    scan = csv_scan(splitting_files(spark, split_bytes), path, {"name": "string", "price": "double"})
     assert_same_rows(scan.rows, [("a", 1.5), (None, None), (" ", None), (None, 2.0)])
     assert_same_rows(scan.rejected, [(path, "too_many_fields", "x,3,b,")])
 
