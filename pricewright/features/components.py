@@ -18,6 +18,7 @@ from pricewright.features.term_matrix import TermMatrix
 from pricewright.features.tfidf import corpus_of, count_documents, text_id, text_value, tfidf_fit
 from pricewright.features.wide_pca import (
     NO_VARIANCE,
+    LeadingComponents,
     leading_components,
     probe_width,
     total_variance,
@@ -33,9 +34,10 @@ from pricewright.workspace import materialize
 # Terms and loadings that measure up to this size are broadcast; larger ones are joined.
 MAX_BROADCAST_BYTES = 160 * 2**20
 _MAX_EXACT_TERM_BYTES = 16 * 2**20
-# The search for enough components of a wide vocabulary runs between these numbers.
+# The search for enough components of a wide vocabulary starts at this number.
 _FIRST_WIDE_COMPONENTS = 128
-_MAX_WIDE_COMPONENTS = 2048
+# Iteration ends when every kept direction meets the eigenvector equation to this relative error.
+_MAX_RESIDUAL = 1e-6
 _TERMS_SCHEMA = "term string, idf double, term_mean double, loadings array<double>"
 
 
@@ -45,7 +47,8 @@ class TextOptions:
 
     The fewest components whose share of the variance is above ``variance`` are kept, but no more
     than ``max_components``. ``min_df`` and ``max_features`` prune the vocabulary first. Up to
-    ``max_exact_terms`` terms are decomposed exactly, and wider vocabularies by iteration.
+    ``max_exact_terms`` terms are decomposed directly. Wider vocabularies are iterated until they
+    give the same components to about six digits, and fail if they do not get there.
     """
 
     variance: float = 0.9
@@ -218,12 +221,19 @@ def _fit_exact(
 def _fit_wide(
     corpus: DataFrame, vocabulary: DataFrame, n_documents: int, options: TextOptions
 ) -> tuple[float, np.ndarray, np.ndarray, pa.Table | DataFrame]:
+    def is_finished(found: LeadingComponents) -> bool:
+        """Too few components are not worth refining; otherwise the kept ones must be exact."""
+        needed = options.components_needed(found.variances, total)
+        if needed > sought:
+            return True
+        return found.first(needed).largest_residual(matrix, n_documents) <= _MAX_RESIDUAL
+
     sought = min(_FIRST_WIDE_COMPONENTS, options.max_components or _FIRST_WIDE_COMPONENTS)
     while True:
         matrix = TermMatrix.of(corpus, vocabulary, probe_width(sought))
         moments = materialize(matrix.term_moments(), "term-moments")
         total = total_variance(moments, n_documents)
-        found = leading_components(matrix, n_documents, sought)
+        found = leading_components(matrix, n_documents, sought, is_finished)
         needed = options.components_needed(found.variances, total)
         if needed <= sought:
             break
@@ -242,14 +252,8 @@ def _fit_wide(
 def _next_attempt(too_few: np.ndarray, total: float, options: TextOptions) -> int:
     """How many components to seek next. No further one holds more variance than the last found."""
     missing = options.variance * total - too_few.sum()
-    allowed = options.max_components or math.inf
-    fewest = min(len(too_few) + 1 + int(missing / too_few[-1]), allowed)
-    if fewest > _MAX_WIDE_COMPONENTS:
-        raise ValueError(
-            f"{options.variance:.0%} of the text's variance takes {fewest} or more components: "
-            "keep less of it, or prune the vocabulary (see TextOptions)"
-        )
-    return min(2 * fewest, allowed, _MAX_WIDE_COMPONENTS)
+    fewest = len(too_few) + 1 + int(missing / too_few[-1])
+    return min(2 * fewest, options.max_components or math.inf)
 
 
 def _without_components(column: str, vocabulary: DataFrame, n_terms: int) -> TextComponents:

@@ -16,6 +16,8 @@ from pricewright.functions import words
 MAX_EXACT_TERMS = 4096
 # Every task sends a matrix of its own, which only pays for this many texts or more.
 _MIN_TASK_TEXTS = 10_000
+_MAX_TASK_TEXTS = 1_000_000
+_USUAL_TASKS = 8
 
 
 def term_covariance(
@@ -39,8 +41,8 @@ def term_covariance(
         yield pa.record_batch({"cell": lines * n_terms + columns, "total": sums[lines, columns]})
 
     # A fixed layout fixes the order of the additions, so that a rerun finds the same components.
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, corpus.count() // _MIN_TASK_TEXTS))
+    n_texts = corpus.count()
+    tasks = max(2, min(_USUAL_TASKS, n_texts // _MIN_TASK_TEXTS), -(-n_texts // _MAX_TASK_TEXTS))
     cells = (
         corpus.repartition(tasks, "text_id")
         .sortWithinPartitions("text_id")

@@ -1,6 +1,6 @@
 """Leading principal components of a vocabulary that is too wide for a covariance matrix.
 
-Randomised subspace iteration (Halko, Martinsson and Tropp, 2011) with a dynamic shift (Feng et
+Randomised subspace iteration (Halko, Martinsson and Tropp, 2011) with dynamic shifts (Feng et
 al., 2024). A short random *probe* vector for each text is multiplied by the transposed term
 matrix and back, which turns the probes towards the leading components. Vectors of texts and of
 terms stay tables; only square matrices of the probes' width are collected.
@@ -8,9 +8,9 @@ terms stay tables; only square matrices of the probes' width are collected.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,13 @@ from pricewright.features.kernels import to_lists, to_matrix
 from pricewright.features.term_matrix import TermMatrix, sum_vectors
 from pricewright.workspace import RollingCheckpoint, materialize
 
-log = logging.getLogger(__name__)
-
 # Term vectors have unit length, so a variance below this is floating-point noise.
 NO_VARIANCE = 1e-12
-_TOLERANCE = 0.01
-_MAX_PASSES = 30
+_VARIANCE_TOLERANCE = 0.01
+_MAX_PASSES = 200
+# Shifts, as shares of the least variance found. They are the roots of a Chebyshev polynomial, so
+# a run of passes damps all unwanted variances far more than one repeated shift would.
+_SHIFTS = (1 + np.cos(np.pi * np.array([4, 6, 2, 7, 3, 5, 1]) / 8)) / 2
 _MIN_EXTRA_PROBES = 20
 
 
@@ -67,31 +68,44 @@ class LeadingComponents:
         probes = self.combine(self.rotation, np.zeros_like(self.rotation))
         return matrix.transposed_times(probes, len(self.variances))
 
+    def largest_residual(self, matrix: TermMatrix, n_documents: int) -> float:
+        """The longest (covariance * direction / variance - direction); 0 for eigenvectors."""
+        gaps = self.combine(-self.rotation, self.rotation / self.variances / (n_documents - 1))
+        by_term = matrix.transposed_times(gaps, len(self.variances))
+        squares = by_term.select(F.transform("vector", lambda gap: gap * gap).alias("vector"))
+        return max(squares.agg(sum_vectors("vector", len(self.variances))).first()[0]) ** 0.5
+
     def combine(self, of_probes: np.ndarray, of_images: np.ndarray) -> DataFrame:
         """For each text, ``probe @ of_probes + centred image @ of_images``."""
         return _affine(self.state, np.vstack([of_probes, of_images]), -self.image_mean @ of_images)
 
 
 def leading_components(
-    matrix: TermMatrix, n_documents: int, n_components: int
+    matrix: TermMatrix,
+    n_documents: int,
+    n_components: int,
+    is_finished: Callable[[LeadingComponents], bool] = lambda _: True,
 ) -> LeadingComponents:
-    """Up to ``n_components`` components of two or more documents; fewer if the rank is lower."""
+    """Up to ``n_components`` components of two or more documents; fewer if the rank is lower.
+
+    Passes go on until the variances move by under 1%, and then until ``is_finished`` agrees.
+    """
     width = probe_width(n_components)
     probes, previous = _random_probes(matrix, width, n_documents), np.empty(0)
     checkpoint = RollingCheckpoint("probes")
-    for _ in range(_MAX_PASSES):
+    for share in islice(cycle(_SHIFTS), _MAX_PASSES):
         state = checkpoint.cut(_with_images(matrix, probes, width))
         found = _best_within(state, width, n_documents)
-        wanted = found.variances[:n_components]
+        wanted = found.first(n_components)
         # Probes that lose a dimension already span all the variance there is.
-        if len(found.variances) < width or _has_settled(previous, wanted):
-            break
-        shift = found.variances[-1] / 2
+        if len(found.variances) < width:
+            return wanted
+        if _has_settled(previous, wanted.variances) and is_finished(wanted):
+            return wanted
+        shift, previous = share * found.variances[-1], wanted.variances
         scaled = found.rotation / (found.variances - shift)
-        probes, previous = found.combine(-shift * scaled, scaled / (n_documents - 1)), wanted
-    else:
-        log.warning("the text components still moved after %d passes", _MAX_PASSES)
-    return found.first(n_components)
+        probes = found.combine(-shift * scaled, scaled / (n_documents - 1))
+    raise ArithmeticError(f"the text components did not converge in {_MAX_PASSES} passes")
 
 
 def total_variance(term_moments: DataFrame, n_documents: int) -> float:
@@ -101,7 +115,7 @@ def total_variance(term_moments: DataFrame, n_documents: int) -> float:
 
 
 def _has_settled(previous: np.ndarray, current: np.ndarray) -> bool:
-    return len(previous) == len(current) and np.allclose(previous, current, rtol=_TOLERANCE, atol=0)
+    return len(previous) == len(current) and np.allclose(previous, current, _VARIANCE_TOLERANCE, 0)
 
 
 def _random_probes(matrix: TermMatrix, width: int, n_documents: int) -> DataFrame:

@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from pricewright.features import components, tfidf
+from pricewright.features import components, tfidf, wide_pca
 from pricewright.features.components import TextComponents, TextOptions, pca_fit
 from pricewright.features.documents import document_components
 from pricewright.sources.tables import small_table
@@ -83,11 +85,38 @@ def test_the_iterative_fit_widens_until_it_holds_enough_variance(spark, texts, m
     assert model.n_components == len(DensePca(texts).eigenvalues) > 10
 
 
-def test_a_text_that_needs_too_many_components_is_refused(spark, texts, monkeypatch):
-    monkeypatch.setattr(components, "_FIRST_WIDE_COMPONENTS", 8)
-    monkeypatch.setattr(components, "_MAX_WIDE_COMPONENTS", 10)
-    with pytest.raises(ValueError, match="prune the vocabulary"):
-        pca_fit(as_rows(spark, texts), "text", TextOptions(max_exact_terms=0))
+def test_a_wide_vocabulary_of_high_rank_gives_exact_components(spark):
+    chance = random.Random(2)
+    common = [" ".join(f"c{chance.randrange(40)}" for _ in range(3)) for _ in range(100)]
+    rare = [" ".join([*(f"r{n}x{at}" for at in range(14)), common[n % 100]]) for n in range(300)]
+    texts = common * 40 + rare
+    model = pca_fit(as_rows(spark, texts), "text")
+    assert model.n_terms > 4096 and len(rare) > wide_pca.probe_width(128)
+
+    terms = model.terms.to_pandas()
+    counts = pd.DataFrame([Counter(text.split()) for text in common + rare], columns=terms.term)
+    copies = np.array([40] * len(common) + [1] * len(rare))
+    idf = np.log((1 + len(texts)) / (1 + copies @ counts.notna().to_numpy())) + 1
+    vectors = counts.fillna(0).to_numpy() * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centred = vectors - np.average(vectors, axis=0, weights=copies)
+    root = centred * np.sqrt(copies / (len(texts) - 1))[:, None]
+    _, spreads, directions = np.linalg.svd(root, full_matrices=False)
+    kept = slice(np.count_nonzero(np.cumsum(spreads**2) <= 0.9 * spreads @ spreads) + 1)
+
+    loadings = np.stack(terms.loadings)
+    np.testing.assert_allclose(model.eigenvalues, spreads[kept] ** 2, rtol=1e-9)
+    np.testing.assert_allclose(root.T @ (root @ loadings), loadings * model.eigenvalues, atol=1e-7)
+    np.testing.assert_allclose(loadings.T @ loadings, np.eye(model.n_components), atol=1e-9)
+    exact = centred @ directions[kept].T / spreads[kept]
+    found = whitened(spark, model, common + rare)
+    np.testing.assert_allclose((found**2).sum(1), (exact**2).sum(1), rtol=1e-4)
+
+
+def test_components_that_do_not_converge_are_an_error(spark, texts, monkeypatch):
+    monkeypatch.setattr(wide_pca, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        pca_fit(as_rows(spark, texts), "text", TextOptions(max_exact_terms=0, max_components=2))
 
 
 def test_a_texts_scores_do_not_depend_on_its_batch(spark, texts):
