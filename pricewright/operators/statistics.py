@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import quoted
 from pricewright.sources.tables import small_table
 
-# The rank error of a quantile is at most the inverse of this number.
-_QUANTILE_ACCURACY = 5000
+# A KLL sketch of this size has a rank error below 0.04%, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 8192
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
+# The partitions' sketches are merged in this many groups before those are merged into one.
+_MERGE_GROUPS = 256
 
 
 def describe_columns(
@@ -72,13 +74,20 @@ def column_spreads(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row for each column and ``pct``: a value of the column near that percentile."""
     cells = as_numbers(rows, columns).unpivot([], list(columns), "feature_name", "value")
-    shares = [percent / 100 for percent in percents]
+    shares = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_double("sketch", shares)
     return (
         _group_for_sketching(cells, "feature_name", columns)
         .agg(
             F.count("value").alias("n_present"),
-            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("values"),
+            F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("feature_name")
+        .agg(
+            F.sum("n_present").alias("n_present"),
+            F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .withColumn("values", F.when(F.col("n_present") > 0, quantiles))
         .select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
         .select("feature_name", "pct", "n_present", F.get("values", "at").alias("approx_value"))
     )
@@ -97,18 +106,18 @@ def approx_distinct(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     )
     # The sketch ignores empty text, which is a value here, so it is fed hashes.
     hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    return _group_for_sketching(cells, "column_name", list(values)).agg(
-        F.count("value").alias("n_values"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
+    sketches = _group_for_sketching(cells, "column_name", list(values)).agg(
+        F.count("value").alias("n_values"), F.hll_sketch_agg(hashed, _SKETCH_BITS).alias("sketch")
+    )
+    return sketches.groupBy("column_name").agg(
+        F.sum("n_values").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
     )
 
 
 def _group_for_sketching(cells: DataFrame, label: str, names: Sequence[str]) -> GroupedData:
-    """One group for each of ``names``, even if there are no cells.
-
-    One task merges a group's sketches, so there is one for each core and not for each partition.
-    """
-    spark = cells.sparkSession
-    nulls = small_table(spark, ((name,) for name in names), f"{label} string")
-    per_core = cells.coalesce(spark.sparkContext.defaultParallelism)
-    return per_core.unionByName(nulls, allowMissingColumns=True).groupBy(label)
+    """The first-level groups of each of ``names``: at least one, even if there are no cells."""
+    nulls = small_table(cells.sparkSession, ((name,) for name in names), f"{label} string")
+    padded = cells.unionByName(nulls, allowMissingColumns=True)
+    dealt = padded.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return dealt.groupBy(label, "merge_group")
