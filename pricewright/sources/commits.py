@@ -1,4 +1,4 @@
-"""Replacing stored content all at once, without deleting anything.
+"""Replacing stored content all at once.
 
 Each change goes to a new numbered subfolder and counts only once its manifest is there. Readers
 follow the newest manifest, so a run that stops half way leaves the previous content in force.
@@ -7,24 +7,26 @@ follow the newest manifest, so a run that stops half way leaves the previous con
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pricewright.sources.folders import Folder
+from pricewright.sources.folders import Folder, OwnFolder
 
 MANIFEST = "manifest.json"
-_COMMIT_NAME = re.compile(r"[0-9]{10}-[0-9a-f]{8}")
+_COMMIT_NAME = re.compile(r"[0-9]{10}-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Commit:
-    name: str
-    path: str
+    folder: Folder
     manifest: dict[str, Any]
 
+    @property
+    def path(self) -> str:
+        return self.folder.path
+
 
 def _commit_names(folder: Folder) -> list[str]:
     return [name for name in folder.names() if _COMMIT_NAME.fullmatch(name)]
@@ -35,7 +37,7 @@ def last_commit(folder: Folder) -> Commit | None:
     for name in reversed(_commit_names(folder)):
         candidate = folder / name
         if (candidate / MANIFEST).exists():
-            return Commit(name, candidate.path, candidate.read_json(MANIFEST))
+            return Commit(candidate, candidate.read_json(MANIFEST))
     return None
 
 
@@ -43,7 +45,6 @@ def last_commit(folder: Folder) -> Commit | None:
 def new_commit(folder: Folder) -> Iterator[Commit]:
     """Write under ``commit.path`` and fill ``commit.manifest``; a clean exit publishes both."""
     number = max((int(name.split("-")[0]) for name in _commit_names(folder)), default=0) + 1
-    name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-    commit = Commit(name, (folder / name).path, {})
+    commit = Commit(OwnFolder(folder.spark, folder.path, f"{number:010d}"), {})
     yield commit
-    (folder / name).write_json(MANIFEST, commit.manifest)
+    commit.folder.write_json(MANIFEST, commit.manifest)

@@ -81,16 +81,25 @@ class Folder:
             stream.close()
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder in ``parent``, removed at the latest when the application ends.
-
-    These are the only folders that the library ever deletes.
-    """
+class OwnFolder(Folder):
+    """A new folder in ``parent``, with a unique name. The library deletes no other kind."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.create()
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        super().remove()
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -76,3 +76,24 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     assert not table.has_batch(1)
     table.replace(spark.range(1), batch_id=1)
     assert_same_rows(table.read(), [(0,)])
+
+
+def test_many_batches_leave_few_files_and_those_of_earlier_runs_alone(spark, tmp_path):
+    StoredTable(spark, str(tmp_path / "state")).replace(spark.range(1))
+    (earlier_run,) = (tmp_path / "state").iterdir()
+    state, log = (StoredTable(spark, str(tmp_path / name)) for name in ("state", "log"))
+    for batch_id in range(20):
+        before = state.read()
+        state.replace(before.selectExpr("id + 1 AS id"), batch_id)
+        log.add(before, batch_id)
+    assert_same_rows(state.read(), [(20,)])
+    assert_same_rows(log.read(), [(number,) for number in range(20)])
+    assert log.has_batch(19) and earlier_run.exists()
+    assert [len(list((tmp_path / name).iterdir())) for name in ("state", "log")] == [3, 6]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with workspace.Scratch(spark, "test") as scratch:
+        table = scratch.table(spark.range(3).distinct())
+        assert table.count() == 3
+    assert not any(file.exists() for file in files_of(table))
