@@ -7,7 +7,8 @@ drugs, conflicting packs and several ingredients all multiply a drug's rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +29,16 @@ from pricewright.functions import (
 )
 from pricewright.operators.dedup import dedup_subset
 from pricewright.operators.joins import (
+    fits_broadcast,
     join_key_inner,
     join_text_inner,
     join_text_left,
     with_text_key,
 )
 from pricewright.operators.statistics import as_numbers
+from pricewright.sources.keyed_table import KeyedTable
 from pricewright.spec import LABEL, require_columns
-from pricewright.workspace import materialize
+from pricewright.workspace import Scratch, materialize
 
 HAS_PACKAGING = "has_packaging"
 
@@ -46,6 +49,7 @@ class Lookups:
 
     packs: DataFrame
     ingredients: DataFrame
+    keyed: tuple[KeyedTable, KeyedTable] | None = None
 
     @classmethod
     def from_raw(cls, packaging: DataFrame, ingredients: DataFrame) -> Lookups:
@@ -53,8 +57,27 @@ class Lookups:
         return cls(joinable_packs(packaging), ingredients.select(*schema.INGREDIENT_COLUMNS))
 
     def materialized(self) -> Lookups:
-        """Deduplicate the packs once, for jobs that join to them again and again."""
-        return Lookups(materialize(self.packs, "packs"), self.ingredients)
+        """Prepare both tables once, for jobs that join batch after batch to them."""
+        packs, ingredients = materialize(self.packs, "packs"), materialize(self.ingredients)
+        if fits_broadcast(packs) and fits_broadcast(ingredients):
+            return Lookups(packs, ingredients)
+        keyed = KeyedTable.of(packs, PACK_KEY), KeyedTable.of(ingredients, DRUG_ID)
+        return Lookups(packs, ingredients, keyed)
+
+    @contextmanager
+    def for_batch(self, drugs: DataFrame) -> Iterator[Lookups]:
+        """Within the block, only those rows of large materialized lookups that ``drugs`` match."""
+        if self.keyed is None:
+            yield self
+            return
+        with Scratch(drugs.sparkSession, "batch-lookups") as scratch:
+            keys = scratch.table(drugs.select(DRUG_ID, normalize_text(DESCRIPTION).alias(PACK_KEY)))
+
+            def fetch(table: KeyedTable, whole: DataFrame) -> DataFrame:
+                narrowed = table.narrowed_to(keys)
+                return whole if narrowed is None else scratch.table(narrowed)
+
+            yield Lookups(*map(fetch, self.keyed, (self.packs, self.ingredients)))
 
 
 def dedup_packaging(packaging: DataFrame) -> DataFrame:

@@ -60,14 +60,13 @@ class PriceList:
 
     def start(self, drugs: DataFrame) -> None:
         """Make the list anew from drugs that came in no delivery."""
-        self._table.replace(self._price(drugs.withColumn(DELIVERY_ID, F.lit(None).cast("bigint"))))
+        undelivered = drugs.withColumn(DELIVERY_ID, F.lit(None).cast("bigint"))
+        self._table.replace(price_drugs(undelivered, self._lookups, self._model, [DELIVERY_ID]))
 
     def merge(self, delivered: DataFrame) -> None:
         """Price only the ``delivered`` records, and replace all stored rows of their drugs."""
-        self._table.add(self._price(delivered))
-
-    def _price(self, drugs: DataFrame) -> DataFrame:
-        return price_drugs(drugs, self._lookups, self._model, keep=[DELIVERY_ID])
+        with self._lookups.for_batch(delivered) as lookups:
+            self._table.add(price_drugs(delivered, lookups, self._model, [DELIVERY_ID]))
 
 
 def _newest_delivery(records: DataFrame, name: str) -> DataFrame:

@@ -26,7 +26,8 @@ class PrepareDrugs:
 
     def __call__(self, drugs: DataFrame, batch_id: int) -> None:
         if not self.prepared.has_batch(batch_id):
-            self.prepared.add(scoring_rows(drugs, self.lookups, self.dates), batch_id)
+            with self.lookups.for_batch(drugs) as lookups:
+                self.prepared.add(scoring_rows(drugs, lookups, self.dates), batch_id)
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ class ScoreDeliveries:
         if not self.quarantine.has_batch(batch_id):
             self.quarantine.add(rejected, batch_id)
         if not self.prices.has_batch(batch_id):
-            priced = price_drugs(records, self.lookups, self.model, keep=[DELIVERY_ID])
-            self.prices.add(priced.select(DELIVERY_ID, DRUG_ID, PRICE), batch_id)
+            with self.lookups.for_batch(records) as lookups:
+                priced = price_drugs(records, lookups, self.model, keep=[DELIVERY_ID])
+                self.prices.add(priced.select(DELIVERY_ID, DRUG_ID, PRICE), batch_id)
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from pricewright.plans.prepare import Lookups, training_rows
 from pricewright.sources.deliveries import SENT_AT, scan_deliveries
 from pricewright.sources.stored_table import StoredTable
 from pricewright.sources.tables import union_all
-from pricewright.workspace import materialize
+from pricewright.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,11 @@ class RunningState:
     def __call__(self, drugs: DataFrame, batch_id: int) -> None:
         if self.totals.has_batch(batch_id):
             return
-        rows = materialize(training_rows(drugs, self.lookups, self.dates).select(*DRUG_SPEC.inputs))
+        with self.lookups.for_batch(drugs) as lookups, Scratch(drugs.sparkSession, "rows") as batch:
+            rows = training_rows(drugs, lookups, self.dates).select(*DRUG_SPEC.inputs)
+            self._add(batch.table(rows), batch_id)
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
         numbers = describe_columns(rows, DRUG_SPEC.numeric, n="count({0})", total="sum({0})")
         terms = term_frequencies(corpus_of(rows, DRUG_SPEC.texts))
         blank, zero = F.lit(""), F.lit(0.0)

@@ -12,8 +12,10 @@ from pricewright.plans import audit, score
 from pricewright.plans.upsert import DeliveredDrugs, PriceList
 from pricewright.queries.inputs import DataFolder
 from pricewright.sources.run_reports import RunReports
+from pricewright.sources.stored_table import StoredTable
 from pricewright.sources.submissions import read_submission
 from pricewright.spec import MissingColumnError
+from pricewright.streaming.enrich import ScoreDeliveries
 from tests.support import assert_same_rows, rows_of
 
 
@@ -35,8 +37,8 @@ def command(job, inputs, models, options):
 @pytest.fixture(scope="module")
 def models(data, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("models"))
-    budget = "--random-trials 2 --guided-trials 1 --trees 1 2 --folds 2"
-    options = f"--version v1 --as-of 2022-06-01 --cycle elapsed {budget}"
+    budget = "--random-trials 2 --guided-trials 1 --trees 6 6 --folds 2 --min-leaf-share 0.1"
+    options = f"--version v1 --as-of 2022-06-01 --cycle elapsed --max-bins 32 {budget}"
     command("train", data.csv_inputs("drugs_train"), root, options)
     return root
 
@@ -132,3 +134,24 @@ def test_merging_prices_again_changes_nothing(spark, data, model, tmp_path):
     merged_once = rows_of(prices.read())
     prices.merge(delivered.read())
     assert_same_rows(prices.read(), merged_once)
+
+
+def test_scoring_a_stream_survives_a_crash_between_its_tables(
+    spark, data, model, tmp_path, monkeypatch
+):
+    def job(name):
+        tables = (StoredTable(spark, str(tmp_path / name / kind)) for kind in ("prices", "rejects"))
+        return ScoreDeliveries(model, data.lookups, *tables)
+
+    def die(rows, batch_id):
+        raise OSError("died")
+
+    unbroken, crashing, restarted = job("unbroken"), job("crashed"), job("crashed")
+    monkeypatch.setattr(crashing.prices, "add", die)
+    with pytest.raises(OSError, match="died"):
+        crashing(data["drug_deliveries"], 0)
+    assert restarted.quarantine.exists() and not restarted.prices.exists()
+    for handler in (unbroken, restarted, restarted):
+        handler(data["drug_deliveries"], 0)
+    assert_same_rows(restarted.prices.read(), unbroken.prices.read())
+    assert_same_rows(restarted.quarantine.read(), unbroken.quarantine.read())
