@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of Parquet tables, and returns a table.
 
-They wire the library to the drug tables with fixed options. What a query writes goes to a
-scratch folder on shared storage; call the jobs in ``pricewright.plans`` to keep the output.
+They wire the library to the drug tables. Those that fit models also take their budgets. Those that
+write tables take an ``output_dir``, and use a scratch folder on shared storage without one.
 """

@@ -1,16 +1,23 @@
-"""The fitting budgets of the ready-made queries.
+"""The default fitting budgets of the ready-made queries, which take others as arguments.
 
-Every fit is given all rows and all features, but far fewer trees, trials and folds than the
-library's defaults, so that a query answers in about a minute and not in hours.
+Every fit is given all rows and all features, but fewer trees, trials and bins than the library's
+own defaults, so that a query answers in a minute or two and not in hours.
 """
 
+from dataclasses import replace
+
 from pricewright.models.boosting import BoostingParams
 from pricewright.models.search import SearchOptions
 from pricewright.plans.train import TrainingOptions
 
-QUICK_FIT = BoostingParams(max_depth=4, learning_rate=0.5, n_estimators=10, shrink_first_tree=False)
-QUICK_SEARCH = SearchOptions(random_trials=3, guided_trials=1).with_trees(3, 5)
-QUICK_TRAINING = TrainingOptions(search=QUICK_SEARCH, folds=3)
+QUICK_BINS = BoostingParams(max_bins=32)
+QUICK_FIT = replace(
+    QUICK_BINS, max_depth=4, learning_rate=0.5, n_estimators=10, shrink_first_tree=False
+)
+# More trees than the default patience, so that early stopping can end the fit.
+LONG_FIT = replace(QUICK_FIT, max_depth=2, learning_rate=1.0, n_estimators=300)
+QUICK_SEARCH = SearchOptions(random_trials=4, guided_trials=1, fixed=QUICK_BINS).with_trees(5, 8)
+QUICK_TRAINING = TrainingOptions(search=QUICK_SEARCH)
 
 # A point of the search space, for looking at a single trial.
 SAMPLE_TRIAL = {

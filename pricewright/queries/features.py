@@ -51,17 +51,21 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_positions(featurizer.transform(rows, [DRUG_ID]), featurizer)
 
 
-def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save all feature state, write the labelled vectors, and show them by column."""
-    data, root = DataFolder(spark, data_dir), scratch_dir(spark, "features")
+    data, root = DataFolder(spark, data_dir), output_dir or scratch_dir(spark, "features")
     return describe_vectors(
         *write_training_features(fill_cores(data["drugs_train"]), data.lookups, root)
     )
 
 
-def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the vectors of the drugs to price from saved state, and show them in named columns."""
-    data, root = DataFolder(spark, data_dir), scratch_dir(spark, "features")
+    data, root = DataFolder(spark, data_dir), output_dir or scratch_dir(spark, "features")
     featurizer = Featurizer.fit(data.stored_training(DRUG_SPEC.inputs), DRUG_SPEC)
     features_save(spark, featurizer, DateOptions(), root)
     return describe_vectors(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricewright.drugs import DRUG_SPEC, UNPRICED_COLUMNS
 from pricewright.models.price_model import DEFAULT_VERSION
 from pricewright.plans.upsert import DeliveredDrugs
-from pricewright.queries.inputs import RAW_TABLES, DataFolder
+from pricewright.queries.inputs import RAW_TABLES, DataFolder, output_table
 from pricewright.session import run_together
 from pricewright.sources import submissions
 from pricewright.sources.csv_files import infer_types, scan_texts
@@ -20,10 +20,10 @@ from pricewright.workspace import scratch_dir
 MERGE_BATCHES = 3
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all delivered files. Rejected files and records go to a quarantine table."""
+def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records of all delivered files. What is rejected goes to ``rejected_records``."""
     scan = scan_deliveries(DataFolder(spark, data_dir)["drug_deliveries"], UNPRICED_COLUMNS)
-    scan.rejected.write.parquet(f"{scratch_dir(spark, 'quarantine')}/rejected_records")
+    output_table(spark, output_dir, "rejected_records").replace(scan.rejected)
     return scan.rows.drop(SENT_AT)
 
 
@@ -43,21 +43,28 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, [partial(inferred, name) for name in RAW_TABLES]))
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The known prices, written as a submission, written again as a rerun would, and read back."""
-    priced, root = DataFolder(spark, data_dir)["drugs_train"], scratch_dir(spark, "submissions")
+    priced = DataFolder(spark, data_dir)["drugs_train"]
+    root = output_dir or scratch_dir(spark, "submissions")
     for _ in range(2):
         submissions.csv_sink(priced, DRUG_SPEC, root, DEFAULT_VERSION)
     return submissions.read_submission(spark, DRUG_SPEC, root, DEFAULT_VERSION)
 
 
-def upsert_delivered_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drug's records from its newest delivery, after merging all files in numbered batches."""
+def upsert_delivered_drugs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each drug's records from its newest delivery, after merging all files in numbered batches.
+
+    They are kept in ``delivered_drugs``, and what is rejected in ``rejected_records``.
+    """
     deliveries = DataFolder(spark, data_dir)["drug_deliveries"]
-    stored = DeliveredDrugs(spark, scratch_dir(spark, "delivered-drugs"))
+    root = output_dir or scratch_dir(spark, "deliveries")
+    stored = DeliveredDrugs(spark, f"{root}/delivered_drugs")
     shares = [number / MERGE_BATCHES for number in range(1, MERGE_BATCHES)]
     cuts = deliveries.agg(F.percentile_approx(DELIVERY_ID, shares)).first()[0] or []
     reached = [F.lit(False), *(F.col(DELIVERY_ID) <= cut for cut in cuts), F.lit(True)]
-    for before, by_now in pairwise(reached):
-        stored.merge(deliveries.where(by_now & ~before))
+    rejected = [stored.merge(deliveries.where(now & ~before)) for before, now in pairwise(reached)]
+    output_table(spark, root, "rejected_records").replace(union_all(rejected))
     return stored.read()

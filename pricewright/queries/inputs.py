@@ -17,12 +17,18 @@ from pricewright.plans.csv_inputs import CsvInputs
 from pricewright.plans.prepare import Lookups, scoring_rows, training_rows
 from pricewright.session import run_together
 from pricewright.sources.csv_files import write_csv
+from pricewright.sources.stored_table import StoredTable
 from pricewright.sources.tables import read_table
 from pricewright.workspace import materialize, scratch_dir
 
 RAW_TABLES = ("drugs_train", "drugs_test", "packaging", "ingredients")
 
 
+def output_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:
+    """The table ``<output_dir>/<name>``. Without a folder it lasts until the application ends."""
+    return StoredTable(spark, f"{output_dir or scratch_dir(spark, 'output')}/{name}")
+
+
 @dataclass
 class DataFolder:
     """A folder with one ``<name>.parquet`` for each table, read as ``data["name"]``."""

@@ -7,16 +7,17 @@ from pricewright import functions
 from pricewright.drugs import COMPANY, CYCLES, DESCRIPTION, DRUG_ID, RATE
 from pricewright.functions import CycleMode, DateOptions
 from pricewright.plans import prepare
-from pricewright.queries.inputs import DataFolder
+from pricewright.queries.inputs import DataFolder, output_table
 from pricewright.sources.tables import union_all
-from pricewright.workspace import scratch_dir
 
 
-def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a model trains on. Drugs with an unusable price go to a quarantine table."""
+def prepare_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The rows that a model trains on. Drugs with an unusable price go to ``unusable_prices``."""
     data = DataFolder(spark, data_dir)
-    quarantine = f"{scratch_dir(spark, 'quarantine')}/unusable_prices"
-    prepare.unusable_prices(data["drugs_train"]).write.parquet(quarantine)
+    unusable = prepare.unusable_prices(data["drugs_train"])
+    output_table(spark, output_dir, "unusable_prices").replace(unusable)
     return data.training
 
 

@@ -14,15 +14,17 @@ from pricewright.plans.evaluate import evaluate_model
 from pricewright.plans.train import Experiment, experiment
 from pricewright.plans.upsert import DeliveredDrugs, PriceList
 from pricewright.queries.budgets import QUICK_FIT
-from pricewright.queries.inputs import DataFolder
+from pricewright.queries.inputs import DataFolder, output_table
 from pricewright.session import run_together
 from pricewright.sources.submissions import read_submission
 from pricewright.workspace import materialize, scratch_dir
 
 
-def score_price_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_price_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The whole scoring job on CSV files: the rows of the submission that it writes."""
-    data, output_dir = DataFolder(spark, data_dir), scratch_dir(spark, "submissions")
+    data, output_dir = DataFolder(spark, data_dir), output_dir or scratch_dir(spark, "submissions")
     model_dir, inputs = run_together(
         spark, [partial(save_quick_model, data), partial(data.csv_inputs, "drugs_test")]
     )
@@ -65,19 +67,21 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_model(unseen, data.lookups, model_load(spark, root))
 
 
-def upsert_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored price list after only the newly delivered drugs were priced and merged into it."""
-    data = DataFolder(spark, data_dir)
-    delivered = DeliveredDrugs(spark, scratch_dir(spark, "delivered-drugs"))
-    root, _ = run_together(
+def upsert_price_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A stored price list after only the newly delivered drugs were priced and merged into it.
+
+    The tables are ``price_list``, ``delivered_drugs`` and ``rejected_records``.
+    """
+    data, root = DataFolder(spark, data_dir), output_dir or scratch_dir(spark, "price-list")
+    delivered = DeliveredDrugs(spark, f"{root}/delivered_drugs")
+    models, rejected = run_together(
         spark, [partial(save_quick_model, data), partial(delivered.merge, data["drug_deliveries"])]
     )
-    prices = PriceList(
-        spark,
-        scratch_dir(spark, "price-list"),
-        model_load(spark, root),
-        data.lookups.materialized(),
-    )
+    output_table(spark, root, "rejected_records").replace(rejected)
+    model = model_load(spark, models)
+    prices = PriceList(spark, f"{root}/price_list", model, data.lookups.materialized())
     prices.start(data["drugs_test"])
     prices.merge(delivered.read())
     return prices.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.models.price_model import model_load
-from pricewright.queries.inputs import DataFolder
+from pricewright.queries.inputs import DataFolder, output_table
 from pricewright.queries.scoring import save_quick_model
 from pricewright.sources.stored_table import StoredTable
 from pricewright.streaming.enrich import CollectPacks, PrepareDrugs, ScoreDeliveries
@@ -26,13 +26,17 @@ def stream_dedup_packaging(spark: SparkSession, data_dir: str) -> DataFrame:
     return packs.read()
 
 
-def stream_score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of every delivered record, from a saved model, as the files arrive."""
-    data, prices = DataFolder(spark, data_dir), _new_table(spark, "prices")
+def stream_score_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The price of every delivered record, from a saved model, as the files arrive.
+
+    They are appended to ``prices`` and the rejects to ``rejected_records``, which must be new.
+    """
+    data, prices = DataFolder(spark, data_dir), output_table(spark, output_dir, "prices")
     model = model_load(spark, save_quick_model(data))
-    job = ScoreDeliveries(
-        model, data.lookups.materialized(), prices, _new_table(spark, "quarantine")
-    )
+    quarantine = output_table(spark, output_dir, "rejected_records")
+    job = ScoreDeliveries(model, data.lookups.materialized(), prices, quarantine)
     backfill(data["drug_deliveries"], job)
     return prices.read()
 

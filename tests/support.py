@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 import pricewright.queries
 from pricewright.queries.sql import statement
 from pricewright.session import build_session
+from pricewright.sources.stored_table import StoredTable
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -98,6 +99,21 @@ def assert_same_rows(
         assert same, f"{left} instead of {right}"
 
 
+def stored(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
+    """A table that a query left in its output folder."""
+    return StoredTable(spark, str(output_dir / name)).read()
+
+
+def assert_holds_the_rejects(quarantine: DataFrame, folder: str) -> None:
+    """``quarantine`` has each unusable delivery of a data folder, and each overlong record."""
+    expected = []
+    for file in expected_rows("delivery_schema_check", folder).itertuples():
+        reasons = ["too_many_fields"] * file.n_long if file.status == "ok" else [file.status]
+        expected += [(file.delivery_id, reason) for reason in reasons]
+    assert expected
+    assert_same_rows(quarantine.select("delivery_id", "reason"), expected)
+
+
 def final_plan(table: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution."""
     table.collect()

@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 
 from pricewright.drugs import CATEGORIES
+from pricewright.models.stopping import DEFAULT_PATIENCE
 from pricewright.queries import scoring, streams, training
-from pricewright.queries.budgets import QUICK_FIT, QUICK_SEARCH
+from pricewright.queries.budgets import LONG_FIT, QUICK_SEARCH
 from tests.brute_force import errors, shuffled
-from tests.support import expected_rows
+from tests.support import assert_holds_the_rejects, expected_rows, stored
 
 
 def ids(rows):
@@ -68,7 +69,7 @@ def test_train_price_model(run, holdout):
     rows = run(training.train_price_model)
     assert ids(rows) == ids(holdout)
     assert rows.iloc[0][["mape", "mse", "r2"]].to_dict() == pytest.approx(errors_of(rows))
-    assert (rows.n_trials[0], rows.n_folds[0]) == (4, 3) and rows.r2[0] > 0.3
+    assert (rows.n_trials[0], rows.n_folds[0]) == (5, 5) and rows.r2[0] > 0.3
 
 
 def test_train_without_leakage(run, training_rows, holdout):
@@ -97,9 +98,10 @@ def test_trial_score(run, training_rows):
     assert of_the_mean < rows.score[0] == pytest.approx(1 - errors_of(rows)["mape"])
 
 
-def test_early_stop(run, training_rows, holdout):
-    curve = run(training.early_stop)
-    assert curve.round_no.tolist() == list(range(1, QUICK_FIT.n_estimators + 1))
+def test_early_stop_ends_by_patience(spark, catalogue_dir, training_rows, holdout):
+    curve = training.early_stop(spark, catalogue_dir, patience=4).toPandas()
+    assert curve.round_no.tolist() == list(range(1, curve.validation_mape.idxmin() + 1 + 4 + 1))
+    assert len(curve) < curve.max_rounds[0] == LONG_FIT.n_estimators > DEFAULT_PATIENCE
     assert set(curve.n_fit_rows + curve.n_validation_rows) == {len(training_rows) - len(holdout)}
     assert curve.index[curve.is_best].tolist() == [curve.validation_mape.idxmin()]
     np.testing.assert_allclose(curve.kept_mape, curve.validation_mape.min())
@@ -108,7 +110,7 @@ def test_early_stop(run, training_rows, holdout):
 
 def test_bayes_search_resume(run):
     unbroken, resumed = run(training.bayes_search), run(training.bayes_search_resume)
-    assert resumed.pop("run_no").tolist() == [1, 1, 2, 2]
+    assert resumed.pop("run_no").tolist() == [1, 1, 2, 2, 2]
     pd.testing.assert_frame_equal(resumed, unbroken[resumed.columns])
 
 
@@ -212,8 +214,9 @@ def test_evaluate_saved_model(run, predicted):
     assert rows.iloc[0][list(expected)].to_dict() == pytest.approx(expected)
 
 
-def test_upsert_price_list(run, submission, catalogue_dir):
-    rows = run(scoring.upsert_price_list)
+def test_a_price_list_follows_the_newest_deliveries(spark, catalogue_dir, tmp_path, submission):
+    rows = scoring.upsert_price_list(spark, catalogue_dir, str(tmp_path)).toPandas()
+    assert_holds_the_rejects(stored(spark, tmp_path, "rejected_records"), catalogue_dir)
     newest = (
         expected_rows("upsert_delivered_drugs", catalogue_dir).groupby("drug_id").delivery_id.max()
     )
@@ -225,8 +228,10 @@ def test_upsert_price_list(run, submission, catalogue_dir):
     assert_same_prices(rows[rows.delivery_id == 0], submission[submission.drug_id.map(newest) == 0])
 
 
-def test_stream_score_deliveries(run, submission):
-    rows = run(streams.stream_score_deliveries)
+def test_streamed_prices_and_rejects_are_stored(spark, catalogue_dir, tmp_path, submission):
+    rows = streams.stream_score_deliveries(spark, catalogue_dir, str(tmp_path)).toPandas()
+    assert_same_prices(stored(spark, tmp_path, "prices").toPandas(), rows)
+    assert_holds_the_rejects(stored(spark, tmp_path, "rejected_records"), catalogue_dir)
     assert set(rows.delivery_id) == {0, 1, 2, 3, 8}
     in_first_delivery = submission.drug_id.isin([f"U{number}" for number in range(30)])
     assert_same_prices(rows[rows.delivery_id == 0], submission[in_first_delivery])
