@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="pricewright-")
+        root = TemporaryFolder(spark, tempfile.gettempdir(), "pricewright").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
