@@ -32,7 +32,7 @@ class InvertedIndex:
         self._holders = memoryview(self._postings % len(records))
 
     def search(self, query: np.ndarray, needed: np.ndarray, wanted: np.ndarray) -> Iterator[int]:
-        """Yield each ``wanted`` record that holds ``needed[record]`` or more of the query's elements.
+        """Each ``wanted`` record that shares ``needed[record]`` or more elements with ``query``.
 
         Records come in ascending order. Between results the caller may clear flags in ``wanted``,
         and those records are skipped from then on.

@@ -23,7 +23,7 @@ from pricewright.llm.tasks import batch_function
 from pricewright.sources.tables import small_table
 from pricewright.workspace import Scratch, materialize
 
-_MENTIONS = "array<struct<start int, end int, kind string, instance binary, patterns array<string>>>"
+_MENTION = "struct<start int, end int, kind string, instance binary, patterns array<string>>"
 _SPANS = "array<struct<kind string, start int, end int, confidence double, base boolean>>"
 
 
@@ -114,7 +114,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         suspects = pc.if_else(pc.match_substring_regex(texts, WORTH_SCANNING), texts, None)
         return [mentions(text) if text else [] for text in suspects.to_pylist()]
 
-    found = batch_function(scan, _MENTIONS)("text")
+    found = batch_function(scan, f"array<{_MENTION}>")("text")
     listed = docs.select(document_key().alias("key"), found.alias("mentions"))
     return listed.select("key", F.inline("mentions"))
 
@@ -147,7 +147,8 @@ def _score_instances(edges: DataFrame, patterns: DataFrame) -> DataFrame:
     The patterns of one mention share words, so they are not added up as separate evidence.
     """
     best = F.max(F.struct("confidence", "kind")).alias("best")
-    return edges.join(patterns, "pattern").groupBy("instance").agg(best).select("instance", "best.*")
+    scored = edges.join(patterns, "pattern").groupBy("instance").agg(best)
+    return scored.select("instance", "best.*")
 
 
 def _in_order() -> Column:

@@ -20,7 +20,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Identifier-like strings, in groups named for their shape.
 _CANDIDATE = re.compile(
     r"""(?<![\w.%+@-])(?:
-        (?P<address>[\w.%+-]*+(?:@|[ ]?[(\[]at[)\]][ ]?)\w++(?:(?:[.-]|[ ]?[(\[]dot[)\]][ ]?)\w++)*+)
+        (?P<address>[\w.%+-]*+(?:@|[ ]?[(\[]at[)\]][ ]?)
+            \w++(?:(?:[.-]|[ ]?[(\[]dot[)\]][ ]?)\w++)*+)
       | (?P<number>\(?\+?[0-9](?:[ ()./-]{0,2}[0-9]){5,30}(?!\w))
       | (?P<code>(?=[\w-]*?[0-9_])(?=[\w-]*?[^\W0-9_])\w[\w-]{4,}\w)
     )""",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,11 +80,12 @@ class QualityModel:
         return docs.where(self._scores()["score"] >= threshold)
 
     def _scores(self) -> Column:
-        classifiers, calibrations, combination = self.classifiers, self.calibrations, self.combination
+        log_odds = partial(_log_odds, self.classifiers, self.calibrations)
+        combination = self.combination
 
         def score_batch(texts: pa.Array, fields: pa.ListArray) -> pa.Array:
             words = Words(texts, BY_WHITESPACE)
-            odds = _log_odds(classifiers, calibrations, _views(words, texts, fields))
+            odds = log_odds(_views(words, texts, fields))
             scores = sigmoid(np.column_stack([odds, combination.margins(odds)]))
             content, metadata, combined = scores.T * (words.counts > 0)
             return struct_array(content_score=content, metadata_score=metadata, score=combined)

@@ -42,7 +42,7 @@ _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::[0-9]{1,5})?"
 _BASE64 = r"[A-Za-z0-9+/]"
 # Names under which settings hold each weak part.
 _SECRET_NAMES = r"(?<![a-z])(?:pwd|pass|passphrase|pin|auth)|(?:access|account|private|secret)_?key"
-_IDENTIFIER_NAMES = r"user(?:_?name)?|login|account(?:_?name)?|(?:account|app|client|key|user)_?s?id"
+_IDENTIFIER_NAMES = r"(?:user|account)(?:_?name)?|login|(?:account|app|client|key|user)_?s?id"
 _ENDPOINT_NAMES = r"host(?:name)?|server|endpoint"
 
 RULES = (
@@ -101,7 +101,8 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
         in_order = F.sort_array(F.collect_list(finding))
         spans = F.array_distinct(F.transform(in_order, lambda span: span.dropFields("rule")))
         reported = parts.where("NOT weak").unionByName(linked)
-        return materialize(reported.groupBy("key").agg(spans.cast(_SPANS).alias("spans")), "secrets")
+        findings = reported.groupBy("key").agg(spans.cast(_SPANS).alias("spans"))
+        return materialize(findings, "secrets")
 
 
 def _parts(docs: DataFrame) -> DataFrame:

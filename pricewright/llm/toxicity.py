@@ -81,8 +81,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from those ``docs`` that ``labels`` marks by ``doc_id`` with ``toxic`` 0 or 1.
 
-    Null and contradictory labels are ignored, and near copies of a text count once. Labels of a single
-    class put every text in it; without any, every text scores 0.5.
+    Null and contradictory labels are ignored, and near copies of a text count once. Labels of a
+    single class put every text in it; without any, every text scores 0.5.
     """
     options = options or ToxicityTraining()
     drawn = F.broadcast(sampled_labels(docs, labels, "toxic", options.max_labelled))
@@ -161,7 +161,8 @@ def _suspects(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
 
     is_suspect = np.zeros(len(vocabulary), bool)
     for length in (*_STEM_LENGTHS, _MAX_WORD_LENGTH):
-        stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+        beginnings = pc.utf8_slice_codeunits(vocabulary, 0, length)
+        stems = beginnings.dictionary_encode().indices.to_numpy()
         expected = innocent_ratio * (np.bincount(stems, in_clean) + _UNSEEN_COUNT)
         seen = np.maximum(np.bincount(stems, in_toxic), expected)
         # Minus the log of the Chernoff bound on a Poisson count this high.
@@ -209,7 +210,8 @@ def _kernel_sums(landmarks: Landmarks, sentences: list[list[str]]) -> np.ndarray
     for rows in bounded_slices(list(map(len, sentences)), _WORDS_AT_ONCE):
         number_of = {word: n for n, word in enumerate(dict.fromkeys(chain(*sentences[rows])))}
         values = np.vstack(list(landmarks.kernel(list(number_of))))
-        sums[rows] = [values[[number_of[word] for word in words]].sum(0) for words in sentences[rows]]
+        numbered = ([number_of[word] for word in words] for words in sentences[rows])
+        sums[rows] = [values[words].sum(0) for words in numbered]
     return sums
 
 
