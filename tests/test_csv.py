@@ -100,7 +100,8 @@ def test_columns_bind_by_name_and_long_records_are_rejected(spark, tmp_path, spl
         "x,3,b,",
     ]
     path = file_with(tmp_path, "\r\n".join(lines))
-    scan = csv_scan(splitting_files(spark, split_bytes), path, {"name": "string", "price": "double"})
+    session = splitting_files(spark, split_bytes)
+    scan = csv_scan(session, path, {"name": "string", "price": "double"})
     assert_same_rows(scan.rows, [("a", 1.5), (None, None), (" ", None), (None, 2.0)])
     assert_same_rows(scan.rejected, [(path, "too_many_fields", "x,3,b,")])
 
