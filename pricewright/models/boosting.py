@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import ColumnOrName, as_column
+from pricewright.models.binning import bin_features
 from pricewright.models.booster import Booster
 from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.spec import FEATURES, LABEL, PREDICTION
@@ -30,7 +31,7 @@ _MIN_RELATIVE_CURVATURE = 0.1
 # MLlib accepts leaf shares below one half only.
 _MAX_LEAF_SHARE = math.nextafter(0.5, 0)
 _TREES_PER_CHECKPOINT = 100
-_STORED = "stored_prediction"
+_ROW, _STORED = "row_no", "stored_prediction"
 
 # Given the model so far, how many trees it should have. It is asked after the first tree and again
 # whenever its answer is reached; the fit ends once the answer no longer grows.
@@ -76,8 +77,8 @@ def gbt_fit(
     random = np.random.default_rng(params.seed)
 
     def steps(predicted: DataFrame) -> DataFrame:
-        # PySpark drops the seed if the fraction is passed by position.
-        drawn = predicted.sample(fraction=float(params.subsample), seed=int(random.integers(2**31)))
+        draw = F.pmod(F.xxhash64(_ROW, F.lit(int(random.integers(2**31)))), F.lit(2**52)) / 2**52
+        drawn = predicted.where(draw < params.subsample)
         return drawn.select(FEATURES, F.col(LABEL) - F.col(PREDICTION), F.lit(1.0))
 
     return _fit_newton_steps(rows, steps, params, tree_goal)
@@ -113,7 +114,7 @@ def fit_squared_log(train: DataFrame, params: BoostingParams = BoostingParams())
 
 
 def _fit_with_mllib(rows: DataFrame, params: BoostingParams, tree_goal: TreeGoal | None) -> Booster:
-    """MLlib cannot add to a model, so a goal that grows means a new fit of twice the size or more."""
+    """MLlib cannot add to a model, so a goal that grows means a new fit of twice that size."""
     # MLlib cuts its lineage every few trees, but only once Spark has a checkpoint folder.
     checkpoint_root(rows.sparkSession)
     regressor = GBTRegressor(
@@ -147,10 +148,13 @@ def _fit_newton_steps(
     """
     start, rate = float(params.base_score), params.learning_rate
     trees, recent = [], []
-    stored = rows.withColumn(_STORED, F.lit(start))
-    predicted = stored.toDF(FEATURES, LABEL, PREDICTION)
+    # Rows are drawn by their number, so a draw does not depend on how checkpoints are read.
+    numbered = bin_features(rows, params.max_bins, params.seed).withColumns(
+        {_ROW: F.monotonically_increasing_id(), PREDICTION: F.lit(start)}
+    )
     goal = params.n_estimators if tree_goal is None else 1
     with closing(RollingCheckpoint("boosting")) as checkpoint:
+        stored = predicted = checkpoint.cut(numbered)
         while True:
             tree = _fit_tree(steps(predicted), params) or _tree_that_adds_nothing(rows, params)
             trees.append(tree)
@@ -162,12 +166,13 @@ def _fit_newton_steps(
                     return booster
             # All trees since the checkpoint run as one model, which unpacks each vector only once.
             recent.append(tree)
-            added = Booster.of(recent, [rate] * len(recent), 0.0).predict(stored)
+            since = Booster.of(recent, [rate] * len(recent), 0.0)
+            added = since.predict(stored.withColumnRenamed(PREDICTION, _STORED))
             total = (F.col(_STORED) + F.col(PREDICTION)).alias(PREDICTION)
-            predicted = added.select(FEATURES, LABEL, total)
+            predicted = added.select(FEATURES, LABEL, _ROW, total)
             if len(recent) == _TREES_PER_CHECKPOINT:
-                predicted, recent = checkpoint.cut(predicted), []
-                stored = predicted.toDF(FEATURES, LABEL, _STORED)
+                stored = predicted = checkpoint.cut(predicted)
+                recent.clear()
 
 
 def _fit_tree(steps: DataFrame, params: BoostingParams) -> DecisionTreeRegressionModel | None:

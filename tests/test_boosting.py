@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from pricewright.functions import mape, r2
 from pricewright.models import boosting
+from pricewright.models.binning import bin_features
 from pricewright.models.boosting import BoostingParams, fit_squared_log, gbt_fit
 from pricewright.models.folds import kfold_train
 from pricewright.models.search import SearchOptions, trial_score
 from pricewright.models.stopping import early_stop, stopping_point
+from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.sources.tables import small_table
 from pricewright.workspace import materialize
 
@@ -95,6 +97,13 @@ def test_the_base_score_reaches_the_folds_models(many_rows):
     assert mean_prediction == pytest.approx(0.8 + 0.3 * (mean_label - 0.8), abs=0.02)
 
 
+def test_trees_fitted_on_binned_features_treat_the_original_ones_alike(many_rows):
+    binned = bin_features(many_rows, max_bins=16, seed=DEFAULT_SEED)
+    assert len({row.features[0] for row in binned.collect()}) == 16
+    booster = gbt_fit(many_rows, BoostingParams(n_estimators=2, max_bins=16))
+    assert predictions(booster, many_rows) == predictions(booster, binned)
+
+
 def test_a_tree_that_draws_no_row_adds_nothing(spark):
     rows = sample(spark, 1)
     booster = gbt_fit(rows, BoostingParams(subsample=1e-9, n_estimators=2, base_score=0.25))

@@ -108,8 +108,8 @@ def test_an_infinite_feature_sorts_above_all_others(spark):
     rows = small_table(spark, values, "id int, size double, logprice double")
     sizes = Featurizer.fit(rows, FeatureSpec("id", "price", numeric=["size"]))
     with training_set(rows, sizes) as vectors:
-        model = PriceModel(sizes, gbt_fit(vectors, BoostingParams(n_estimators=1)))
-    # One tree moves each half from the mean of 3 by 0.3 times its distance of 2.
+        model = PriceModel(sizes, gbt_fit(vectors, BoostingParams(n_estimators=1, base_score=3)))
+    # One tree moves each half from the base score of 3 by 0.3 times its distance of 2.
     assert_same_rows(model.predict(rows, ["id"]), [(1, 2.4), (2, 2.4), (3, 3.6), (4, 3.6)])
 
 
