@@ -16,7 +16,7 @@ QUICK_FIT = replace(
 )
 # More trees than the default patience, so that early stopping can end the fit.
 LONG_FIT = replace(QUICK_FIT, max_depth=2, learning_rate=1.0, n_estimators=300)
-QUICK_SEARCH = SearchOptions(random_trials=4, guided_trials=1, fixed=QUICK_BINS).with_trees(5, 8)
+QUICK_SEARCH = SearchOptions(random_trials=4, guided_trials=1, fixed=QUICK_BINS).with_trees(4, 6)
 QUICK_TRAINING = TrainingOptions(search=QUICK_SEARCH)
 
 # A point of the search space, for looking at a single trial.
