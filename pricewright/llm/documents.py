@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Roughly 100 MB as a hash table.
+MAX_BROADCAST_ITEMS = 1_000_000
+
 
 def document_key() -> Column:
     """What tells a document from others, even where ids repeat or are null. Never null itself."""
@@ -29,8 +32,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def broadcast_if_small(table: DataFrame, n_items: Column | int = 1) -> DataFrame:
+    """Spare the texts on the other side of a join their shuffle, if ``table`` counts as small.
+
+    Each of its rows holds ``n_items`` keys or spans, which have a fixed size.
+    """
+    total = table.agg(F.sum(F.lit(n_items))).first()[0] or 0
+    return F.broadcast(table) if total <= MAX_BROADCAST_ITEMS else table
+
+
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add a column ``name`` from a table of unique document keys and values; null if absent."""
+    """Add a column ``name`` from a table of unique document keys and arrays; null if absent."""
     key = unused_name(docs, "_key")
     keyed = docs.withColumn(key, document_key())
     return keyed.join(findings.toDF(key, name), key, "left").drop(key)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pricewright.llm.arrays import list_array
 from pricewright.llm.components import connected_components
 from pricewright.llm.divide_skip import InvertedIndex
-from pricewright.llm.documents import document_key, unused_name
+from pricewright.llm.documents import broadcast_if_small, document_key, unused_name
 from pricewright.llm.tasks import map_rows, map_texts
 from pricewright.llm.words import BY_WHITESPACE_LOWERED, Words
 from pricewright.workspace import Scratch, materialize
@@ -80,29 +80,33 @@ class JaccardJoin:
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each row's key and set size, with the ``first`` key and the size of its component."""
-        texts = docs.select(document_key().alias("key"), "text")
         with Scratch(docs.sparkSession, "jaccard", release_shuffles=True) as scratch:
-            # Twice the share of shingles that a link may miss: enough to prove most records alone.
-            sets = self._sets(texts, hash_share=min(1, 2 * (100 - self.percent) / 100))
-            rows = scratch.table(sets.withColumn("record", F.monotonically_increasing_id()))
-            with_words = rows.where("n_shingles > 0")
-            classes = scratch.table(with_words.groupBy("digest").agg(F.min("record").alias("record")))
-            records = rows.join(classes, "record", "left_semi")
-            suspects = scratch.table(self._possibly_linked(records))
-            roots = self._connect(self._shared_shingles(texts, suspects, scratch), scratch)
-
-            groups = _with_root(classes, roots, "record").select("digest", "root")
-            members = scratch.table(
-                rows.join(groups, "digest", "left").selectExpr(
-                    "key", "n_shingles", "coalesce(root, record) AS root"
-                )
-            )
+            rows, records = self._records(docs, scratch)
+            members = _with_root(rows, self._connect(records, scratch))
+            members = scratch.table(members.drop("record"))
             ids_first = F.struct(F.isnull("key.doc_id"), "key")
             totals = members.groupBy("root").agg(
                 F.min(ids_first)["key"].alias("first"), F.count("*").alias("component_size")
             )
             return materialize(members.join(scratch.table(totals), "root").drop("root"), "groups")
 
+    def _records(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Each row's key, set size and ``record``; and the shingles of records that may link."""
+        texts = docs.select(document_key().alias("key"), "text")
+        # Twice the share of shingles that a link may miss: enough to prove most records alone.
+        sets = self._sets(texts, hash_share=min(1, 2 * (100 - self.percent) / 100))
+        sets = scratch.table(sets.withColumn("row", F.monotonically_increasing_id()))
+        firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("first"))
+        rows = scratch.table(
+            sets.join(scratch.table(firsts), "digest", "left").selectExpr(
+                "row", "key", "n_shingles", "coalesce(first, row) AS record"
+            )
+        )
+        copies = broadcast_if_small(rows.where("row != record").select("row"))
+        records = sets.join(copies, "row", "left_anti").withColumnRenamed("row", "record")
+        suspects = scratch.table(self._possibly_linked(records.where("n_shingles > 0")))
+        return rows.drop("row"), self._shared_shingles(texts, suspects, scratch)
+
     def _sets(self, texts: DataFrame, hash_share: float = 1) -> DataFrame:
         """Replace ``text`` by its set's size and digest, and its shingles in a range of hashes."""
         kept = texts.drop("text").schema
@@ -127,8 +131,8 @@ class JaccardJoin:
 
     def _shared_shingles(self, texts: DataFrame, suspects: DataFrame, scratch: Scratch) -> DataFrame:
         """The records that share enough shingles with others, and those shingles, rarest first."""
-        distinct = texts.join(suspects, "key").select("record", "text").distinct()
-        sets = scratch.table(self._sets(distinct).drop("digest"))
+        chosen = texts.join(broadcast_if_small(suspects), "key").select("record", "text")
+        sets = scratch.table(self._sets(chosen.distinct()).drop("digest"))
         postings = sets.select("record", "n_shingles", F.explode("shingles").alias("shingle"))
         counts = scratch.table(postings.groupBy("shingle").count().where("count > 1"))
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
@@ -181,7 +185,7 @@ class JaccardJoin:
         )
         roots = connected_components(self._search(tiles, records), scratch)
 
-        large = scratch.table(_with_root(members.where("n_slices > 1"), roots, "record"))
+        large = scratch.table(_with_root(members.where("n_slices > 1"), roots))
         if large.isEmpty():
             return roots
         missed = scratch.table(self._search(self._tiles_for_outsiders(large, scratch), records))
@@ -228,9 +232,9 @@ def _every_slice(n_slices: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_slices) - 1))
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
-    joined = rows.join(roots.toDF(node, "root"), node, "left")
-    return joined.withColumn("root", F.coalesce("root", node))
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.toDF("record", "root"), "record", "left")
+    return joined.withColumn("root", F.coalesce("root", "record"))
 
 
 def _shingle_sets(rows: pa.RecordBatch, width: int, highest: int) -> list:
