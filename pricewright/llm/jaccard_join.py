@@ -57,8 +57,10 @@ class JaccardJoin:
     tile_shingles: int = 2**20
 
     def __post_init__(self) -> None:
-        if min(self.width, self.tile_records, self.tile_shingles) < 1 or not 0 < self.percent <= 100:
-            raise ValueError("sizes must be positive, and the similarity from 1 to 100 percent")
+        if min(self.width, self.tile_records, self.tile_shingles) < 1:
+            raise ValueError("sizes must be positive")
+        if not 0 < self.percent <= 100:
+            raise ValueError(f"the similarity lies from 1 to 100 percent, not at {self.percent}")
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` in rows.
@@ -78,6 +80,29 @@ class JaccardJoin:
         )
         return numbered.where(F.col(copy) == 1).join(firsts, key, "left_semi").drop(key, copy)
 
+    def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every link between different sets, and which documents each set stands for.
+
+        The first table has ``low_id``, ``high_id``: the smallest ids of two linked sets. The second
+        has each row's ``doc_id`` and the ``representative_id`` of its set. Unlike components, links
+        can number the square of a group of near copies.
+        """
+        with Scratch(docs.sparkSession, "jaccard", release_shuffles=True) as scratch:
+            rows, records = self._records(docs, scratch)
+            members = self._blocks(records, scratch).withColumn("root", F.col("record"))
+            members = members.withColumn("n_asking", F.col("n_slices"))
+            tiles = _all_tiles(members, members).where("index_slice <= query_slice")
+            found = self._search(tiles, records, skip_connected=False)
+            pairs = found.selectExpr("least(node, root) AS one", "greatest(node, root) AS other")
+            ids = scratch.table(rows.groupBy("record").agg(F.min("key.doc_id").alias("id")))
+            named = pairs.distinct().join(ids.toDF("one", "a"), "one")
+            named = named.join(ids.toDF("other", "b"), "other")
+            membership = rows.join(ids.toDF("record", "representative_id"), "record")
+            return (
+                materialize(named.selectExpr("least(a, b) AS low_id", "greatest(a, b) AS high_id")),
+                materialize(membership.select("key.doc_id", "representative_id")),
+            )
+
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each row's key and set size, with the ``first`` key and the size of its component."""
         with Scratch(docs.sparkSession, "jaccard", release_shuffles=True) as scratch:
@@ -109,12 +134,12 @@ class JaccardJoin:
 
     def _sets(self, texts: DataFrame, hash_share: float = 1) -> DataFrame:
         """Replace ``text`` by its set's size and digest, and its shingles in a range of hashes."""
-        kept = texts.drop("text").schema
+        kept = texts.drop("text").schema.toNullable().toDDL()
         highest = -(2**63) + max(0, int(hash_share * 2**64) - 1)
         return map_texts(
             texts,
             partial(_shingle_sets, width=self.width, highest=highest),
-            f"{kept.toNullable().toDDL()}, n_shingles bigint, digest binary, shingles array<bigint>",
+            f"{kept}, n_shingles bigint, digest binary, shingles array<bigint>",
         )
 
     def _possibly_linked(self, records: DataFrame) -> DataFrame:
@@ -129,7 +154,9 @@ class JaccardJoin:
         n_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
         return counted.where(n_shared >= self._least_overlap()).select("record", "key")
 
-    def _shared_shingles(self, texts: DataFrame, suspects: DataFrame, scratch: Scratch) -> DataFrame:
+    def _shared_shingles(
+        self, texts: DataFrame, suspects: DataFrame, scratch: Scratch
+    ) -> DataFrame:
         """The records that share enough shingles with others, and those shingles, rarest first."""
         chosen = texts.join(broadcast_if_small(suspects), "key").select("record", "text")
         sets = scratch.table(self._sets(chosen.distinct()).drop("digest"))
@@ -145,7 +172,7 @@ class JaccardJoin:
         return scratch.table(shared.where(F.size("shingles") >= self._least_overlap()))
 
     def _blocks(self, records: DataFrame, scratch: Scratch) -> DataFrame:
-        """Which records meet in which block.
+        """Which records meet in which block, and into how many slices that must be cut.
 
         If a shingle is the first that two records share, their overlap is at most what each has
         left from there on. That gives the largest partner that a record can ``reach`` through it.
@@ -168,15 +195,14 @@ class JaccardJoin:
         useful = entries.join(scratch.table(holders.where("last > block")), "shingle").where(
             "reach >= smallest AND n_shingles <= furthest"
         )
-        return scratch.table(useful.select("block", "record", "n_shingles").distinct())
+        members = scratch.table(useful.select("block", "record", "n_shingles").distinct())
+        sizes = members.groupBy("block").agg(self._n_slices().alias("n_slices"), F.count("*"))
+        shared = scratch.table(sizes.where(sizes[2] > 1).select("block", "n_slices"))
+        return members.join(shared, "block")
 
     def _connect(self, records: DataFrame, scratch: Scratch) -> DataFrame:
         """The root of every record that is linked to a smaller one, directly or not."""
         members = self._blocks(records, scratch)
-        sizes = members.groupBy("block").agg(self._n_slices().alias("n_slices"), F.count("*"))
-        shared = scratch.table(sizes.where(sizes[2] > 1).select("block", "n_slices"))
-        members = members.join(shared, "block")
-
         deal = F.explode(F.sequence(F.lit(1), F.least("n_slices", F.lit(_DEALS))))
         tiles = members.withColumn("query_slice", deal).select(
             *("block", _slice("n_slices", "query_slice").alias("index_slice"), "query_slice"),
@@ -196,24 +222,18 @@ class JaccardJoin:
         sizes = members.groupBy("block", "root").count()
         largest = sizes.groupBy("block").agg(F.max_by("root", "count").alias("root"))
         outsiders = members.join(scratch.table(largest), ["block", "root"], "left_anti")
-        unsettled = scratch.table(outsiders.groupBy("block").agg(self._n_slices().alias("n_asking")))
-
-        def placed(rows: DataFrame, index: Column, query: Column, is_indexed: bool) -> DataFrame:
-            return rows.join(unsettled, "block").select(
-                *("block", index.alias("index_slice"), query.alias("query_slice"), "record", "root"),
-                *(F.lit(is_indexed).alias("is_indexed"), F.lit(not is_indexed).alias("is_query")),
-            )
+        asking = scratch.table(outsiders.groupBy("block").agg(self._n_slices().alias("n_asking")))
+        return _all_tiles(members.join(asking, "block"), outsiders.join(asking, "block"))
 
-        indexed = placed(members, _slice("n_slices"), _every_slice("n_asking"), True)
-        return indexed.union(placed(outsiders, _every_slice("n_slices"), _slice("n_asking"), False))
-
-    def _search(self, tiles: DataFrame, records: DataFrame) -> DataFrame:
+    def _search(
+        self, tiles: DataFrame, records: DataFrame, skip_connected: bool = True
+    ) -> DataFrame:
         """Pairs of roots that the links within tiles join."""
         rows = tiles.join(records, "record").repartition(*_TILE)
         in_order = rows.sortWithinPartitions(*_TILE, "is_query", "record").select(
             *_TILE, "is_indexed", "is_query", "root", "n_shingles", "shingles"
         )
-        search = partial(_search_tiles, percent=self.percent)
+        search = partial(_search_tiles, percent=self.percent, skip_connected=skip_connected)
         return map_rows(in_order, search, "node bigint, root bigint")
 
     def _least_overlap(self) -> Column:
@@ -224,6 +244,19 @@ class JaccardJoin:
         return F.least(F.ceil(F.greatest(*loads)), F.count("*"))
 
 
+def _all_tiles(indexed: DataFrame, asking: DataFrame) -> DataFrame:
+    """Pair each of a block's ``n_slices`` of index with each of its ``n_asking`` of queries."""
+
+    def placed(rows: DataFrame, index: Column, query: Column, is_indexed: bool) -> DataFrame:
+        return rows.select(
+            *("block", index.alias("index_slice"), query.alias("query_slice"), "record", "root"),
+            *(F.lit(is_indexed).alias("is_indexed"), F.lit(not is_indexed).alias("is_query")),
+        )
+
+    indexes = placed(indexed, _slice("n_slices"), _every_slice("n_asking"), True)
+    return indexes.union(placed(asking, _every_slice("n_slices"), _slice("n_asking"), False))
+
+
 def _slice(n_slices: str, *seeds: str) -> Column:
     return F.pmod(F.xxhash64("block", "record", *seeds), F.col(n_slices))
 
@@ -252,8 +285,8 @@ def _shingle_sets(rows: pa.RecordBatch, width: int, highest: int) -> list:
     return [*rows.drop_columns("text").columns, sizes, digests, shingles]
 
 
-def _search_tiles(rows: Iterable[tuple], percent: int) -> Iterator[tuple[int, int]]:
-    """In each tile, let every query search the indexed records before it for unconnected ones."""
+def _search_tiles(rows: Iterable[tuple], percent: int, skip_connected: bool) -> Iterator[tuple]:
+    """In each tile, let every query search the indexed records before it."""
     for _, tile in groupby(rows, lambda row: row[: len(_TILE)]):
         *columns, sets = list(zip(*tile))[len(_TILE) :]
         is_indexed, is_query, given_roots, sizes = map(np.array, columns)
@@ -268,6 +301,9 @@ def _search_tiles(rows: Iterable[tuple], percent: int) -> Iterator[tuple[int, in
             wanted[query:] = False
             for match in index.search(sets[query], needed, wanted):
                 low, high = sorted(roots[[query, match]])
-                roots[roots == high] = low
-                wanted &= roots != low
+                if skip_connected:
+                    roots[roots == high] = low
+                    wanted &= roots != low
+                else:
+                    yield high, low
         yield from {(old, new) for old, new in zip(given_roots, roots) if old != new}
