@@ -91,9 +91,9 @@ def _repeats(docs: DataFrame, width: int, options: ShardOptions) -> DataFrame:
         while not found or not fragments.isEmpty():
             with Scratch(docs.sparkSession, "shards", release_shuffles=True) as steps:
                 passages = steps.table(_route(fragments, width, anchor_words, steps))
-                verdicts = scratch.table(_match(passages, width, options, steps))
-            found.append(verdicts.where(F.isnull("text")))
-            fragments, anchor_words = verdicts.where(F.isnotnull("text")).drop("end"), width
+                outcomes = scratch.table(_match(passages, width, options, steps))
+            found.append(outcomes.where(F.isnull("text")))
+            fragments, anchor_words = outcomes.where(F.isnotnull("text")).drop("end"), width
         spans = union_all(found).groupBy("key").agg(F.collect_set(F.array("offset", "end")))
         return materialize(spans.toDF("key", "spans"), "repeats")
 
@@ -212,7 +212,7 @@ def _match_by_broadcast(passages: DataFrame, width: int) -> DataFrame:
     def stream(rows: Iterable[tuple]) -> Iterator[tuple]:
         automaton_of = cache(lambda *shard: SuffixAutomaton(*pickle.loads(automata.value[shard])))
         for owner, shard, *passage in rows:
-            yield from _judge(automaton_of(owner, shard), owner, *passage, width)
+            yield from _stream_passage(automaton_of(owner, shard), owner, *passage, width)
 
     streamed = passages.where("NOT is_reference").select(*_PASSAGE)
     return map_rows(streamed, stream, f"{_PLACE}, end int, text binary")
@@ -225,7 +225,7 @@ def _match_by_shuffle(passages: DataFrame, crowded: DataFrame, width: int) -> Da
                 automaton = SuffixAutomaton.of(map(bytes.split, {row[-1] for row in group}))
             else:
                 for row in group:
-                    yield from _judge(automaton, owner, *row[4:], width)
+                    yield from _stream_passage(automaton, owner, *row[4:], width)
 
     n_tasks = F.coalesce("n_tasks", F.lit(1))
     tasks = F.when(F.col("is_reference"), F.sequence(F.lit(0), n_tasks - 1)).otherwise(
@@ -240,7 +240,7 @@ def _match_by_shuffle(passages: DataFrame, crowded: DataFrame, width: int) -> Da
     return map_rows(dealt, stream, f"{_PLACE}, end int, text binary")
 
 
-def _judge(
+def _stream_passage(
     automaton: SuffixAutomaton, owner: int, key: dict, offset: int, text: bytes, width: int
 ) -> Iterator[tuple]:
     """A passage's maximal accepted spans, and with their text those of rejected windows."""
