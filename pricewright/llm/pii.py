@@ -111,8 +111,8 @@ def find_personal_data(docs: DataFrame, options: Bootstrap | None = None) -> Per
 
 def _mentions(docs: DataFrame) -> DataFrame:
     def scan(texts: pa.Array) -> list[list[tuple]]:
-        suspects = pc.if_else(pc.match_substring_regex(texts, WORTH_SCANNING), texts, None)
-        return [mentions(text) if text else [] for text in suspects.to_pylist()]
+        suspects = pc.match_substring_regex(texts, WORTH_SCANNING).to_pylist()
+        return [mentions(text.as_py()) if worth else [] for text, worth in zip(texts, suspects)]
 
     found = batch_function(scan, f"array<{_MENTION}>")("text")
     listed = docs.select(document_key().alias("key"), found.alias("mentions"))
