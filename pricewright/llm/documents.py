@@ -45,7 +45,8 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add a column ``name`` from a table of unique document keys and arrays; null if absent."""
     key = unused_name(docs, "_key")
     keyed = docs.withColumn(key, document_key())
-    return keyed.join(findings.toDF(key, name), key, "left").drop(key)
+    found = broadcast_if_small(findings.toDF(key, name), 1 + F.size(name))
+    return keyed.join(found, key, "left").drop(key)
 
 
 def sampled_labels(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
