@@ -12,7 +12,13 @@ from pricewright.plans.train import TrainingOptions
 
 QUICK_BINS = BoostingParams(max_bins=32)
 QUICK_FIT = replace(
-    QUICK_BINS, max_depth=4, learning_rate=0.5, n_estimators=10, shrink_first_tree=False
+    QUICK_BINS,
+    max_depth=4,
+    learning_rate=0.5,
+    n_estimators=10,
+    # A single mistyped price must not get a leaf of its own.
+    min_child_weight=2,
+    shrink_first_tree=False,
 )
 # More trees than the default patience, so that early stopping can end the fit.
 LONG_FIT = replace(QUICK_FIT, max_depth=2, learning_rate=1.0, n_estimators=300)

@@ -1,6 +1,7 @@
 """The model queries: the right rows, figures that follow from them, and held-out accuracy."""
 
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from pricewright.drugs import CATEGORIES
 from pricewright.models.stopping import DEFAULT_PATIENCE
+from pricewright.plans.train import TrainingOptions
 from pricewright.queries import scoring, streams, training
 from pricewright.queries.budgets import LONG_FIT, QUICK_SEARCH
 from tests.brute_force import errors, shuffled
@@ -65,8 +67,10 @@ def test_holdout_prices_do_not_influence_the_model(
     np.testing.assert_allclose(sorted(again.prediction), sorted(predicted.prediction))
 
 
-def test_train_price_model(run, holdout):
-    rows = run(training.train_price_model)
+def test_the_training_job_predicts_its_holdout(spark, catalogue_dir, holdout):
+    # The catalogue has a few hundred rows, so a tree needs nearly all of them.
+    search = replace(QUICK_SEARCH, bounds={**QUICK_SEARCH.bounds, "subsample": (0.9, 1.0)})
+    rows = training.train_price_model(spark, catalogue_dir, TrainingOptions(search)).toPandas()
     assert ids(rows) == ids(holdout)
     assert rows.iloc[0][["mape", "mse", "r2"]].to_dict() == pytest.approx(errors_of(rows))
     assert (rows.n_trials[0], rows.n_folds[0]) == (5, 5) and rows.r2[0] > 0.3
