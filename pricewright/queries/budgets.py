@@ -16,8 +16,8 @@ QUICK_FIT = replace(
     max_depth=4,
     learning_rate=0.5,
     n_estimators=10,
-    # A single mistyped price must not get a leaf of its own.
-    min_child_weight=2,
+    # A mistyped price or two must not get a leaf of their own.
+    min_child_weight=3,
     shrink_first_tree=False,
 )
 # More trees than the default patience, so that early stopping can end the fit.
