@@ -14,6 +14,14 @@ from pricewright.functions.metrics import mape_divisor
 from pricewright.spec import FEATURES, LABEL, PREDICTION
 
 
+class _Ensemble(GBTRegressionModel):
+    """Wraps its trees only on request. PySpark's own class does so whenever a model is made."""
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return [DecisionTreeRegressionModel(tree) for tree in self._call_java("trees")]
+
+
 @dataclass(frozen=True)
 class Booster:
     """Predicts a constant ``offset`` plus a weighted sum of trees."""
@@ -34,7 +42,7 @@ class Booster:
             new_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel),
             new_array([float(weight) for weight in weights], jvm.double),
         )
-        return cls(GBTRegressionModel(ensemble), offset)
+        return cls(_Ensemble(ensemble), offset)
 
     @property
     def n_trees(self) -> int:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import ColumnOrName, as_column
 from pricewright.models.binning import bin_features
 from pricewright.models.booster import Booster
+from pricewright.models.training_set import for_trees
 from pricewright.operators.splits import DEFAULT_SEED
 from pricewright.spec import FEATURES, LABEL, PREDICTION
 from pricewright.workspace import RollingCheckpoint, checkpoint_root
@@ -154,7 +155,11 @@ def _fit_newton_steps(
     )
     goal = params.n_estimators if tree_goal is None else 1
     with closing(RollingCheckpoint("boosting")) as checkpoint:
-        stored = predicted = checkpoint.cut(numbered)
+
+        def store(table: DataFrame) -> DataFrame:
+            return for_trees(checkpoint.cut(table), params.max_depth, params.max_bins)
+
+        stored = predicted = store(numbered)
         while True:
             tree = _fit_tree(steps(predicted), params) or _tree_that_adds_nothing(rows, params)
             trees.append(tree)
@@ -171,7 +176,7 @@ def _fit_newton_steps(
             total = (F.col(_STORED) + F.col(PREDICTION)).alias(PREDICTION)
             predicted = added.select(FEATURES, LABEL, _ROW, total)
             if len(recent) == _TREES_PER_CHECKPOINT:
-                stored = predicted = checkpoint.cut(predicted)
+                stored = predicted = store(predicted)
                 recent.clear()
 
 

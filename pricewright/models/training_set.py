@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricewright.features.featurizer import Featurizer
 from pricewright.operators.skew import hot_key_pieces, salt
-from pricewright.spec import LABEL
+from pricewright.spec import FEATURES, LABEL
 
 # Every partition ships its own split statistics for each tree node, so partitions should be few
 # and large. These bounds are on the feature values in one partition.
@@ -21,6 +21,8 @@ _MAX_PARTITION_CELLS = 2**26
 # Between those bounds there are this many. It is not the number of cores, because seeded sampling
 # follows the partitions, and a seed must give the same model on every cluster.
 _USUAL_PARTITIONS = 8
+# Shipping and merging one bin of a histogram costs about as much as counting this many values.
+_VALUES_PER_BIN = 8
 # MLlib fits on finite features only. Trees just compare values, so these act like infinities.
 _FINITE_STAND_INS = {math.inf: 1e300, -math.inf: -1e300, math.nan: 0.0}
 
@@ -58,3 +60,15 @@ def training_set(
         yield vectors
     finally:
         vectors.unpersist()
+
+
+def for_trees(vectors: DataFrame, max_depth: int, max_bins: int) -> DataFrame:
+    """Merge partitions that would spend more on a tree's histograms than on their own rows.
+
+    Each partition ships a histogram of every feature for every node. Deep trees thus want few
+    partitions, as far as those stay within their size bound. Nothing is shuffled.
+    """
+    n_rows, width = vectors.count(), len(vectors.select(FEATURES).first()[0])
+    n_bins = min(2**max_depth, n_rows) * max_bins
+    worthwhile = n_rows * max_depth // (n_bins * _VALUES_PER_BIN)
+    return vectors.coalesce(max(2, worthwhile, math.ceil(n_rows * width / _MAX_PARTITION_CELLS)))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pricewright.functions import mape, r2
-from pricewright.models import boosting
+from pricewright.models import boosting, training_set
 from pricewright.models.binning import bin_features
 from pricewright.models.boosting import BoostingParams, fit_squared_log, gbt_fit
 from pricewright.models.folds import kfold_train
@@ -104,6 +104,16 @@ def test_trees_fitted_on_binned_features_treat_the_original_ones_alike(many_rows
     assert predictions(booster, many_rows) == predictions(booster, binned)
 
 
+def test_deep_trees_get_fewer_partitions_but_no_larger_ones_than_allowed(many_rows, monkeypatch):
+    def n_partitions(max_depth):
+        merged = training_set.for_trees(many_rows.repartition(8), max_depth, max_bins=32)
+        return merged.select(F.spark_partition_id()).distinct().count()
+
+    assert (n_partitions(2), n_partitions(12)) == (8, 2)
+    monkeypatch.setattr(training_set, "_MAX_PARTITION_CELLS", 6000)
+    assert n_partitions(12) == 4
+
+
 def test_a_tree_that_draws_no_row_adds_nothing(spark):
     rows = sample(spark, 1)
     booster = gbt_fit(rows, BoostingParams(subsample=1e-9, n_estimators=2, base_score=0.25))
