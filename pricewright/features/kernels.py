@@ -81,6 +81,17 @@ def listed_rows(texts: pa.Table, terms: pa.Array) -> SparseRows:
     )
 
 
+def tfidf_lengths(columns: pa.Array, counted: pa.ListArray, vocabulary: pa.Table) -> pa.Array:
+    """The length of each text's count-times-idf vector, over the terms known in its column."""
+    rows, entries = owning_rows(counted), pc.list_flatten(counted)
+    # No term holds a space, so this key is unique to a column and a term.
+    keys = pc.binary_join_element_wise(columns.take(rows), entries.field("term"), " ")
+    known = pc.binary_join_element_wise(vocabulary["text_column"], vocabulary["term"], " ")
+    idf = vocabulary["idf"].combine_chunks().take(pc.index_in(keys, known.combine_chunks()))
+    raw = entries.field("term_count").to_numpy() * idf.fill_null(0).to_numpy()
+    return pa.array(np.sqrt(np.bincount(rows, raw * raw, minlength=len(counted))))
+
+
 def owning_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The row number of every element of a list column."""
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())

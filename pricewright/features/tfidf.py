@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.features.kernels import tfidf_lengths
 from pricewright.functions import words
-from pricewright.operators.joins import balanced_join
+from pricewright.operators.joins import balanced_join, fits_broadcast
 from pricewright.operators.ranking import number_rows
 from pricewright.sources.tables import union_all
 from pricewright.workspace import materialize
@@ -79,10 +81,11 @@ def _with_terms(texts: DataFrame) -> DataFrame:
     )
 
 
-def occurrences(corpus: DataFrame) -> DataFrame:
+def occurrences(corpus: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row for each text and distinct ``term`` in it, with its ``term_count``."""
     # A plain `inline` would make Spark compute the array a second time, to filter out empty ones.
-    return corpus.select(*TEXT_KEY, "n_rows", F.inline_outer("terms")).where(F.isnotnull("term"))
+    entries = corpus.select(*TEXT_KEY, "n_rows", *keep, F.inline_outer("terms"))
+    return entries.where(F.isnotnull("term"))
 
 
 def term_frequencies(corpus: DataFrame) -> DataFrame:
@@ -131,13 +134,32 @@ def index_terms(vocabulary: DataFrame) -> DataFrame:
 
 
 def tfidf_transform(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each text's known terms with their ``weight``: count times idf, scaled to unit length."""
+    """Each text's known terms with their ``weight``: count times idf, scaled to unit length.
+
+    With a vocabulary small enough to broadcast, a text is measured while its terms are still in
+    one row, and nothing is shuffled. A larger one is joined, and the terms are regrouped by text.
+    """
     known = vocabulary.drop("doc_freq", "n_occurrences")
     raw = F.col("term_count") * F.col("idf")
+    if fits_broadcast(known):
+        measured = occurrences(corpus.withColumn("length", _vector_length(known)), ["length"])
+        entries = measured.join(F.broadcast(known), list(TERM_KEY))
+        return entries.withColumn("weight", raw / F.col("length")).drop("length")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*TEXT_KEY)))
     return balanced_join(occurrences(corpus), known, TERM_KEY).withColumn("weight", raw / length)
 
 
+def _vector_length(vocabulary: DataFrame) -> Column:
+    context = vocabulary.sparkSession.sparkContext
+    shared = context.broadcast(vocabulary.select(*TERM_KEY, "idf").toArrow())
+
+    @F.arrow_udf("double")
+    def measure(columns: pa.Array, terms: pa.Array) -> pa.Array:
+        return tfidf_lengths(columns, terms, shared.value)
+
+    return measure("text_column", "terms")
+
+
 def unknown_terms(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each text's terms that ``vocabulary`` lacks; ``is_blind`` if the text has no known term."""
     known = vocabulary.select(*TERM_KEY, "idf")

@@ -10,8 +10,9 @@ from pricewright.features import components, tfidf, wide_pca
 from pricewright.features.components import TextComponents, TextOptions, pca_fit
 from pricewright.features.documents import document_components
 from pricewright.sources.tables import small_table
+from pricewright.workspace import materialize
 from tests.brute_force import DensePca, assert_same_up_to_rotation
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 NEW_TEXTS = ["w3 W1 w1", "w1 unheard w1 w3", "unheard", "", None]
 
@@ -44,6 +45,26 @@ def test_weights_of_a_worked_example(spark):
     assert weights == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_broadcast_vocabulary_gives_the_same_weights_without_a_shuffle(spark, request):
+    def corpus_of(column, texts):
+        rows = as_rows(spark, texts).toDF("id", column)
+        return tfidf.corpus_of_documents(rows, "id", column)
+
+    # The two columns give the same terms different weights.
+    fitted = corpus_of("one", ["aa bb", "aa cc", "aa"]).union(corpus_of("two", ["aa bb", "bb", ""]))
+    vocabulary = tfidf.tfidf_fit(fitted, 3)
+    texts = ["aa aa bb new", "new", None, "", "cc aa"]
+    corpus = materialize(corpus_of("one", texts).union(corpus_of("two", texts)))
+    in_place = tfidf.tfidf_transform(corpus, vocabulary)
+    assert "ShuffleQueryStage" not in final_plan(in_place) and in_place.count() == 7
+    assert tfidf.tfidf_transform(corpus, vocabulary.where("idf < 0")).count() == 0
+
+    request.getfixturevalue("no_broadcast")
+    joined = tfidf.tfidf_transform(corpus, vocabulary)
+    assert "ShuffleQueryStage" in final_plan(joined)
+    assert_same_rows(in_place, joined)
+
+
 def test_pruning_drops_rare_terms_first_and_breaks_ties_by_term(spark):
     corpus = tfidf.corpus_of(as_rows(spark, ["rare " * 9 + "zz zz cc bb", "zz cc bb"]), ["text"])
     kept = tfidf.index_terms(tfidf.tfidf_fit(corpus, 2, min_df=2, max_features=2))
