@@ -26,7 +26,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def start_session(scratch: Path) -> SparkSession:
     spark = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
