@@ -4,6 +4,9 @@ Well-formed emails, IP addresses, card numbers and phone numbers are the seeds.
 each mention form lexical patterns, and patterns and instances form a graph over the whole corpus.
 In every round, patterns are scored by the instances they hold, and unknown instances by the
 trusted patterns they occur in. So ``call +33 1 23 45 67 89`` leads to ``call 555-0142``.
+
+A context cannot overrule an instance's own digits: a number with a wrong checksum never becomes
+a card. That keeps a pattern which is trusted by chance from spreading its error to later rounds.
 """
 
 from __future__ import annotations
@@ -23,7 +26,10 @@ from pricewright.llm.tasks import batch_function
 from pricewright.sources.tables import small_table
 from pricewright.workspace import Scratch, materialize
 
-_MENTION = "struct<start int, end int, kind string, instance binary, patterns array<string>>"
+_MENTION = (
+    "struct<start int, end int, kind string, instance binary,"
+    " patterns array<string>, ruled_out array<string>>"
+)
 _SPANS = "array<struct<kind string, start int, end int, confidence double, base boolean>>"
 
 
@@ -87,7 +93,7 @@ def find_personal_data(docs: DataFrame, options: Bootstrap | None = None) -> Per
     with Scratch(spark, "pii-graph") as scratch:
         found = scratch.table(_mentions(docs))
         edges = scratch.table(
-            found.select(F.explode("patterns").alias("pattern"), "instance").distinct()
+            found.select(F.explode("patterns").alias("pattern"), "instance", "ruled_out").distinct()
         )
         base = found.where(F.isnotnull("kind"))
         known = seeds = scratch.table(_seeds(base, options.seeds))
@@ -142,13 +148,13 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, options: Bootstrap) ->
 
 
 def _score_instances(edges: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Give an instance its best pattern's kind and confidence.
+    """Give an instance the kind and confidence of its best pattern, among the kinds it can be of.
 
     The patterns of one mention share words, so they are not added up as separate evidence.
     """
     best = F.max(F.struct("confidence", "kind")).alias("best")
-    scored = edges.join(patterns, "pattern").groupBy("instance").agg(best)
-    return scored.select("instance", "best.*")
+    possible = edges.join(patterns, "pattern").where("NOT array_contains(ruled_out, kind)")
+    return possible.groupBy("instance").agg(best).select("instance", "best.*")
 
 
 def _in_order() -> Column:

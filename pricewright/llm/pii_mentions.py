@@ -33,7 +33,7 @@ _CONTEXT_CHARS = 48
 
 
 def mentions(text: str) -> list[tuple]:
-    """The start, end, base kind, instance and lexical patterns of everything found in a text.
+    """The start, end, base kind, instance, lexical patterns and ruled-out kinds of each finding.
 
     The kind is ``None`` for a candidate: an identifier-like string that overlaps no base match.
     """
@@ -44,10 +44,12 @@ def mentions(text: str) -> list[tuple]:
     for match in _CANDIDATE.finditer(text):
         if taken.find(1, *match.span()) < 0:
             found.append((*match.span(), None, match.lastgroup))
-    return [
-        (start, end, kind, instance_of(text[start:end]), _patterns(text, start, end, shape))
-        for start, end, kind, shape in found
-    ]
+    described = []
+    for start, end, kind, shape in found:
+        value, patterns = text[start:end], _patterns(text, start, end, shape)
+        ruled_out = _ruled_out(value) if shape == "number" and kind is None else []
+        described.append((start, end, kind, instance_of(value), patterns, ruled_out))
+    return described
 
 
 def base_matches(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
@@ -69,15 +71,29 @@ def instance_of(value: str) -> bytes:
     return blake2b(value.lower().encode(), digest_size=12).digest()
 
 
+def _ruled_out(number: str) -> list[str]:
+    """The base kinds that a number cannot be of in any notation, whatever its context suggests."""
+    groups = re.findall("[0-9]+", number)
+    digits = "".join(groups)
+    is_possible = {
+        "ip": len(groups) == 4 and _is_ip(".".join(groups)),
+        "card": 12 <= len(digits) <= 19 and _passes_luhn(digits),
+        "phone": len(digits) <= 15,
+    }
+    return [kind for kind, possible in is_possible.items() if not possible]
+
+
 def _is_ip(value: str) -> bool:
     parts = (part.lstrip("0") or "0" for part in value.split("."))
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
 def _is_card(value: str) -> bool:
+    return 16 <= sum(map(str.isdigit, value)) <= 19 and _passes_luhn(value)
+
+
+def _passes_luhn(value: str) -> bool:
     digits = [int(sign) for sign in reversed(value) if sign.isdigit()]
-    if not 16 <= len(digits) <= 19:
-        return False
     luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return luhn_sum % 10 == 0
 

@@ -31,7 +31,7 @@ def test_base_matches_equal_a_plain_search(text):
 
 def test_very_long_runs_take_linear_time():
     runs = ["a" * 300_000, "9" * 300_000 + ".1.1.1", "a-" * 100_000, "0" * 5000 + ".1.1.1 x@y.z"]
-    assert [kind for _, _, kind, _, _ in mentions(" , ".join(runs)) if kind] == ["email", "ip"]
+    assert [kind for _, _, kind, *_ in mentions(" , ".join(runs)) if kind] == ["email", "ip"]
 
 
 def test_patterns_lead_to_identifiers_and_those_to_further_patterns(spark, no_broadcast):
@@ -52,6 +52,16 @@ def test_vague_contexts_and_copies_of_one_seed_discover_nothing(spark):
     assert discovered(find_personal_data(documents(spark, texts))) == {}
 
 
+def test_a_context_gives_no_number_a_kind_that_its_digits_rule_out(spark):
+    cards = ["4111111111111111", "4012888888881881", "5555555555554444", "5105105105105100"]
+    short_card, bad_checksum = "3782 822463 10005", "4111111111111112"
+    hosts = [*(f"10.0.0.{number}" for number in range(6)), "10-20-30-40", "10.20.30.400"]
+    texts = [f"paid with {number}" for number in [*cards, short_card, bad_checksum]]
+    texts += [f"logged in from {number}" for number in [*hosts, bad_checksum]]
+    found = find_personal_data(documents(spark, texts))
+    assert discovered(found) == {short_card: "card", "10-20-30-40": "ip"}
+
+
 def test_own_seeds_find_their_kind_and_everything_is_redacted(spark):
     badges = {f"EMP-100{number}": "staff" for number in range(5)}
     texts = [f"badge {badge}" for badge in [*badges, "X9-77-ZZ"]]
