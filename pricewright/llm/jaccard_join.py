@@ -89,13 +89,8 @@ class JaccardJoin:
         """
         with Scratch(docs.sparkSession, "jaccard", release_shuffles=True) as scratch:
             rows, records = self._records(docs, scratch)
-            members = self._blocks(records, scratch).withColumn("root", F.col("record"))
-            members = members.withColumn("n_asking", F.col("n_slices"))
-            tiles = _all_tiles(members, members).where("index_slice <= query_slice")
-            found = self._search(tiles, records, skip_connected=False)
-            pairs = found.selectExpr("least(node, root) AS one", "greatest(node, root) AS other")
             ids = scratch.table(rows.groupBy("record").agg(F.min("key.doc_id").alias("id")))
-            named = pairs.distinct().join(ids.toDF("one", "a"), "one")
+            named = self._linked_pairs(records, scratch).join(ids.toDF("one", "a"), "one")
             named = named.join(ids.toDF("other", "b"), "other")
             membership = rows.join(ids.toDF("record", "representative_id"), "record")
             return (
@@ -103,6 +98,31 @@ class JaccardJoin:
                 materialize(membership.select("key.doc_id", "representative_id")),
             )
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``doc_id``, and in ``n_links`` how many other rows it is linked with.
+
+        Equal sets are counted without being paired. Different ones cost as much as in ``links``.
+        """
+        with Scratch(docs.sparkSession, "jaccard", release_shuffles=True) as scratch:
+            rows, records = self._records(docs, scratch)
+            pairs = scratch.table(self._linked_pairs(records, scratch))
+            sizes = scratch.table(rows.groupBy("record").count())
+            both_ways = pairs.union(pairs.select("other", "one")).toDF("record", "partner")
+            partners = both_ways.join(sizes.toDF("partner", "n_rows"), "partner").drop("partner")
+            linked = partners.unionByName(sizes.selectExpr("record", "count - 1 AS n_rows"))
+            totals = scratch.table(linked.groupBy("record").agg(F.sum("n_rows").alias("n_links")))
+            return materialize(rows.join(totals, "record").select("key.doc_id", "n_links"))
+
+    def _linked_pairs(self, records: DataFrame, scratch: Scratch) -> DataFrame:
+        """Every link once, from ``one`` record to a greater ``other``."""
+        members = self._blocks(records, scratch).withColumns(
+            {"root": F.col("record"), "n_asking": F.col("n_slices")}
+        )
+        tiles = _all_tiles(members, members).where("index_slice <= query_slice")
+        found = self._search(tiles, records, skip_connected=False)
+        pairs = found.selectExpr("least(node, root) AS one", "greatest(node, root) AS other")
+        return pairs.distinct()
+
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each row's key and set size, with the ``first`` key and the size of its component."""
         with Scratch(docs.sparkSession, "jaccard", release_shuffles=True) as scratch:

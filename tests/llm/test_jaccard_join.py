@@ -53,6 +53,17 @@ def test_all_links_between_different_sets_are_listed_once(spark, docs):
     assert_same_rows(membership, [(doc_id, first.get(own, doc_id)) for doc_id, own in sets.items()])
 
 
+def test_link_counts_include_copies_and_rows_without_an_id(spark, docs):
+    rows = [*docs, *docs[-3:], (None, docs[-1][1]), (None, None)]
+    sets = list(brute_force.shingle_sets(rows, 2))
+    expected = [
+        (doc_id, sum(brute_force.are_linked(own, other, 75) for other in sets) - 1 if own else 0)
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    found = JaccardJoin(2, 75, tile_records=5).link_counts(documents(spark, rows))
+    assert_same_rows(found, expected)
+
+
 def test_the_threshold_itself_links_and_ties_leave_one_row(spark):
     docs = [(1, "a b c d e"), (2, "A B C D"), (3, "a b c"), (4, "x y"), (4, "y x"), (4, "y x")]
     docs += [(5, ""), (6, None), (None, "z"), (None, "c b a")]

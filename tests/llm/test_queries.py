@@ -47,7 +47,9 @@ def span_report(doc_id, kinds, spans):
     return doc_id, *counts, digest(listed), listed
 
 
-@pytest.mark.parametrize("query", [queries.substring_dedup, queries.benchmark_contamination])
+@pytest.mark.parametrize(
+    "query", [queries.substring_dedup, queries.jaccard_components, queries.benchmark_contamination]
+)
 def test_a_query_returns_what_its_statement_returns(result, folder, query):
     expected = run_sql(statement(query.__name__), folder)
     assert result(query).column_names == expected.column_names
