@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -5,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,6 +15,7 @@ from pricewright.llm.queries import WORD_TOKENIZER, vocabulary_file
 from pricewright.llm.simple8b import pack, unpack
 from pricewright.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import assert_same_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Runs of ids around the limits of every slot width.
@@ -72,6 +75,29 @@ def test_many_files_hold_one_sequence_of_ids(spark, tmp_path, monkeypatch, name,
         write_token_files(docs, str(folder), vocabulary_file(name), 1)
 
 
+def test_a_task_that_dies_after_its_first_file_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_TEXT_BYTES_AT_ONCE", 2000)
+    chance, fill_files = random.Random(5), token_files._fill_files
+    docs = documents(spark, [prose(chance, 300) for _ in range(12)])
+
+    def written(name):
+        folder = str(tmp_path / name)
+        manifest = write_token_files(docs, folder, vocabulary_file(WORD_TOKENIZER), 1, True, 2000)
+        return manifest.count(), read_token_files(spark, folder)
+
+    def die_once(batches, ids_per_file):
+        for content in fill_files(batches, ids_per_file):
+            yield content
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    _, undisturbed = written("calm")
+    monkeypatch.setattr(token_files, "_fill_files", die_once)
+    n_listed, retried = written("retried")
+    assert len(list((tmp_path / "retried").glob("*.s8b"))) > n_listed
+    assert_same_rows(retried, undisturbed)
+
+
 def test_a_tokenizer_that_encodes_spaces_cannot_go_word_by_word(spark, tmp_path):
     tokenizer = vocabulary_file(BYTE_TOKENIZER)
     with pytest.raises(ValueError, match="needs whole texts"):
