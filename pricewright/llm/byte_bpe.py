@@ -15,10 +15,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from pricewright.llm.arrays import list_array
+from pricewright.llm.arrays import list_array, struct_array
+from pricewright.llm.documents import with_fields
 from pricewright.llm.piece_cache import PieceCache
 from pricewright.llm.tasks import batch_function, share
 
@@ -74,9 +76,8 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``ids``, the token ids of each ``text``; none for a null or empty text."""
-        encoder = _Encoder(self.sentencepiece_model(), self.tokens, self.pattern)
-        shared = share(docs.sparkSession, encoder)
-        encode = batch_function(lambda texts: shared.value.encode(texts), "array<int>")
+        encoder = self._share_encoder(docs.sparkSession)
+        encode = batch_function(lambda texts: encoder.value.encode(texts), "array<int>")
         return docs.withColumn("ids", encode("text"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -85,13 +86,27 @@ class ByteBpe:
         They are bytes because a slice of ids may end inside a character. A null array decodes
         to no bytes, one that holds a null to null, and an id outside the vocabulary fails the job.
         """
-        tokens = share(rows.sparkSession, pa.array(self.tokens, pa.binary()))
+        tokens = self._share_tokens(rows.sparkSession)
+        decode = batch_function(lambda ids: _look_up(ids, tokens.value), "binary")
+        return rows.withColumn("decoded", decode("ids"))
 
-        def look_up(ids: pa.ListArray) -> pa.Array:
-            lengths = ids.value_lengths().fill_null(0).to_numpy()
-            return pc.binary_join(list_array(lengths, tokens.value.take(ids.flatten())), b"")
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """As ``decode(encode(docs))``, with one Python worker for each task instead of two."""
+        encoder = self._share_encoder(docs.sparkSession)
+        tokens = self._share_tokens(docs.sparkSession)
 
-        return rows.withColumn("decoded", batch_function(look_up, "binary")("ids"))
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            return struct_array(ids=ids, decoded=_look_up(ids, tokens.value))
+
+        both = batch_function(there_and_back, "ids array<int>, decoded binary")
+        return with_fields(docs, both("text"))
+
+    def _share_encoder(self, spark: SparkSession) -> Broadcast:
+        return share(spark, _Encoder(self.sentencepiece_model(), self.tokens, self.pattern))
+
+    def _share_tokens(self, spark: SparkSession) -> Broadcast:
+        return share(spark, pa.array(self.tokens, pa.binary()))
 
 
 class _Encoder:
@@ -115,6 +130,11 @@ class _Encoder:
         return [ids if rank is None else [rank] for rank, ids in zip(ranks, merged)]
 
 
+def _look_up(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    lengths = ids.value_lengths().fill_null(0).to_numpy()
+    return pc.binary_join(list_array(lengths, tokens.take(ids.flatten())), b"")
+
+
 def _as_letters(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_LETTERS)
 

@@ -103,7 +103,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again, with checksums of both."""
     tokenizer = ByteBpe.from_ranks(vocabulary_file(BYTE_RANKS))
-    return tokenizer.decode(tokenizer.encode(read_documents(spark, sf_dir))).select(
+    return tokenizer.round_trip(read_documents(spark, sf_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

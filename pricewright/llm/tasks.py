@@ -35,6 +35,7 @@ def batch_function(kernel: Callable[..., pa.Array | list], returns: str) -> Call
                 values = kernel(*(column[rows] for column in columns))
                 is_array = isinstance(values, pa.Array)
                 yield values.cast(arrow_type) if is_array else pa.array(values, arrow_type)
+        _release_memory()
 
     # Spark would otherwise run the function twice where a filter reads its result.
     return F.arrow_udf(apply, spark_type).asNondeterministic()
@@ -50,6 +51,7 @@ def map_texts(
         for batch in batches:
             for part in bounded_slices(_lengths(batch["text"]), _SLICE_SIZE):
                 yield pa.record_batch(kernel(batch[part]), schema=schema)
+        _release_memory()
 
     return rows.mapInArrow(apply, returns)
 
@@ -72,6 +74,7 @@ def map_rows(
         results = iter(step(read(batches)))
         while block := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_struct_array(pa.array(block, record))
+        _release_memory()
 
     return rows.mapInArrow(apply, returns)
 
@@ -89,6 +92,12 @@ class _PickledWithCode:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _release_memory() -> None:
+    """Hand freed pages back. An idle worker would keep them while the JVM runs later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _lengths(column: pa.Array) -> np.ndarray:
     length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return length(column).fill_null(0).to_numpy()
