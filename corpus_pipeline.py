@@ -43,7 +43,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's byte-level BPE ``ids``, and whether they decode to exactly its text."""
     tokenizer = ByteBpe.from_ranks(vocabulary_file(BYTE_RANKS))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
