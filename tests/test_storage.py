@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -97,3 +98,17 @@ def test_scratch_tables_go_when_their_block_ends(spark):
         table = scratch.table(spark.range(3).distinct())
         assert table.count() == 3
     assert not any(file.exists() for file in files_of(table))
+
+
+def test_a_rolling_checkpoint_can_drop_the_shuffle_files_of_each_step(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    before, rows = shuffle_files(), spark.range(1000).repartition(3)
+    written = workspace.RollingCheckpoint("steps", release_shuffles=True).cut(rows)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and written.count() == 1000
