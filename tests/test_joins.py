@@ -99,3 +99,14 @@ def test_text_joins_ignore_case_and_spacing_but_not_accents(spark):
     assert_same_rows(join_text_inner(left, right, "text", "key"), matches)
     unmatched = [("boite x", "boite x", None), (None, None, None)]
     assert_same_rows(join_text_left(left, right, "text", "key"), matches + unmatched)
+
+
+def test_a_large_table_is_not_broadcast_once_it_is_pruned_to_its_key(spark, tmp_path):
+    session = spark.newSession()
+    numbers = [f"0D AS number_{at}" for at in range(30)]
+    wide = session.range(2000).selectExpr("sha2(string(id), 512) AS key", *numbers)
+    wide.coalesce(1).write.parquet(str(tmp_path / "wide"))
+    stored = session.read.parquet(str(tmp_path / "wide"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    keys = join_key_inner(stored, stored, "key").select("key")
+    assert "Broadcast" not in final_plan(keys) and keys.count() == 2000
