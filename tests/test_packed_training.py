@@ -82,3 +82,8 @@ def test_tasks_that_finish_small_nodes_grow_the_same_deep_tree(packed, vectors,
     params = replace(PARAMS, max_depth=8, n_estimators=1, min_child_weight=2.5)
     expected = predictions(gbt_fit(vectors, params), vectors)
     assert predictions(gbt_fit(packed, params), packed) == pytest.approx(expected)
+
+
+def test_packed_trees_do_not_see_dropped_features(packed):
+    (tree,) = gbt_fit(keep_features(packed, [1, 2]), STUMP).trees
+    assert tree["feature"][0] == 2
