@@ -87,3 +87,9 @@ def test_tasks_that_finish_small_nodes_grow_the_same_deep_tree(packed, vectors,
 def test_packed_trees_do_not_see_dropped_features(packed):
     (tree,) = gbt_fit(keep_features(packed, [1, 2]), STUMP).trees
     assert tree["feature"][0] == 2
+
+
+def test_each_packed_fold_is_fitted_on_all_other_rows(packed):
+    result = folds.kfold_train(packed, "id", STUMP, folds=2)
+    assert [model.booster.trees[0]["n_rows"][0] for model in result.models] == [N_ROWS / 2] * 2
+    assert result.out_of_fold(packed).where("prediction > 0").count() == N_ROWS
