@@ -93,3 +93,10 @@ def test_each_packed_fold_is_fitted_on_all_other_rows(packed):
     result = folds.kfold_train(packed, "id", STUMP, folds=2)
     assert [model.booster.trees[0]["n_rows"][0] for model in result.models] == [N_ROWS / 2] * 2
     assert result.out_of_fold(packed).where("prediction > 0").count() == N_ROWS
+
+
+def test_a_saved_packed_model_prices_raw_rows_alike(spark, rows, featurizer, packed, tmp_path):
+    booster = gbt_fit(packed, STUMP)
+    model_save(spark, PriceModel(featurizer, booster), str(tmp_path))
+    loaded = sorted(model_load(spark, str(tmp_path)).predict(rows, ["id"]).collect())
+    assert [row.prediction for row in loaded] == pytest.approx(predictions(booster, packed))
