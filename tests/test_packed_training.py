@@ -100,3 +100,13 @@ def test_a_saved_packed_model_prices_raw_rows_alike(spark, rows, featurizer, pac
     model_save(spark, PriceModel(featurizer, booster), str(tmp_path))
     loaded = sorted(model_load(spark, str(tmp_path)).predict(rows, ["id"]).collect())
     assert [row.prediction for row in loaded] == pytest.approx(predictions(booster, packed))
+
+
+def test_a_packed_search_resumes_only_on_the_same_features(packed, tmp_path):
+    options = search.SearchOptions(bounds={"learning_rate": (0.2, 0.5)}, fixed=STUMP)
+    first = search.bayes_search(packed, packed, str(tmp_path), options, stop_after=1)
+    assert search.bayes_search(packed, packed, str(tmp_path), options, stop_after=1) == first
+    narrowed = packed.withColumn("features", packed.features.dropFields("part_2"))
+    other = narrowed.withMetadata("features", packed.schema["features"].metadata)
+    with pytest.raises(ValueError, match="other features"):
+        search.bayes_search(other, packed, str(tmp_path), options)
