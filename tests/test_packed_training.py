@@ -110,3 +110,16 @@ def test_a_packed_search_resumes_only_on_the_same_features(packed, tmp_path):
     other = narrowed.withMetadata("features", packed.schema["features"].metadata)
     with pytest.raises(ValueError, match="other features"):
         search.bayes_search(other, packed, str(tmp_path), options)
+
+
+def test_a_packed_fit_stops_early_however_often_it_caches(packed, monkeypatch):
+    params = replace(STUMP, n_estimators=50)
+    expected = predictions(gbt_fit(packed, replace(params, n_estimators=4)), packed)
+    monkeypatch.setattr(packed_trees, "_LEVELS_PER_CACHE", 1)
+    monkeypatch.setattr(packed_trees, "_MAX_LINEAGE", 2)
+    # Predictions rise from the base score, and pass these labels with the first tree.
+    validation = packed.withColumn("logprice", packed.logprice / 2)
+    fit = stopping.early_stop(packed, validation, params, patience=3)
+    assert (fit.kept.n_trees, fit.grown.n_trees) == (1, 4)
+    assert predictions(fit.grown, packed) == pytest.approx(expected)
+    assert fit.validation_mape == pytest.approx(fit.kept.predict(validation).agg(mape()).first()[0])
