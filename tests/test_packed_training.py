@@ -123,3 +123,11 @@ def test_a_packed_fit_stops_early_however_often_it_caches(packed, monkeypatch):
     assert (fit.kept.n_trees, fit.grown.n_trees) == (1, 4)
     assert predictions(fit.grown, packed) == pytest.approx(expected)
     assert fit.validation_mape == pytest.approx(fit.kept.predict(validation).agg(mape()).first()[0])
+
+
+def test_each_packed_tree_draws_its_share_even_of_copies(spark, packed):
+    copies = materialize(packed.where("id = 0").crossJoin(spark.range(4000).toDF("copy")))
+    booster = gbt_fit(copies, replace(STUMP, subsample=0.25, n_estimators=2))
+    drawn = [tree["n_rows"][0] for tree in booster.trees]
+    assert drawn == pytest.approx([1000, 1000], rel=0.1) and drawn[0] != drawn[1]
+    assert set(predictions(gbt_fit(packed, replace(STUMP, subsample=0.0)), packed)) == {0.5}
