@@ -7,7 +7,7 @@ from pricewright.features.featurizer import Featurizer
 from pricewright.functions import mape
 from pricewright.models import folds, packed_trees, search, stopping, training_set, tree_kernels
 from pricewright.models.boosting import BoostingParams, fit_squared_log, gbt_fit
-from pricewright.models.packing import is_packed, keep_features
+from pricewright.models.packing import Bins, is_packed, keep_features, pack_features
 from pricewright.models.price_model import PriceModel, model_load, model_save
 from pricewright.sources.tables import small_table
 from pricewright.spec import FeatureSpec
@@ -131,3 +131,8 @@ def test_each_packed_tree_draws_its_share_even_of_copies(spark, packed):
     drawn = [tree["n_rows"][0] for tree in booster.trees]
     assert drawn == pytest.approx([1000, 1000], rel=0.1) and drawn[0] != drawn[1]
     assert set(predictions(gbt_fit(packed, replace(STUMP, subsample=0.0)), packed)) == {0.5}
+
+
+def test_hidden_rows_have_no_say_in_the_edges(rows, featurizer):
+    table = pack_features(rows, featurizer, ["id"], hidden=rows["size"] > 2)
+    assert Bins.of(table).edges[0].tolist() == [0.5, 1.5] and table.count() == N_ROWS
