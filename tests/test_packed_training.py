@@ -136,3 +136,10 @@ def test_each_packed_tree_draws_its_share_even_of_copies(spark, packed):
 def test_hidden_rows_have_no_say_in_the_edges(rows, featurizer):
     table = pack_features(rows, featurizer, ["id"], hidden=rows["size"] > 2)
     assert Bins.of(table).edges[0].tolist() == [0.5, 1.5] and table.count() == N_ROWS
+
+
+def test_packed_trees_give_the_same_importances(packed, vectors):
+    params = replace(STUMP, max_depth=2)
+    ours, theirs = (gbt_fit(side, params).ensemble.featureImportances for side in (packed, vectors))
+    assert list(ours.indices) == list(theirs.indices)
+    assert ours.values == pytest.approx(theirs.values)
