@@ -15,6 +15,10 @@ from pricewright.sources.stored_table import StoredTable
 from pricewright.spec import LABEL
 from pricewright.workspace import materialize
 
+# Rows with the same text share hundreds of values. Once such rows are neighbours, this codec
+# stores a repeat in a few bytes.
+_VECTOR_CODEC = "zstd"
+
 
 def write_training_features(
     priced: DataFrame,
@@ -27,10 +31,11 @@ def write_training_features(
     """Fit and save the feature state, and store the labelled ``training_vectors_<version>``."""
     spark = priced.sparkSession
     rows = training_rows(priced, lookups, dates).select(DRUG_ID, *DRUG_SPEC.inputs, LABEL)
-    rows = materialize(rows, "training-rows")
+    rows = materialize(rows.sortWithinPartitions(*DRUG_SPEC.texts), "training-rows")
     featurizer = Featurizer.fit(rows, DRUG_SPEC, text)
     features_save(spark, featurizer, dates, root, version)
-    table = StoredTable(spark, version_path(root, "training_vectors", version))
+    path = version_path(root, "training_vectors", version)
+    table = StoredTable(spark, path, compression=_VECTOR_CODEC)
     table.replace(featurizer.transform(rows, [DRUG_ID, LABEL]))
     return table.read(), featurizer
 
@@ -41,6 +46,8 @@ def write_scoring_features(
     """Store ``scoring_vectors_<version>``, using only the feature state saved under ``root``."""
     spark = unpriced.sparkSession
     featurizer, dates = features_load(spark, root, version)
-    table = StoredTable(spark, version_path(root, "scoring_vectors", version))
-    table.replace(featurizer.transform(scoring_rows(unpriced, lookups, dates), [DRUG_ID]))
+    rows = scoring_rows(unpriced, lookups, dates).sortWithinPartitions(*DRUG_SPEC.texts)
+    path = version_path(root, "scoring_vectors", version)
+    table = StoredTable(spark, path, compression=_VECTOR_CODEC)
+    table.replace(featurizer.transform(rows, [DRUG_ID]))
     return table.read(), featurizer
