@@ -165,3 +165,15 @@ def test_documents_of_low_rank_give_fewer_components_than_asked(spark):
     np.testing.assert_allclose(found, DensePca(documents).spectrum[:3])
     matrix = np.array([row.scores for row in scores.collect()])
     np.testing.assert_allclose(matrix.T @ matrix / (len(documents) - 1), np.eye(3), atol=1e-9)
+
+
+def test_long_texts_are_counted_in_batches_with_the_same_terms(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "_COUNT_STEP_TEXTS", 2)
+    texts = [None, "", "x -", "中文"]
+    texts += ["Cœur ﬁn ½ İSTANBUL a_b\x1fzz", "été ETE e\u0301te\xa0aa 10 9"]
+    rows = as_rows(spark, texts).coalesce(1)
+    corpus = tfidf.corpus_of_documents(rows, "id", "text")
+    assert "lambdafunction" not in final_plan(corpus)
+    found = [terms for _, terms in sorted(corpus.select("text_id", "terms").collect())]
+    expected = sorted(rows.select("id", tfidf.words("text")).collect())
+    assert found == [sorted(Counter(words).items()) for _, words in expected]
