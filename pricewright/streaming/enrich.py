@@ -14,6 +14,7 @@ from pricewright.plans.prepare import Lookups, dedup_packaging, scoring_rows
 from pricewright.plans.score import price_drugs
 from pricewright.sources.deliveries import DELIVERY_ID, scan_deliveries
 from pricewright.sources.stored_table import StoredTable
+from pricewright.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,11 @@ class ScoreDeliveries:
         records, rejected = scan_deliveries(deliveries, UNPRICED_COLUMNS)
         if not self.quarantine.has_batch(batch_id):
             self.quarantine.add(rejected, batch_id)
-        if not self.prices.has_batch(batch_id):
+        if self.prices.has_batch(batch_id):
+            return
+        with Scratch(deliveries.sparkSession, "delivered") as scratch:
+            # The joins read the records several times, and would parse the files again for each.
+            records = scratch.table(records)
             with self.lookups.for_batch(records) as lookups:
                 priced = price_drugs(records, lookups, self.model, keep=[DELIVERY_ID])
                 self.prices.add(priced.select(DELIVERY_ID, DRUG_ID, PRICE), batch_id)
