@@ -1,4 +1,6 @@
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -9,6 +11,8 @@ from pricewright.models import folds, packed_trees, search, stopping, training_s
 from pricewright.models.boosting import BoostingParams, fit_squared_log, gbt_fit
 from pricewright.models.packing import Bins, is_packed, keep_features, pack_features
 from pricewright.models.price_model import PriceModel, model_load, model_save
+from pricewright.plans.evaluate import block_ablation
+from pricewright.plans.train import Experiment
 from pricewright.sources.tables import small_table
 from pricewright.spec import FeatureSpec
 from pricewright.workspace import materialize
@@ -143,3 +147,29 @@ def test_packed_trees_give_the_same_importances(packed, vectors):
     ours, theirs = (gbt_fit(side, params).ensemble.featureImportances for side in (packed, vectors))
     assert list(ours.indices) == list(theirs.indices)
     assert ours.values == pytest.approx(theirs.values)
+
+
+@pytest.fixture
+def n_open_fits(monkeypatch):
+    """How many fits were open as each began, when there is room for the rows of only one."""
+    monkeypatch.setattr("pricewright.models.packing._MAX_CACHED_ROWS", N_ROWS)
+    running, counts = set(), []
+
+    class CountedFit(packed_trees.PackedFit):
+        def __init__(self, *args):
+            running.add(self)
+            counts.append(len(running))
+            super().__init__(*args)
+
+        def close(self):
+            super().close()
+            running.remove(self)
+
+    monkeypatch.setattr("pricewright.models.boosting.PackedFit", CountedFit)
+    return counts
+
+
+def test_large_ablation_fits_take_turns(packed, featurizer, n_open_fits):
+    marked = packed.selectExpr("*", "if(id % 5 = 0, 'test', 'train') AS split_name")
+    assert block_ablation(Experiment(featurizer, marked), {"size": ["size"]}, STUMP).count() == 2
+    assert n_open_fits == [1, 1]
