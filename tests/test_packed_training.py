@@ -173,3 +173,8 @@ def test_large_ablation_fits_take_turns(packed, featurizer, n_open_fits):
     marked = packed.selectExpr("*", "if(id % 5 = 0, 'test', 'train') AS split_name")
     assert block_ablation(Experiment(featurizer, marked), {"size": ["size"]}, STUMP).count() == 2
     assert n_open_fits == [1, 1]
+
+
+def test_large_folds_take_turns(packed, n_open_fits):
+    folds.kfold_train(packed, "id", STUMP, folds=2)
+    assert n_open_fits == [1, 1]
