@@ -178,3 +178,11 @@ def test_large_ablation_fits_take_turns(packed, featurizer, n_open_fits):
 def test_large_folds_take_turns(packed, n_open_fits):
     folds.kfold_train(packed, "id", STUMP, folds=2)
     assert n_open_fits == [1, 1]
+
+
+def test_packed_rows_are_removed_when_their_block_ends(rows, featurizer, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_VECTOR_CELLS", 0)
+    with training_set.training_set(rows, featurizer) as table:
+        files = [Path(urlparse(name).path) for name in table.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
