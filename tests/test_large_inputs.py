@@ -76,3 +76,12 @@ def test_deliveries_are_not_parsed_again_by_the_joins(spark, data, tmp_path, mon
     prices, rejects = (StoredTable(spark, str(tmp_path / name)) for name in ("prices", "rejects"))
     enrich.ScoreDeliveries(None, data.lookups, prices, rejects)(data["drug_deliveries"], 0)
     assert prices.read().count() > 0
+
+
+def test_the_shuffles_of_preparation_are_gone_before_fitting(spark, shuffled, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(train, "run_together", stop)
+    with leaving_no_shuffle_files(spark), pytest.raises(InterruptedError):
+        train.experiment(shuffled, FeatureSpec("id", "price", ["size"], [], [])).__enter__()
