@@ -41,7 +41,7 @@ class DeliveredDrugs:
             winners = winners.join(
                 _newest_delivery(affected, "held"), DRUG_ID, "left"
             ).where(is_newer)
-        winners = materialize(winners.select(DRUG_ID, "offered.*"), "winners")
+        winners = materialize(winners.select(DRUG_ID, "offered.*"), release_shuffles=True)
         changed = balanced_join(records, winners, winners.columns, "left_semi")
         self._table.add(changed.select(records.columns))
         return rejected

@@ -85,3 +85,10 @@ def test_the_shuffles_of_preparation_are_gone_before_fitting(spark, shuffled, mo
     monkeypatch.setattr(train, "run_together", stop)
     with leaving_no_shuffle_files(spark), pytest.raises(InterruptedError):
         train.experiment(shuffled, FeatureSpec("id", "price", ["size"], [], [])).__enter__()
+
+
+def test_a_commit_leaves_no_shuffle_files(spark, shuffled, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"))
+    with leaving_no_shuffle_files(spark):
+        table.add(shuffled)
+    assert table.read().count() == 100
