@@ -186,3 +186,9 @@ def test_packed_rows_are_removed_when_their_block_ends(rows, featurizer, monkeyp
         files = [Path(urlparse(name).path) for name in table.inputFiles()]
         assert files and all(map(Path.exists, files))
     assert not any(map(Path.exists, files))
+
+
+def test_large_trials_take_turns(packed, n_open_fits, tmp_path):
+    options = search.SearchOptions(bounds={"learning_rate": (0.2, 0.5)}, fixed=STUMP)
+    search.bayes_search(packed, packed, str(tmp_path), options, stop_after=2)
+    assert n_open_fits == [1, 1]
