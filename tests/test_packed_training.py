@@ -192,3 +192,18 @@ def test_large_trials_take_turns(packed, n_open_fits, tmp_path):
     options = search.SearchOptions(bounds={"learning_rate": (0.2, 0.5)}, fixed=STUMP)
     search.bayes_search(packed, packed, str(tmp_path), options, stop_after=2)
     assert n_open_fits == [1, 1]
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 6, 31, 32])
+def test_a_tree_applied_by_combination_reaches_the_same_leaves(n_splits):
+    random, side = np.random.default_rng(n_splits), [1.0, 1.0, 1.0]
+    bins = random.integers(4, size=(500, 5), dtype=np.uint8)
+    parts = np.array([0, 3]), np.array([1, 2, 4])
+    groups = [(at, *tree_kernels.distinct_rows(bins[:, at])) for at in parts]
+    splits = {
+        node: (random.integers(5), random.integers(3), 1.0, side, side)
+        for node in range(1, n_splits + 1)
+    }
+    tree = tree_kernels.tree_of(splits)
+    expected = tree_kernels.leaves(tree, lambda wanted: bins[np.arange(500), wanted], 500)
+    assert tree_kernels.block_leaves(tree, (groups, {})).tolist() == expected.tolist()
