@@ -92,3 +92,11 @@ def test_a_commit_leaves_no_shuffle_files(spark, shuffled, tmp_path):
     with leaving_no_shuffle_files(spark):
         table.add(shuffled)
     assert table.read().count() == 100
+
+
+def test_a_large_export_is_compressed_and_reads_back_alike(spark, data, monkeypatch):
+    plain = data.export_csv("drugs_train")
+    monkeypatch.setattr(inputs, "MAX_PLAIN_EXPORT_BYTES", 0)
+    compressed = data.export_csv("drugs_train")
+    assert {file.suffix for file in Path(compressed).glob("part-*")} == {".gz"}
+    assert_same_rows(csv_scan(spark, compressed).rows, csv_scan(spark, plain).rows)
