@@ -64,6 +64,8 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         root = _fit_and_save(trained, trained.outside_holdout)
         seen = materialize(trained.outside_holdout.select(DRUG_ID).distinct(), "drugs")
     unseen = balanced_join(data["drugs_train"], seen, [DRUG_ID], "left_anti")
+    # The scoring joins read their drugs up to three times, and would repeat this join for each.
+    unseen = materialize(unseen, "drugs", release_shuffles=True)
     return evaluate_model(unseen, data.lookups, model_load(spark, root))
 
 

@@ -100,3 +100,17 @@ def test_a_large_export_is_compressed_and_reads_back_alike(spark, data, monkeypa
     compressed = data.export_csv("drugs_train")
     assert {file.suffix for file in Path(compressed).glob("part-*")} == {".gz"}
     assert_same_rows(csv_scan(spark, compressed).rows, csv_scan(spark, plain).rows)
+
+
+def test_unseen_drugs_are_found_once_for_all_scoring_joins(spark, data, monkeypatch):
+    @contextmanager
+    def experiment(*_):
+        yield SimpleNamespace(outside_holdout=data["drugs_train"].where("hash(drug_id) > 0"))
+
+    monkeypatch.setattr(scoring, "experiment", experiment)
+    monkeypatch.setattr(scoring, "_fit_and_save", lambda *_: None)
+    monkeypatch.setattr(scoring, "model_load", lambda *_: None)
+    monkeypatch.setattr(scoring, "evaluate_model", lambda drugs, *_: drugs)
+    unseen = scoring.evaluate_saved_model(spark, data.path)
+    assert "Join" not in final_plan(unseen)
+    assert_same_rows(unseen, data["drugs_train"].where("hash(drug_id) <= 0"))
