@@ -114,3 +114,11 @@ def test_unseen_drugs_are_found_once_for_all_scoring_joins(spark, data, monkeypa
     unseen = scoring.evaluate_saved_model(spark, data.path)
     assert "Join" not in final_plan(unseen)
     assert_same_rows(unseen, data["drugs_train"].where("hash(drug_id) <= 0"))
+
+
+def test_every_kind_of_spacing_collapses_to_one_blank(spark):
+    spaces = ["", *filter(str.isspace, map(chr, range(0x3001)))]
+    texts = [f"{a}x{a}{b}y {a}z{b}" for a in spaces for b in spaces]
+    rows = small_table(spark, [(text,) for text in texts], "text string")
+    normalized = dict(rows.select("text", normalize_text("text")).collect())
+    assert normalized == {text: " ".join(text.split()) for text in texts}
