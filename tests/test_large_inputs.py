@@ -78,6 +78,12 @@ def test_deliveries_are_not_parsed_again_by_the_joins(spark, data, tmp_path, mon
     assert prices.read().count() > 0
 
 
+def test_large_packs_are_prepared_once_for_jobs_side_by_side(spark, data, no_broadcast):
+    ours, theirs = session.run_together(spark, [lambda: data.lookups] * 2)
+    assert ours is theirs and "Exchange" not in final_plan(ours.packs)
+    assert_same_rows(ours.packs, joinable_packs(data["packaging"]))
+
+
 def test_the_shuffles_of_preparation_are_gone_before_fitting(spark, shuffled, monkeypatch):
     def stop(*_):
         raise InterruptedError
