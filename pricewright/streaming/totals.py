@@ -21,6 +21,7 @@ from pricewright.operators.categories import (
 )
 from pricewright.operators.statistics import describe_columns
 from pricewright.plans.prepare import Lookups, training_rows
+from pricewright.session import wide_rows
 from pricewright.sources.deliveries import SENT_AT, scan_deliveries
 from pricewright.sources.stored_table import StoredTable
 from pricewright.sources.tables import union_all
@@ -42,7 +43,11 @@ class RunningState:
     def __call__(self, drugs: DataFrame, batch_id: int) -> None:
         if self.totals.has_batch(batch_id):
             return
-        with self.lookups.for_batch(drugs) as lookups, Scratch(drugs.sparkSession, "rows") as batch:
+        with (
+            wide_rows(drugs.sparkSession),
+            self.lookups.for_batch(drugs) as lookups,
+            Scratch(drugs.sparkSession, "rows", release_shuffles=True) as batch,
+        ):
             rows = training_rows(drugs, lookups, self.dates).select(*DRUG_SPEC.inputs)
             self._add(batch.table(rows), batch_id)
 

@@ -128,3 +128,27 @@ def test_every_kind_of_spacing_collapses_to_one_blank(spark):
     rows = small_table(spark, [(text,) for text in texts], "text string")
     normalized = dict(rows.select("text", normalize_text("text")).collect())
     assert normalized == {text: " ".join(text.split()) for text in texts}
+
+
+def test_a_large_batch_joins_the_lookups_where_they_are(spark, data, no_broadcast, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEY_BYTES", 0)
+    drugs, tables = data["drugs_test"], spark.catalog.listTables()
+    with data.lookups.materialized().for_batch(drugs) as lookups:
+        rows = scoring_rows(drugs, lookups)
+        scans = [line for line in final_plan(rows).splitlines() if "Bucketed: true" in line]
+        for column in ("lower_description", "active_ingredient"):
+            assert any(column in scan for scan in scans)
+        assert_same_rows(rows, scoring_rows(drugs, data.lookups))
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize(("left_hot", "right_hot"), [(1, 2), (None, None)])
+def test_hot_keys_of_a_partitioned_table_lose_no_row(spark, no_broadcast, left_hot, right_hot):
+    def skewed(n_rows, hot_key, name):
+        key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+        return spark.range(n_rows).select(F.col("id").alias(name), key.alias("key"))
+
+    left, right = skewed(300, left_hot, "a"), skewed(120, right_hot, "b")
+    stored = joins.stored_for_joins(right, "key")
+    joined = joins.balanced_join(left, stored, ["key"], "left", many_partners=True)
+    assert_same_rows(joined, left.join(right, "key", "left"))
