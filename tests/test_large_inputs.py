@@ -152,3 +152,10 @@ def test_hot_keys_of_a_partitioned_table_lose_no_row(spark, no_broadcast, left_h
     stored = joins.stored_for_joins(right, "key")
     joined = joins.balanced_join(left, stored, ["key"], "left", many_partners=True)
     assert_same_rows(joined, left.join(right, "key", "left"))
+
+
+def test_rare_keys_are_counted_but_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_RUN_ROWS", 10_000)
+    keys = spark.range(0, 30_000, numPartitions=1).selectExpr("if(id % 3 = 0, -1, id)")
+    counts = dict(skew._common_hashes(keys, 10).collect())
+    assert (counts.pop(None), counts[-1]) == (30_000, 10_000) and len(counts) <= 30
