@@ -43,7 +43,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a model before saving, after loading, and of another version saved later."""
     data, root = DataFolder(spark, data_dir), scratch_dir(spark, "models")
     settings = {"latest": QUICK_FIT, "v2": replace(QUICK_FIT, max_depth=3, n_estimators=5)}
-    with experiment(data.training, DRUG_SPEC) as trained:
+    with experiment(data.training_slices, DRUG_SPEC) as trained:
         boosters = run_together(
             spark, [partial(gbt_fit, trained.vectors, params) for params in settings.values()]
         )
@@ -60,7 +60,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model's prices and errors on priced drugs it never saw, with or without packaging."""
     data = DataFolder(spark, data_dir)
-    with experiment(data.training, DRUG_SPEC) as trained:
+    with experiment(data.training_slices, DRUG_SPEC) as trained:
         root = _fit_and_save(trained, trained.outside_holdout)
         seen = materialize(trained.outside_holdout.select(DRUG_ID).distinct(), "drugs")
     unseen = balanced_join(data["drugs_train"], seen, [DRUG_ID], "left_anti")
@@ -91,7 +91,7 @@ def upsert_price_list(
 
 def save_quick_model(data: DataFolder) -> str:
     """Fit an untuned model on all training rows, save it as ``latest`` and return its folder."""
-    with experiment(data.training, DRUG_SPEC) as trained:
+    with experiment(data.training_slices, DRUG_SPEC) as trained:
         return _fit_and_save(trained, trained.vectors)
 
 

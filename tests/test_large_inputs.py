@@ -8,12 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright import session
+from pricewright import session, workspace
 from pricewright.functions import normalize_text
 from pricewright.operators import joins, skew
-from pricewright.plans import train
+from pricewright.plans import prepare, train
 from pricewright.plans.prepare import joinable_packs, scoring_rows
-from pricewright.queries import inputs, scoring
+from pricewright.queries import inputs, scoring, training
 from pricewright.sources import keyed_table
 from pricewright.sources.csv_files import csv_scan
 from pricewright.sources.stored_table import StoredTable
@@ -34,6 +34,22 @@ def shuffled(spark):
     return spark.range(100).selectExpr("id", "id AS size", "1D AS logprice").repartition(3)
 
 
+@pytest.fixture
+def written_slices(spark, monkeypatch):
+    """Cut even small drug tables into slices, and list the number of rows in each written one."""
+    sizes, write = [], workspace.write_table
+
+    def write_table(rows, path, compression=None):
+        written = write(rows, path, compression)
+        if compression:
+            sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(prepare, "_SLICE_BYTES", 1)
+    monkeypatch.setattr(workspace, "write_table", write_table)
+    return sizes
+
+
 @contextmanager
 def leaving_no_shuffle_files(spark):
     disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
@@ -159,3 +175,23 @@ def test_rare_keys_are_counted_but_not_shuffled(spark, monkeypatch):
     keys = spark.range(0, 30_000, numPartitions=1).selectExpr("if(id % 3 = 0, -1, id)")
     counts = dict(skew._common_hashes(keys, 10).collect())
     assert (counts.pop(None), counts[-1]) == (30_000, 10_000) and len(counts) <= 30
+
+
+def test_large_training_rows_are_joined_slice_by_slice(spark, data, written_slices, monkeypatch):
+    def compare_and_stop(stored, *_):
+        assert_same_rows(stored, data.training.select(stored.columns))
+        raise InterruptedError
+
+    monkeypatch.setattr(train, "_split_and_fit", compare_and_stop)
+    with pytest.raises(InterruptedError):
+        training.suspicious_prices(spark, data.path)
+    assert len(written_slices) == 4 and max(written_slices) < sum(written_slices) / 2
+
+
+def test_slices_match_ids_of_different_types(spark, written_slices):
+    def joined(drugs, lookups):
+        return drugs.join(lookups.ingredients, "drug_id")
+
+    drugs = spark.range(50).toDF("drug_id")
+    lookups = prepare.Lookups(None, drugs.selectExpr("string(drug_id)"))
+    assert sum(rows.count() for rows in prepare.in_slices(joined, drugs, lookups)) == 50
