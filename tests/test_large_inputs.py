@@ -1,7 +1,7 @@
 """Large inputs are prepared once, and what a step no longer needs does not stay on disk."""
 
 import time
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright import session, workspace
 from pricewright.functions import normalize_text
+from pricewright.models import training_set
 from pricewright.operators import joins, skew
 from pricewright.plans import prepare, train
 from pricewright.plans.prepare import joinable_packs, scoring_rows
@@ -195,3 +196,14 @@ def test_slices_match_ids_of_different_types(spark, written_slices):
     drugs = spark.range(50).toDF("drug_id")
     lookups = prepare.Lookups(None, drugs.selectExpr("string(drug_id)"))
     assert sum(rows.count() for rows in prepare.in_slices(joined, drugs, lookups)) == 50
+
+
+def test_only_packed_rows_stay_on_disk_for_the_fits(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_VECTOR_CELLS", 0)
+    root, spec = Path(workspace.checkpoint_root(spark)), FeatureSpec("id", "price", ["size"])
+    before = set(root.glob("*training-rows*"))
+    with ExitStack() as fitting:
+        with leaving_no_shuffle_files(spark):
+            data = fitting.enter_context(train.experiment(shuffled, spec))
+        assert set(root.glob("*training-rows*")) == before
+        assert data.vectors.count() == 100
