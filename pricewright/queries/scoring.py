@@ -11,13 +11,14 @@ from pricewright.models.price_model import DEFAULT_VERSION, PriceModel, model_lo
 from pricewright.operators.joins import balanced_join
 from pricewright.plans import score
 from pricewright.plans.evaluate import evaluate_model
+from pricewright.plans.prepare import in_slices
 from pricewright.plans.train import Experiment, experiment
 from pricewright.plans.upsert import DeliveredDrugs, PriceList
 from pricewright.queries.budgets import QUICK_FIT
 from pricewright.queries.inputs import DataFolder, output_table
 from pricewright.session import run_together
 from pricewright.sources.submissions import read_submission
-from pricewright.workspace import materialize, scratch_dir
+from pricewright.workspace import materialize, materialize_slices, scratch_dir
 
 
 def score_price_submission(
@@ -36,7 +37,8 @@ def price_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """A single price for each drug, where a submission has one for each pack and ingredient."""
     data = DataFolder(spark, data_dir)
     model = model_load(spark, save_quick_model(data))
-    return score.price_per_drug(score.price_drugs(data["drugs_test"], data.lookups, model))
+    priced = in_slices(partial(score.price_drugs, model=model), data["drugs_test"], data.lookups)
+    return score.price_per_drug(materialize_slices(priced, "prices"))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright import session, workspace
-from pricewright.functions import normalize_text
+from pricewright.functions import DateOptions, normalize_text
 from pricewright.models import training_set
 from pricewright.operators import joins, skew
-from pricewright.plans import prepare, train
+from pricewright.plans import prepare, score, train
 from pricewright.plans.prepare import joinable_packs, scoring_rows
 from pricewright.queries import inputs, scoring, training
 from pricewright.sources import keyed_table
@@ -207,3 +207,14 @@ def test_only_packed_rows_stay_on_disk_for_the_fits(spark, shuffled, monkeypatch
             data = fitting.enter_context(train.experiment(shuffled, spec))
         assert set(root.glob("*training-rows*")) == before
         assert data.vectors.count() == 100
+
+
+def test_many_drugs_are_priced_slice_by_slice(spark, data, written_slices, monkeypatch):
+    price = (F.pmod(F.hash("active_ingredient", "count_ml"), F.lit(50)) + 1.0).alias("price")
+    model = SimpleNamespace(dates=DateOptions(), price=lambda rows, keep: rows.select(*keep, price))
+    monkeypatch.setattr(scoring, "save_quick_model", lambda *_: None)
+    monkeypatch.setattr(scoring, "model_load", lambda *_: model)
+    prices = scoring.price_per_drug(spark, data.path)
+    assert len(written_slices) == 4 and "Join" not in final_plan(prices)
+    at_once = score.price_drugs(data["drugs_test"], data.lookups, model)
+    assert_same_rows(prices, score.price_per_drug(at_once))
