@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.operators import joins
 from pricewright.operators.joins import (
     balanced_join,
     join_key_inner,
@@ -110,3 +111,12 @@ def test_a_large_table_is_not_broadcast_once_it_is_pruned_to_its_key(spark, tmp_
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     keys = join_key_inner(stored, stored, "key").select("key")
     assert "Broadcast" not in final_plan(keys) and keys.count() == 2000
+
+
+@pytest.mark.parametrize("n_rows", [6_000, 24_000])
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark, no_broadcast, monkeypatch, n_rows):
+    monkeypatch.setattr(joins, "_TASK_ROWS", 1000)
+    left, right = materialize(skewed(spark, n_rows, 1, "a")), spark.range(n_rows).toDF("key")
+    joined = join_key_inner(left, right, "key")
+    assert largest_share(joined) * n_rows < 1200
+    assert_same_rows(joined, left)
