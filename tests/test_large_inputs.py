@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright import session, workspace
+from pricewright.drugs import PACK_FEATURES
 from pricewright.functions import DateOptions, normalize_text
 from pricewright.models import training_set
-from pricewright.operators import joins, skew
+from pricewright.operators import dedup, joins, skew
 from pricewright.plans import prepare, score, train
 from pricewright.plans.prepare import joinable_packs, scoring_rows
 from pricewright.queries import inputs, scoring, training
@@ -218,3 +219,15 @@ def test_many_drugs_are_priced_slice_by_slice(spark, data, written_slices, monke
     assert len(written_slices) == 4 and "Join" not in final_plan(prices)
     at_once = score.price_drugs(data["drugs_test"], data.lookups, model)
     assert_same_rows(prices, score.price_per_drug(at_once))
+
+
+@pytest.mark.parametrize("n_hot", [0, 3000])
+def test_large_packs_are_merged_in_tasks_of_bounded_size(spark, no_broadcast, monkeypatch, n_hot):
+    monkeypatch.setattr(dedup, "_TASK_ROWS", 500)
+    text = f"if(id < {n_hot}, 'Box', concat(if(id % 2 = 0, 'BOX  ', 'box '), id div 2))"
+    features = [f"if(id % 7 = 0, null, 1D) AS {name}" for name in PACK_FEATURES]
+    packaging = spark.range(12_000).selectExpr(f"{text} AS description", *features)
+    packs = prepare.dedup_packaging(packaging)
+    assert max(n for _, n in packs.groupBy(F.spark_partition_id()).count().collect()) < 500
+    keyed = packaging.withColumn("description", normalize_text("description"))
+    assert_same_rows(packs, keyed.groupBy(keyed.columns).count())
