@@ -16,6 +16,8 @@ from pricewright.operators import dedup, joins, skew
 from pricewright.plans import prepare, score, train
 from pricewright.plans.prepare import joinable_packs, scoring_rows
 from pricewright.queries import inputs, scoring, training
+from pricewright.queries.sql import statement
+from pricewright.queries.text import tfidf_fit
 from pricewright.sources import keyed_table
 from pricewright.sources.csv_files import csv_scan
 from pricewright.sources.stored_table import StoredTable
@@ -23,7 +25,7 @@ from pricewright.sources.tables import small_table
 from pricewright.spec import FeatureSpec
 from pricewright.streaming import enrich
 from pricewright.workspace import materialize
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, run_sql
 
 
 @pytest.fixture
@@ -231,3 +233,9 @@ def test_large_packs_are_merged_in_tasks_of_bounded_size(spark, no_broadcast, mo
     assert max(n for _, n in packs.groupBy(F.spark_partition_id()).count().collect()) < 500
     keyed = packaging.withColumn("description", normalize_text("description"))
     assert_same_rows(packs, keyed.groupBy(keyed.columns).count())
+
+
+def test_a_vocabulary_counts_the_rows_of_all_slices(spark, data, written_slices):
+    vocabulary = tfidf_fit(spark, data.path)
+    assert len(written_slices) == 4
+    assert_same_rows(vocabulary, run_sql(statement("tfidf_fit"), data.path))
