@@ -15,7 +15,7 @@ from pricewright.models import training_set
 from pricewright.operators import dedup, joins, skew
 from pricewright.plans import prepare, score, train
 from pricewright.plans.prepare import joinable_packs, scoring_rows
-from pricewright.queries import inputs, scoring, training
+from pricewright.queries import inputs, quality, scoring, training
 from pricewright.queries.sql import statement
 from pricewright.queries.text import tfidf_fit
 from pricewright.sources import keyed_table
@@ -239,3 +239,9 @@ def test_a_vocabulary_counts_the_rows_of_all_slices(spark, data, written_slices)
     vocabulary = tfidf_fit(spark, data.path)
     assert len(written_slices) == 4
     assert_same_rows(vocabulary, run_sql(statement("tfidf_fit"), data.path))
+
+
+def test_unseen_terms_are_found_across_slices(spark, data, written_slices):
+    unseen = quality.unseen_terms(spark, data.path)
+    assert len(written_slices) == 8
+    assert_same_rows(unseen, run_sql(statement("unseen_terms"), data.path))
